@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions.measures import cond_count, pct
-from emporium.functions.sql_text import pct_sql, with_curated
+from emporium.functions.measures import MONEY, cond_count, micros_between, month_of, pct
+from emporium.functions.sql_text import days_sql, month_sql, pct_sql, with_curated
 from emporium.operators.curation import delivered_orders
+from emporium.operators.order_stats import kth_smallest
+from emporium.plans.merchandise import categories
 
 DELIVERED_AT = "order_delivered_customer_date"
 PROMISED_AT = "order_estimated_delivery_date"
@@ -54,6 +56,115 @@ def on_time_delivery_rate(orders: DataFrame) -> DataFrame:
     )
 
 
+
+_MICROS_PER_DAY = 86_400_000_000.0
+
+
+def mean_days(micros: Column | str) -> Column:
+    """Mean of a micro-second duration in days: exact integer sum, then one division."""
+    m = F.col(micros) if isinstance(micros, str) else micros
+    return (F.sum(m.cast("decimal(38,0)")).cast("double") / F.count(m)) / _MICROS_PER_DAY
+
+
+def monthly_delivery_performance(orders: DataFrame) -> DataFrame:
+    """Per purchase month: counted orders, on-time and late counts, on-time percentage."""
+    return (
+        counted_deliveries(orders)
+        .groupBy(month_of("order_purchase_timestamp").alias("order_month"))
+        .agg(*delivery_counts())
+        .withColumn("on_time_percentage", pct("on_time_deliveries", "total_orders"))
+        .orderBy("order_month")
+    )
+
+
+def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: counted orders it took part in, late ones, late share, mean days to deliver.
+
+    An order belongs to every seller among its items.  The (order, seller)
+    pairs are taken within the ``order_id`` partitioning, without a shuffle.
+    """
+    counted = counted_deliveries(orders).select(
+        "order_id",
+        late().alias("_late"),
+        micros_between("order_purchase_timestamp", DELIVERED_AT).alias("_micros"),
+    )
+    pairs = items.select("order_id", "seller_id").dropDuplicates()
+    return (
+        pairs.join(counted, "order_id")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("total_orders"),
+            cond_count(F.col("_late")).alias("late_orders"),
+            mean_days("_micros").alias("avg_delivery_days"),
+        )
+        .withColumn("late_percentage", pct("late_orders", "total_orders"))
+        .select("seller_id", "total_orders", "late_orders", "late_percentage", "avg_delivery_days")
+    )
+
+
+def category_delivery_performance(
+    orders: DataFrame, items: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Per category: counted orders containing it, late ones and the late percentage."""
+    counted = counted_deliveries(orders).select("order_id", late().alias("_late"))
+    pairs = (
+        items.select("order_id", "product_id")
+        .join(categories(products), "product_id")
+        .select("order_id", "product_category")
+        .dropDuplicates()
+    )
+    return (
+        pairs.join(counted, "order_id")
+        .groupBy("product_category")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("total_orders"),
+            cond_count(F.col("_late")).alias("late_orders"),
+        )
+        .withColumn("late_percentage", pct("late_orders", "total_orders"))
+    )
+
+
+def delivery_delay_histogram(orders: DataFrame) -> DataFrame:
+    """Counted orders with a promised date by whole days late (negative when early)."""
+    delay = F.floor(
+        micros_between(PROMISED_AT, DELIVERED_AT).cast("double") / _MICROS_PER_DAY
+    ).cast("bigint")
+    return (
+        counted_deliveries(orders)
+        .where(F.col(PROMISED_AT).isNotNull())
+        .groupBy(delay.alias("delay_days"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("total_orders"),
+            cond_count(late()).alias("late_orders"),
+        )
+        .orderBy("delay_days")
+    )
+
+
+def delivery_days_stats(orders: DataFrame) -> DataFrame:
+    """Per purchase month: mean, exact median, shortest and longest days from purchase to delivery.
+
+    The median is the ``ceil(n/2)``-th smallest value, found without ranking a
+    whole month in one task (see :func:`~emporium.operators.order_stats.kth_smallest`).
+    """
+    days = counted_deliveries(orders).select(
+        month_of("order_purchase_timestamp").alias("order_month"),
+        micros_between("order_purchase_timestamp", DELIVERED_AT).alias("_micros"),
+    ).withColumn("_days", F.col("_micros").cast("double") / _MICROS_PER_DAY)
+    summary = days.groupBy("order_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_orders"),
+        mean_days("_micros").alias("avg_days"),
+        F.min("_days").alias("min_days"),
+        F.max("_days").alias("max_days"),
+    )
+    median = kth_smallest(days, ["order_month"], "_days", [(1, 2)], few_groups=True)
+    return (
+        summary.join(median.select("order_month", F.col("q0").alias("median_days")), "order_month")
+        .select("order_month", "total_orders", "avg_days", "median_days", "min_days", "max_days")
+        .orderBy("order_month")
+    )
+
+
 # Reference SQL (DuckDB, over the raw tables) stating what each report returns.
 
 DELIVERY_PERFORMANCE_SQL = with_curated(
@@ -81,3 +192,88 @@ dp AS (
 )
 SELECT {pct_sql('on_time_deliveries', 'total_orders')} AS on_time_delivery_percentage FROM dp"""
 )
+
+_COUNTED_CTE = """,
+cd AS (SELECT * FROM delivered WHERE order_delivered_customer_date IS NOT NULL)"""
+
+MONTHLY_DELIVERY_PERFORMANCE_SQL = with_curated(
+    _COUNTED_CTE
+    + f""",
+m AS (
+    SELECT {month_sql('order_purchase_timestamp')} AS order_month,
+           CAST(count(*) AS BIGINT) AS total_orders,
+           CAST(sum(CASE WHEN order_delivered_customer_date <= order_estimated_delivery_date
+                         THEN 1 ELSE 0 END) AS BIGINT) AS on_time_deliveries,
+           CAST(sum(CASE WHEN order_delivered_customer_date > order_estimated_delivery_date
+                         THEN 1 ELSE 0 END) AS BIGINT) AS late_deliveries
+    FROM cd GROUP BY 1
+)
+SELECT *, {pct_sql('on_time_deliveries', 'total_orders')} AS on_time_percentage FROM m ORDER BY 1"""
+)
+
+SELLER_DELIVERY_PERFORMANCE_SQL = with_curated(
+    _COUNTED_CTE
+    + f""",
+pairs AS (SELECT DISTINCT order_id, seller_id FROM items),
+s AS (
+    SELECT p.seller_id, CAST(count(*) AS BIGINT) AS total_orders,
+           CAST(sum(CASE WHEN cd.order_delivered_customer_date > cd.order_estimated_delivery_date
+                         THEN 1 ELSE 0 END) AS BIGINT) AS late_orders,
+           CAST(sum(date_diff('microsecond', cd.order_purchase_timestamp,
+                              cd.order_delivered_customer_date)) AS DOUBLE) / count(*) / 86400000000.0
+               AS avg_delivery_days
+    FROM pairs p JOIN cd ON p.order_id = cd.order_id GROUP BY 1
+)
+SELECT seller_id, total_orders, late_orders,
+       {pct_sql('late_orders', 'total_orders')} AS late_percentage, avg_delivery_days
+FROM s"""
+)
+
+CATEGORY_DELIVERY_PERFORMANCE_SQL = with_curated(
+    _COUNTED_CTE
+    + f""",
+pairs AS (SELECT DISTINCT i.order_id, c.product_category FROM items i JOIN cats c ON i.product_id = c.product_id),
+s AS (
+    SELECT p.product_category, CAST(count(*) AS BIGINT) AS total_orders,
+           CAST(sum(CASE WHEN cd.order_delivered_customer_date > cd.order_estimated_delivery_date
+                         THEN 1 ELSE 0 END) AS BIGINT) AS late_orders
+    FROM pairs p JOIN cd ON p.order_id = cd.order_id GROUP BY 1
+)
+SELECT product_category, total_orders, late_orders,
+       {pct_sql('late_orders', 'total_orders')} AS late_percentage
+FROM s"""
+)
+
+DELIVERY_DELAY_HISTOGRAM_SQL = with_curated(
+    _COUNTED_CTE
+    + """
+SELECT CAST(floor(CAST(date_diff('microsecond', order_estimated_delivery_date,
+                                 order_delivered_customer_date) AS DOUBLE) / 86400000000.0) AS BIGINT)
+           AS delay_days,
+       CAST(count(*) AS BIGINT) AS total_orders,
+       CAST(sum(CASE WHEN order_delivered_customer_date > order_estimated_delivery_date
+                     THEN 1 ELSE 0 END) AS BIGINT) AS late_orders
+FROM cd WHERE order_estimated_delivery_date IS NOT NULL
+GROUP BY 1 ORDER BY 1"""
+)
+
+DELIVERY_DAYS_STATS_SQL = with_curated(
+    _COUNTED_CTE
+    + f""",
+d AS (
+    SELECT {month_sql('order_purchase_timestamp')} AS order_month,
+           date_diff('microsecond', order_purchase_timestamp, order_delivered_customer_date) AS micros,
+           {days_sql('order_purchase_timestamp', 'order_delivered_customer_date')} AS days
+    FROM cd
+),
+r AS (
+    SELECT *, row_number() OVER (PARTITION BY order_month ORDER BY days) AS rn,
+           count(*) OVER (PARTITION BY order_month) AS n
+    FROM d
+)
+SELECT order_month, CAST(count(*) AS BIGINT) AS total_orders,
+       CAST(sum(micros) AS DOUBLE) / count(*) / 86400000000.0 AS avg_days,
+       max(CASE WHEN rn = (n + 1) // 2 THEN days END) AS median_days,
+       min(days) AS min_days, max(days) AS max_days
+FROM r GROUP BY 1 ORDER BY 1"""
+)

@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators.curation import Curated
 from emporium.operators.curation import clean_orders as _clean_orders
-from emporium.plans import customers, delivery, merchandise, sales
+from emporium.plans import (
+    customers,
+    delivery,
+    geography,
+    merchandise,
+    payments,
+    persons,
+    sales,
+    trends,
+)
 from emporium.sources.tables import load_tables, table_row_counts
 
 
@@ -117,3 +126,130 @@ def customer_order_history(spark, source, fmt="parquet"):
 
 def customer_segments(spark, source, fmt="parquet"):
     return customers.customer_segments(curated(spark, source, fmt).orders)
+
+
+def category_monthly_revenue(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return trends.category_monthly_revenue(c.orders, c.items, c.products)
+
+
+def seller_monthly_revenue(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return trends.seller_monthly_revenue(c.orders, c.items)
+
+
+def monthly_order_value(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return trends.monthly_order_value(c.orders, c.payments)
+
+
+def monthly_delivery_performance(spark, source, fmt="parquet"):
+    return delivery.monthly_delivery_performance(curated(spark, source, fmt).orders)
+
+
+def seller_delivery_performance(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return delivery.seller_delivery_performance(c.orders, c.items)
+
+
+def category_delivery_performance(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return delivery.category_delivery_performance(c.orders, c.items, c.products)
+
+
+def payment_type_monthly(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return trends.payment_type_monthly(c.orders, c.payments)
+
+
+def revenue_growth_monthly(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return trends.revenue_growth_monthly(c.orders, c.payments)
+
+
+def revenue_running_total(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return trends.revenue_running_total(c.orders, c.payments)
+
+
+def category_revenue_pareto(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return merchandise.category_revenue_pareto(c.items, c.products)
+
+
+def top_sellers_per_month(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return trends.top_sellers_per_month(c.orders, c.items)
+
+
+def top_categories_per_month(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return trends.top_categories_per_month(c.orders, c.items, c.products)
+
+
+def order_status_summary(spark, source, fmt="parquet"):
+    return sales.order_status_summary(curated(spark, source, fmt).orders)
+
+
+def person_retention(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return persons.person_retention(c.orders, c.customers)
+
+
+def customer_lifetime_value(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return persons.customer_lifetime_value(c.orders, c.payments, c.customers)
+
+
+def cohort_retention(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return persons.cohort_retention(c.orders, c.customers)
+
+
+def repeat_purchase_interval(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return persons.repeat_purchase_interval(c.orders, c.customers)
+
+
+def rfm_scores(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return persons.rfm_scores(c.orders, c.payments, c.customers)
+
+
+def delivery_delay_histogram(spark, source, fmt="parquet"):
+    return delivery.delivery_delay_histogram(curated(spark, source, fmt).orders)
+
+
+def delivery_days_stats(spark, source, fmt="parquet"):
+    return delivery.delivery_days_stats(curated(spark, source, fmt).orders)
+
+
+def split_payment_summary(spark, source, fmt="parquet"):
+    return payments.split_payment_summary(curated(spark, source, fmt).payments)
+
+
+def installment_summary(spark, source, fmt="parquet"):
+    return payments.installment_summary(curated(spark, source, fmt).payments)
+
+
+def seller_concentration(spark, source, fmt="parquet"):
+    return merchandise.seller_concentration(curated(spark, source, fmt).items)
+
+
+def state_revenue(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return geography.state_revenue(c.orders, c.payments, c.customers)
+
+
+def city_revenue_top(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return geography.city_revenue_top(c.orders, c.payments, c.customers)
+
+
+def freight_share_by_category(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return merchandise.freight_share_by_category(c.items, c.products)
+
+
+def order_size_distribution(spark, source, fmt="parquet"):
+    return merchandise.order_size_distribution(curated(spark, source, fmt).items)

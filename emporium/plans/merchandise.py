@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.measures import MONEY, norm_category, pct, ratio
+from emporium.functions.measures import MONEY, norm_category, one_row, pct, ratio
 from emporium.functions.sql_text import pct_sql, ratio_sql, with_curated
 
 
@@ -152,6 +152,101 @@ def top_sellers(items: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+
+def category_revenue_pareto(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Every category by revenue (then name, NULL first) with its own and cumulative share."""
+    per_cat = (
+        product_totals(items)
+        .join(categories(products), "product_id")
+        .groupBy("product_category")
+        .agg(F.sum("price_sum").cast(MONEY).alias("total_revenue"))
+    )
+    order = Window.orderBy(F.col("total_revenue").desc(), F.col("product_category").asc_nulls_first())
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("total_revenue").over(Window.partitionBy())
+    return (
+        per_cat.withColumn("position", F.row_number().over(order).cast("bigint"))
+        .withColumn("revenue_percentage", pct("total_revenue", total))
+        .withColumn("cumulative_percentage", pct(F.sum("total_revenue").over(upto), total))
+        .select("position", "product_category", "total_revenue", "revenue_percentage", "cumulative_percentage")
+        .orderBy("position")
+    )
+
+
+def freight_share_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category: items, freight, freight share of what buyers pay, mean freight per item."""
+    per_cat = (
+        product_totals(items)
+        .join(categories(products), "product_id")
+        .groupBy("product_category")
+        .agg(
+            F.sum("item_rows").cast("bigint").alias("items"),
+            F.sum("price_sum").alias("_price"),
+            F.sum("freight_sum").cast(MONEY).alias("total_freight"),
+            F.sum("freight_rows").alias("_freight_rows"),
+            F.sum("freight_above_price").cast("bigint").alias("freight_above_price"),
+        )
+    )
+    return per_cat.select(
+        "product_category",
+        "items",
+        "total_freight",
+        pct("total_freight", F.col("_price") + F.col("total_freight")).alias("freight_percentage"),
+        ratio("total_freight", "_freight_rows").alias("avg_freight"),
+        "freight_above_price",
+    )
+
+
+def seller_concentration(items: DataFrame, n_top: int = 10) -> DataFrame:
+    """One row: sellers, revenue share of the largest one and ten, and the Herfindahl index.
+
+    The largest sellers come from a distributed top-k, not a global window;
+    the index is computed from exact sums of squared cents.
+    """
+    per_seller = items.groupBy("seller_id").agg(F.sum("price").alias("revenue"))
+    cents = (F.col("revenue") * 100).cast("decimal(38,0)")
+    totals = per_seller.agg(
+        F.count(F.lit(1)).cast("bigint").alias("sellers"),
+        F.sum("revenue").alias("_total"),
+        F.sum(cents * cents).alias("_squares"),
+    )
+    top = per_seller.orderBy(F.col("revenue").desc()).limit(n_top)
+    tops = top.agg(
+        F.max("revenue").alias("_top1"),
+        F.sum("revenue").alias("_top10"),
+    )
+    total_cents = (F.col("_total") * 100).cast("decimal(38,0)").cast("double")
+    return one_row(totals, tops).select(
+        "sellers",
+        pct("_top1", "_total").alias("top1_percentage"),
+        pct("_top10", "_total").alias("top10_percentage"),
+        F.when(
+            F.col("_total") != 0,
+            F.col("_squares").cast("double") / (total_cents * total_cents),
+        ).alias("herfindahl"),
+    )
+
+
+def order_size_distribution(items: DataFrame) -> DataFrame:
+    """Orders by their number of item rows: count, share, price and multi-seller orders."""
+    per_order = items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("k"),
+        F.sum("price").alias("price"),
+        F.count_distinct("seller_id").alias("sellers"),
+    )
+    return (
+        per_order.groupBy(F.col("k").cast("bigint").alias("items_per_order"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("total_orders"),
+            F.sum("price").cast(MONEY).alias("total_price"),
+            F.count(F.when(F.col("sellers") > 1, 1)).cast("bigint").alias("multi_seller_orders"),
+        )
+        .withColumn("percentage", pct("total_orders", F.sum("total_orders").over(Window.partitionBy())))
+        .select("items_per_order", "total_orders", "percentage", "total_price", "multi_seller_orders")
+        .orderBy("items_per_order")
+    )
+
+
 # Reference SQL (DuckDB, over the raw tables) stating what each report returns.
 
 _CATEGORY_REVENUE_CTE = """,
@@ -247,3 +342,77 @@ FROM ps
 ORDER BY total_revenue DESC NULLS LAST, seller_id NULLS FIRST
 LIMIT 10"""
 )
+
+_PRODUCT_CATEGORY_CTE = """,
+pc AS (
+    SELECT c.product_category, CAST(sum(i.price) AS DECIMAL(38,2)) AS total_revenue
+    FROM items i JOIN cats c ON i.product_id = c.product_id GROUP BY 1
+)"""
+
+CATEGORY_REVENUE_PARETO_SQL = with_curated(
+    _PRODUCT_CATEGORY_CTE
+    + f""",
+r AS (
+    SELECT *, CAST(row_number() OVER (ORDER BY total_revenue DESC, product_category NULLS FIRST) AS BIGINT)
+               AS position,
+           sum(total_revenue) OVER () AS total,
+           sum(total_revenue) OVER (ORDER BY total_revenue DESC, product_category NULLS FIRST
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto
+    FROM pc
+)
+SELECT position, product_category, total_revenue,
+       {pct_sql('total_revenue', 'total')} AS revenue_percentage,
+       {pct_sql('upto', 'total')} AS cumulative_percentage
+FROM r ORDER BY position"""
+)
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = with_curated(
+    f""",
+f AS (
+    SELECT c.product_category, CAST(count(*) AS BIGINT) AS items, sum(i.price) AS price,
+           CAST(sum(i.freight_value) AS DECIMAL(38,2)) AS total_freight,
+           count(i.freight_value) AS freight_rows,
+           CAST(count(CASE WHEN i.freight_value > i.price THEN 1 END) AS BIGINT) AS freight_above_price
+    FROM items i JOIN cats c ON i.product_id = c.product_id GROUP BY 1
+)
+SELECT product_category, items, total_freight,
+       {pct_sql('total_freight', 'price + total_freight')} AS freight_percentage,
+       {ratio_sql('total_freight', 'freight_rows')} AS avg_freight,
+       freight_above_price
+FROM f"""
+)
+
+SELLER_CONCENTRATION_SQL = with_curated(
+    f""",
+s AS (SELECT seller_id, sum(price) AS revenue FROM items GROUP BY 1),
+t AS (
+    SELECT CAST(count(*) AS BIGINT) AS sellers, sum(revenue) AS total,
+           sum(CAST(revenue * 100 AS HUGEINT) * CAST(revenue * 100 AS HUGEINT)) AS squares,
+           max(revenue) AS top1,
+           (SELECT sum(revenue) FROM (SELECT revenue FROM s ORDER BY revenue DESC LIMIT 10)) AS top10
+    FROM s
+)
+SELECT sellers, {pct_sql('top1', 'total')} AS top1_percentage,
+       {pct_sql('top10', 'total')} AS top10_percentage,
+       CASE WHEN total <> 0 THEN CAST(squares AS DOUBLE)
+            / (CAST(CAST(total * 100 AS HUGEINT) AS DOUBLE) * CAST(CAST(total * 100 AS HUGEINT) AS DOUBLE))
+       END AS herfindahl
+FROM t"""
+)
+
+ORDER_SIZE_DISTRIBUTION_SQL = with_curated(
+    f""",
+po AS (
+    SELECT order_id, count(*) AS k, sum(price) AS price, count(DISTINCT seller_id) AS sellers
+    FROM items GROUP BY 1
+),
+d AS (
+    SELECT CAST(k AS BIGINT) AS items_per_order, CAST(count(*) AS BIGINT) AS total_orders,
+           CAST(sum(price) AS DECIMAL(38,2)) AS total_price,
+           CAST(count(CASE WHEN sellers > 1 THEN 1 END) AS BIGINT) AS multi_seller_orders
+    FROM po GROUP BY 1
+)
+SELECT items_per_order, total_orders, {pct_sql('total_orders', 'sum(total_orders) OVER ()')} AS percentage,
+       total_price, multi_seller_orders
+FROM d ORDER BY 1"""
+)
