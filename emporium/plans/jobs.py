@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emporium.operators import quality
 from emporium.operators.curation import Curated
 from emporium.operators.curation import clean_orders as _clean_orders
 from emporium.plans import (
@@ -253,3 +254,27 @@ def freight_share_by_category(spark, source, fmt="parquet"):
 
 def order_size_distribution(spark, source, fmt="parquet"):
     return merchandise.order_size_distribution(curated(spark, source, fmt).items)
+
+
+def validate_orders(spark, source, fmt="parquet"):
+    t = load_tables(spark, source, fmt)
+    return quality.validate_orders(t.shop_orders, t.shop_customers)
+
+
+def validate_order_items(spark, source, fmt="parquet"):
+    t = load_tables(spark, source, fmt)
+    return quality.validate_order_items(t.order_items, t.shop_orders, t.products)
+
+
+def validate_payments(spark, source, fmt="parquet"):
+    t = load_tables(spark, source, fmt)
+    return quality.validate_payments(t.order_payments, t.shop_orders)
+
+
+def orphan_references(spark, source, fmt="parquet"):
+    return quality.orphan_references(load_tables(spark, source, fmt))
+
+
+def payment_reconciliation(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return quality.payment_reconciliation(c.items, c.payments)
