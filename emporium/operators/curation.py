@@ -121,6 +121,22 @@ class Curated:
     def customers(self) -> DataFrame:
         return self.tables.shop_customers
 
+    def checkpointed(self) -> "Curated":
+        """The same views with orders, items and payments checkpointed.
+
+        The checkpoint is written once to the cluster's reliable checkpoint
+        folder, so the curation runs once for many reports and a lost
+        executor does not force it to run again.  Checkpointed frames keep
+        their ``order_id`` partitioning.
+        """
+        done = Curated(self.tables)
+        done._cache = {
+            "orders": self.orders.checkpoint(eager=True),
+            "items": self.items.checkpoint(eager=True),
+            "payments": self.payments.checkpoint(eager=True),
+        }
+        return done
+
 
 # Reference SQL (DuckDB, over the raw tables) stating what clean_orders returns.
 CLEAN_ORDERS_SQL = with_curated("\nSELECT * FROM clean_orders")

@@ -13,6 +13,7 @@ from emporium.operators import quality
 from emporium.operators.curation import Curated
 from emporium.operators.curation import clean_orders as _clean_orders
 from emporium.plans import (
+    headline,
     customers,
     delivery,
     geography,
@@ -23,6 +24,7 @@ from emporium.plans import (
     trends,
 )
 from emporium.sources.tables import load_tables, table_row_counts
+from emporium.sources.writer import read_report, shared_dir, write_report
 
 
 def curated(spark: SparkSession, source: str, fmt: str = "parquet") -> Curated:
@@ -278,3 +280,20 @@ def orphan_references(spark, source, fmt="parquet"):
 def payment_reconciliation(spark, source, fmt="parquet"):
     c = curated(spark, source, fmt)
     return quality.payment_reconciliation(c.items, c.payments)
+
+
+def kpi_summary(spark, source, fmt="parquet"):
+    return headline.kpi_summary(curated(spark, source, fmt))
+
+
+def sales_report_run(spark, source, fmt="parquet"):
+    """Run the thirteen reports into a fresh folder under the shared checkpoint folder."""
+    out_dir = shared_dir(spark, "sales_report_run")
+    return headline.sales_report_run(spark, load_tables(spark, source, fmt), out_dir)
+
+
+def write_report_job(spark, source, fmt="parquet", out_format="parquet"):
+    """Write the top categories report and read it back with its schema."""
+    report = top_categories(spark, source, fmt)
+    path = write_report(report, shared_dir(spark, "write_report"), out_format)
+    return read_report(spark, path, report.schema, out_format)
