@@ -1,0 +1,80 @@
+"""Bounded-memory frequency sketch: heavy hitters by Misra-Gries summaries.
+
+Each task keeps at most ``k`` counters for its partition, fed in Arrow
+batches; when more than ``k`` keys are held, every counter is lowered by the
+``(k+1)``-th largest count and non-positive ones are dropped.  A counter then
+underestimates its key's count by at most ``rows / (k + 1)``.  Partition
+summaries are merged by summing counters, which keeps the bound over the
+whole table, so one pass with ``k`` counters per task finds every key above
+a share of the rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+
+SUMMARY_SCHEMA = StructType(
+    [
+        StructField("key", LongType(), True),
+        StructField("count", LongType(), True),
+        StructField("rows", LongType(), True),
+    ]
+)
+
+
+def _prune(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    lowered = counts - cut
+    return lowered[lowered > 0]
+
+
+def misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """Summarise one partition: at most ``k`` (key, count) rows and one row with its size."""
+    counts = pd.Series(dtype="int64")
+    rows = 0
+    for batch in batches:
+        keys = batch["key"].dropna()
+        rows += len(batch)
+        if keys.empty:
+            continue
+        counts = _prune(counts.add(keys.value_counts(), fill_value=0).astype("int64"), k)
+    out = pd.DataFrame({"key": counts.index.astype("int64"), "count": counts.values.astype("int64")})
+    out["rows"] = 0
+    size = pd.DataFrame({"key": [None], "count": [0], "rows": [rows]})
+    yield pd.concat([out, size], ignore_index=True).astype(
+        {"key": "Int64", "count": "int64", "rows": "int64"}
+    )
+
+
+def heavy_hitters(df: DataFrame, key: str, share: float, counters: int) -> DataFrame:
+    """Keys holding at least about ``share`` of the rows, with estimated counts.
+
+    With ``counters`` per task the estimate is at most ``rows/(counters+1)``
+    below the true count and never above it; keys whose estimate reaches
+    ``share * rows - rows/(counters+1)`` are returned, so every key at or
+    above ``share`` is present.
+    """
+    summaries = df.select(F.col(key).cast("bigint").alias("key")).mapInPandas(
+        lambda it: misra_gries(it, counters), SUMMARY_SCHEMA
+    )
+    merged = summaries.groupBy("key").agg(F.sum("count").alias("est"), F.sum("rows").alias("rows"))
+    total = merged.where(F.col("key").isNull()).select(F.col("rows").alias("_n"), F.lit(0).alias("_one"))
+    slack = 1.0 / (counters + 1)
+    return (
+        merged.where(F.col("key").isNotNull())
+        .withColumn("_one", F.lit(0))
+        .join(F.broadcast(total), "_one")
+        .where(F.col("est") >= (share - slack) * F.col("_n"))
+        .select(
+            F.col("key").alias(key),
+            F.col("est").cast(DoubleType()).alias("est_items"),
+            (F.col("est") / F.col("_n")).cast(DoubleType()).alias("est_share"),
+        )
+    )

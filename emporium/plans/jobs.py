@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import quality
+from emporium.operators import baskets, quality
 from emporium.operators.curation import Curated
 from emporium.operators.curation import clean_orders as _clean_orders
 from emporium.plans import (
+    approx,
     headline,
     customers,
     delivery,
@@ -297,3 +298,35 @@ def write_report_job(spark, source, fmt="parquet", out_format="parquet"):
     report = top_categories(spark, source, fmt)
     path = write_report(report, shared_dir(spark, "write_report"), out_format)
     return read_report(spark, path, report.schema, out_format)
+
+
+def approx_distinct_buyers_by_month(spark, source, fmt="parquet"):
+    return approx.approx_distinct_buyers_by_month(curated(spark, source, fmt).orders)
+
+
+def approx_delivery_days_quantiles(spark, source, fmt="parquet"):
+    return approx.approx_delivery_days_quantiles(curated(spark, source, fmt).orders)
+
+
+def approx_median_order_value(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return approx.approx_median_order_value(c.orders, c.payments)
+
+
+def approx_distinct_products_by_category(spark, source, fmt="parquet"):
+    t = load_tables(spark, source, fmt)
+    return approx.approx_distinct_products_by_category(t.order_items, t.products)
+
+
+def approx_top_sellers(spark, source, fmt="parquet"):
+    return approx.approx_top_sellers(load_tables(spark, source, fmt).order_items)
+
+
+def category_pair_counts(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return baskets.category_pair_counts(c.items, c.products)
+
+
+def frequent_category_sets(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return baskets.frequent_category_sets(c.items, c.products)
