@@ -27,6 +27,15 @@ def _ceil_rank(n: Column, num: int, den: int) -> Column:
     return F.call_function("div", n * num + (den - 1), F.lit(den)).cast("bigint")
 
 
+def _probes(fractions: Sequence[tuple[int, int]], accuracy: int) -> list[float]:
+    slack = 2.0 / accuracy
+    probes: list[float] = []
+    for num, den in fractions:
+        q = num / den
+        probes += [max(0.0, q - slack), min(1.0, q + slack)]
+    return probes
+
+
 def kth_smallest(
     df: DataFrame,
     groups: Sequence[str],
@@ -38,25 +47,20 @@ def kth_smallest(
     """Per group, the ``ceil(num/den * n)``-th smallest non-null ``value`` for each fraction.
 
     Returns one row per group with ``n`` (non-null values) and one column
-    ``q{j}`` per fraction, NULL when the group has no value.  The per-group
-    bracket table has one row per group and fraction; it is broadcast when
-    there are no groups (its size is the number of fractions) or when the
-    caller vouches for a small bounded number of groups (``few_groups``, e.g.
-    calendar months).  Otherwise Spark chooses the join and adaptive
-    execution splits skewed groups.
+    ``q{j}`` per fraction.  Without groups the result is one row and the
+    bracket figures travel as scalar subqueries.  With groups, the bracket
+    table has one row per group and fraction; it is broadcast when the caller
+    vouches for a small bounded number of groups (``few_groups``, e.g.
+    calendar months), else Spark chooses the join and adaptive execution
+    splits skewed groups.
     """
-    key = list(groups) or ["_all"]
-    vals = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     if not groups:
-        vals = vals.withColumn("_all", F.lit(0))
-    slack = 2.0 / accuracy
-    probes: list[float] = []
-    for num, den in fractions:
-        q = num / den
-        probes += [max(0.0, q - slack), min(1.0, q + slack)]
+        return _kth_smallest_global(df, value, fractions, accuracy)
+    key = list(groups)
+    vals = df.select(*key, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     sketch = vals.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", probes, accuracy).alias("_probe"),
+        F.percentile_approx("_v", _probes(fractions, accuracy), accuracy).alias("_probe"),
     )
     targets = [
         F.struct(
@@ -70,21 +74,19 @@ def kth_smallest(
     stats = sketch.select(*key, F.explode(F.array(*targets)).alias("t")).select(*key, "t.*")
 
     def small(side: DataFrame) -> DataFrame:
-        return F.broadcast(side) if (few_groups or not groups) else side
+        return F.broadcast(side) if few_groups else side
 
+    in_bracket = (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
     counted = (
         vals.join(small(stats), key)
         .groupBy(*key, "j", "k", "lo", "hi")
         .agg(
             F.count(F.when(F.col("_v") < F.col("lo"), 1)).alias("below"),
-            F.count(
-                F.when((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")), 1)
-            ).alias("inside"),
+            F.count(F.when(in_bracket, 1)).alias("inside"),
         )
     )
     rank_in = F.col("k") - F.col("below")
     bracket = counted.withColumn("ok", (rank_in >= 1) & (rank_in <= F.col("inside")))
-    in_bracket = (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
     kept = (
         vals.join(small(bracket), key)
         .where(~F.col("ok") | in_bracket)
@@ -100,5 +102,58 @@ def kth_smallest(
     )
     for j in range(len(fractions)):
         picked = picked.withColumnRenamed(str(j), f"q{j}")
-    out = sketch.select(*key, "n").join(picked, key, "left")
-    return out.drop("_all") if not groups else out
+    return sketch.select(*key, "n").join(picked, key, "left")
+
+
+def global_kth_smallest(
+    df: DataFrame, value: str, fractions: Sequence[tuple[int, int]], accuracy: int = 10_000
+) -> tuple[int, list]:
+    """The ``ceil(num/den * n)``-th smallest non-null ``value`` of the whole frame, per fraction.
+
+    Three small jobs: a sketch, bracket counts, and a ranking of the rows
+    inside the brackets.  Only a few numbers reach the driver.
+    """
+    vals = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    row = vals.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("_v", _probes(fractions, accuracy), accuracy).alias("p"),
+    ).first()
+    n, probes = row["n"], row["p"]
+    if n == 0:
+        return 0, [None] * len(fractions)
+    ks = [-(-num * n // den) for num, den in fractions]
+    los, his = probes[0::2], probes[1::2]
+    counts = vals.agg(
+        *[F.count(F.when(F.col("_v") < F.lit(lo), 1)).alias(f"b{j}") for j, lo in enumerate(los)],
+        *[
+            F.count(F.when((F.col("_v") >= F.lit(lo)) & (F.col("_v") <= F.lit(hi)), 1)).alias(f"i{j}")
+            for j, (lo, hi) in enumerate(zip(los, his))
+        ],
+    ).first()
+    members, targets = [], []
+    for j, k in enumerate(ks):
+        rank_in = k - counts[f"b{j}"]
+        if 1 <= rank_in <= counts[f"i{j}"]:
+            members.append(F.when((F.col("_v") >= F.lit(los[j])) & (F.col("_v") <= F.lit(his[j])), F.lit(j)))
+            targets.append(rank_in)
+        else:
+            members.append(F.lit(j))
+            targets.append(k)
+    kept = vals.select("_v", F.explode(F.array_compact(F.array(*members))).alias("j"))
+    ranked = kept.withColumn("_r", F.row_number().over(Window.partitionBy("j").orderBy("_v")))
+    wanted = F.element_at(F.array(*[F.lit(t) for t in targets]), F.col("j") + 1)
+    picked = ranked.where(F.col("_r") == wanted).agg(
+        *[F.max(F.when(F.col("j") == j, F.col("_v"))).alias(f"q{j}") for j in range(len(fractions))]
+    ).first()
+    return n, [picked[f"q{j}"] for j in range(len(fractions))]
+
+
+def _kth_smallest_global(
+    df: DataFrame, value: str, fractions: Sequence[tuple[int, int]], accuracy: int
+) -> DataFrame:
+    n, values = global_kth_smallest(df, value, fractions, accuracy)
+    schema = df.select(F.col(value).alias("v")).schema["v"].dataType
+    return df.sparkSession.range(1).select(
+        F.lit(n).cast("bigint").alias("n"),
+        *[F.lit(v).cast(schema).alias(f"q{j}") for j, v in enumerate(values)],
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from emporium.functions.measures import MONEY, days_between, micros_between, month_of, pct, ratio
 from emporium.functions.sql_text import days_sql, month_sql, pct_sql, ratio_sql, with_curated
 from emporium.operators.curation import delivered_orders
-from emporium.operators.order_stats import kth_smallest
+from emporium.operators.order_stats import global_kth_smallest
 from emporium.plans.customers import segment_of
 from emporium.plans.sales import payments_per_order
 
@@ -145,11 +145,6 @@ def repeat_purchase_interval(orders: DataFrame, customers: DataFrame) -> DataFra
     )
 
 
-def _score(value: str, bound: str) -> F.Column:
-    """1 + number of quintile boundaries strictly below the value."""
-    return 1 + sum(F.when(F.col(value) > F.col(f"{bound}{j}"), 1).otherwise(0) for j in range(4))
-
-
 def rfm_scores(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores 1 to 5 for every person with a delivered order.
 
@@ -157,39 +152,36 @@ def rfm_scores(orders: DataFrame, payments: DataFrame, customers: DataFrame) ->
     of persons with a strictly smaller value; recency is negated so recent
     scores high.  That equals one plus the number of the four order
     statistics ``x_ceil(sN/5)`` (s = 1..4) lying strictly below the value, which
-    :func:`~emporium.operators.order_stats.kth_smallest` finds exactly without
-    a global sort.  The reference time and the boundaries are one row each and
-    are broadcast.
+    :func:`~emporium.operators.order_stats.global_kth_smallest` finds exactly
+    without a global sort; only those twelve numbers reach the driver.  The
+    reference time is a scalar subquery.
     """
     persons = person_summary(orders, payments, customers)
-    ref = delivered_orders(orders).agg(F.max("order_purchase_timestamp").alias("_ref"))
-    base = (
-        persons.withColumn("_one", F.lit(0))
-        .join(F.broadcast(ref.withColumn("_one", F.lit(0))), "_one")
-        .select(
-            "customer_unique_id",
-            "_one",
-            days_between("last_order", "_ref").alias("recency_days"),
-            F.col("total_orders").alias("frequency"),
-            F.coalesce(F.col("total_paid"), F.lit(0).cast(MONEY)).cast(MONEY).alias("monetary"),
-        )
-        .withColumn("_neg_recency", -F.col("recency_days"))
-    )
+    ref = delivered_orders(orders).agg(F.max("order_purchase_timestamp")).scalar()
+    base = persons.select(
+        "customer_unique_id",
+        days_between("last_order", ref).alias("recency_days"),
+        F.col("total_orders").alias("frequency"),
+        F.coalesce(F.col("total_paid"), F.lit(0).cast(MONEY)).cast(MONEY).alias("monetary"),
+    ).withColumn("_neg_recency", -F.col("recency_days"))
+    # Written once to the reliable checkpoint folder: the boundaries read it three times each.
+    base = base.checkpoint(eager=True)
     quintiles = [(s, 5) for s in range(1, 5)]
-    bounds = None
-    for value, tag in (("_neg_recency", "r"), ("frequency", "f"), ("monetary", "m")):
-        b = kth_smallest(base, [], value, quintiles).select(
-            *[F.col(f"q{j}").alias(f"{tag}{j}") for j in range(4)]
-        ).withColumn("_one", F.lit(0))
-        bounds = b if bounds is None else bounds.join(b, "_one")
-    return base.join(F.broadcast(bounds), "_one").select(
+
+    def score(value: str) -> F.Column:
+        _, bounds = global_kth_smallest(base, value, quintiles)
+        if bounds[0] is None:
+            return F.lit(1)
+        return 1 + sum(F.when(F.col(value) > F.lit(b), 1).otherwise(0) for b in bounds)
+
+    return base.select(
         "customer_unique_id",
         "recency_days",
         F.col("frequency").cast("bigint"),
         "monetary",
-        _score("_neg_recency", "r").cast("int").alias("r_score"),
-        _score("frequency", "f").cast("int").alias("f_score"),
-        _score("monetary", "m").cast("int").alias("m_score"),
+        score("_neg_recency").cast("int").alias("r_score"),
+        score("frequency").cast("int").alias("f_score"),
+        score("monetary").cast("int").alias("m_score"),
     )
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 FORMATS = ("parquet", "orc", "json", "csv", "table")
 
+# Text formats keep timestamps to the microsecond.
+TEXT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the cluster's shared ``spark.checkpoint.dir``.
@@ -31,7 +34,15 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     if fmt == "table":
         writer.format("parquet").saveAsTable(path)
     elif fmt == "csv":
-        writer.option("header", True).csv(path)
+        (
+            writer.option("header", True)
+            .option("timestampNTZFormat", TEXT_TIME_FORMAT)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
+    elif fmt == "json":
+        writer.option("timestampNTZFormat", TEXT_TIME_FORMAT).json(path)
     elif fmt in FORMATS:
         writer.format(fmt).save(path)
     else:
@@ -44,9 +55,14 @@ def read_report(spark: SparkSession, path: str, schema, fmt: str = "parquet") ->
     if fmt == "table":
         df = spark.table(path)
     elif fmt == "csv":
-        df = spark.read.option("header", True).schema(schema).csv(path)
+        df = (
+            spark.read.option("header", True)
+            .option("timestampNTZFormat", TEXT_TIME_FORMAT)
+            .schema(schema)
+            .csv(path)
+        )
     elif fmt == "json":
-        df = spark.read.schema(schema).json(path)
+        df = spark.read.option("timestampNTZFormat", TEXT_TIME_FORMAT).schema(schema).json(path)
     else:
         df = spark.read.format(fmt).load(path)
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
