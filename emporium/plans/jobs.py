@@ -19,6 +19,7 @@ from emporium.plans import (
     delivery,
     geography,
     merchandise,
+    models,
     payments,
     persons,
     sales,
@@ -330,3 +331,31 @@ def category_pair_counts(spark, source, fmt="parquet"):
 def frequent_category_sets(spark, source, fmt="parquet"):
     c = curated(spark, source, fmt)
     return baskets.frequent_category_sets(c.items, c.products)
+
+
+def late_delivery_model(spark, source, fmt="parquet"):
+    """Late-delivery risk of recent delivered orders; the model is kept under the shared folder."""
+    c = curated(spark, source, fmt)
+    scores, _ = models.late_delivery_model(
+        c.orders, c.items, c.payments, c.products, model_path=shared_dir(spark, "late_delivery_model")
+    )
+    return scores
+
+
+def repeat_buyer_model(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    scores, _ = models.repeat_buyer_model(
+        c.orders, c.items, c.payments, c.products, c.customers,
+        model_path=shared_dir(spark, "repeat_buyer_model"),
+    )
+    return scores
+
+
+def monthly_revenue_forecast(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return models.monthly_revenue_forecast(c.orders, c.items, c.products)
+
+
+def customer_clusters(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return models.customer_clusters(c.orders, c.items, c.payments, c.products, c.customers)
