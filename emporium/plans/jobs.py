@@ -39,7 +39,10 @@ def load_tables_job(spark: SparkSession, source: str, fmt: str = "parquet") -> D
 
 
 def clean_orders(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return _clean_orders(load_tables(spark, source, fmt).shop_orders)
+    """Curate the raw order snapshots and write them as the curated orders table."""
+    curated_orders = _clean_orders(load_tables(spark, source, fmt).shop_orders)
+    path = write_report(curated_orders, shared_dir(spark, "curated_orders"))
+    return spark.read.parquet(path)
 
 
 def business_snapshot(spark, source, fmt="parquet"):
@@ -260,19 +263,28 @@ def order_size_distribution(spark, source, fmt="parquet"):
     return merchandise.order_size_distribution(curated(spark, source, fmt).items)
 
 
+def _quarantine(spark, name: str, rules_result) -> DataFrame:
+    """Write the quarantined rows and the rows breaking no rule; return the quarantine."""
+    base = shared_dir(spark, name)
+    quality.split_valid(rules_result, f"{base}/quarantine", f"{base}/passed")
+    return spark.read.parquet(f"{base}/quarantine")
+
+
 def validate_orders(spark, source, fmt="parquet"):
     t = load_tables(spark, source, fmt)
-    return quality.validate_orders(t.shop_orders, t.shop_customers)
+    return _quarantine(spark, "validate_orders", quality.order_rules(t.shop_orders, t.shop_customers))
 
 
 def validate_order_items(spark, source, fmt="parquet"):
     t = load_tables(spark, source, fmt)
-    return quality.validate_order_items(t.order_items, t.shop_orders, t.products)
+    return _quarantine(
+        spark, "validate_order_items", quality.item_rules(t.order_items, t.shop_orders, t.products)
+    )
 
 
 def validate_payments(spark, source, fmt="parquet"):
     t = load_tables(spark, source, fmt)
-    return quality.validate_payments(t.order_payments, t.shop_orders)
+    return _quarantine(spark, "validate_payments", quality.payment_rules(t.order_payments, t.shop_orders))
 
 
 def orphan_references(spark, source, fmt="parquet"):

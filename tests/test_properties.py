@@ -143,3 +143,19 @@ def test_payment_method_totals_add_up_to_the_snapshot(spark, data_root):
     by_method = sum((r.total_revenue or 0) for r in sales.revenue_by_payment_type(c.payments).collect())
     snap = sales.business_snapshot(c.payments, c.customers).collect()[0]
     assert by_method == snap.total_revenue
+
+
+def test_quarantine_and_passed_rows_cover_every_distinct_row(spark, data_root, scratch):
+    from emporium.operators import quality
+
+    t = load_tables(spark, f"{data_root}/odd")
+    bad, good = quality.payment_rules(t.order_payments, t.shop_orders)
+    quality.split_valid((bad, good), f"{scratch}/q", f"{scratch}/p")
+    four = ["order_id", "payment_sequential", "payment_type", "payment_value"]
+    passed = spark.read.parquet(f"{scratch}/p")
+    quarantined = spark.read.parquet(f"{scratch}/q").select(four)
+    assert passed.columns == t.order_payments.columns
+    assert passed.select(four).intersect(quarantined).count() == 0
+    rest = t.order_payments.select(four).distinct().subtract(passed.select(four))
+    assert rest.subtract(quarantined).count() == 0
+    assert quarantined.count() > 0 and passed.count() > 0
