@@ -6,7 +6,8 @@ The table lives in a folder with two parts, both written per batch id:
   ``order_id`` so that lookups of a few orders read few files;
 * ``changes/batch=<id>``: for every order the batch touched, its current row
   chosen by :func:`~emporium.operators.curation.clean_orders` over all raw
-  rows seen up to that batch, ``n_rows`` included.
+  rows seen up to that batch, ``n_rows`` included, bucketed like the
+  snapshots.
 
 The current table is the latest change of each order.  Writing a batch
 replaces exactly that batch's folders, so re-applying a batch (after a crash
@@ -24,7 +25,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from emporium.operators.curation import ORDER_COLUMNS, clean_orders
 from emporium.sources.schemas import SHOP_ORDERS
 
-BUCKETS = 64
+# Hash buckets of order_id in the stores: lookups of a few orders read only their buckets.
+# More buckets prune better on large tables but mean more folders to list per batch.
+BUCKETS = 16
 CURATED_COLUMNS = ORDER_COLUMNS + ["n_rows"]
 _COMMIT_SCHEMA = StructType([StructField("batch", LongType(), False)])
 
@@ -50,7 +53,8 @@ def snapshots(spark: SparkSession, table_dir: str, upto: int | None = None) -> D
 
 def changes(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
     schema = StructType(
-        SHOP_ORDERS.fields + [StructField("n_rows", LongType()), StructField("batch", LongType())]
+        SHOP_ORDERS.fields
+        + [StructField("n_rows", LongType()), StructField("bucket", LongType()), StructField("batch", LongType())]
     )
     df = _read(spark, f"{table_dir}/changes", schema)
     return df if upto is None else df.where(F.col("batch") <= upto)
@@ -62,12 +66,25 @@ def committed_batches(spark: SparkSession, table_dir: str) -> set[int]:
     return {r.batch for r in log.select("batch").distinct().collect()}
 
 
-def current_orders(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
-    """The curated table: one row per order, its latest change."""
+def with_bucket(keys: DataFrame) -> DataFrame:
+    """Order ids with their storage bucket, for lookups that read only matching buckets."""
+    return keys.select("order_id").where(F.col("order_id").isNotNull()).distinct().withColumn("bucket", _bucket())
+
+
+def current_orders(
+    spark: SparkSession, table_dir: str, upto: int | None = None, only: DataFrame | None = None
+) -> DataFrame:
+    """The curated table: one row per order, its latest change.
+
+    ``only`` (order ids with buckets, see :func:`with_bucket`) restricts the
+    read to those orders' buckets.
+    """
     latest = Window.partitionBy("order_id").orderBy(F.col("batch").desc())
+    rows = changes(spark, table_dir, upto)
+    if only is not None:
+        rows = rows.join(only, ["bucket", "order_id"], "left_semi")
     return (
-        changes(spark, table_dir, upto)
-        .withColumn("_r", F.row_number().over(latest))
+        rows.withColumn("_r", F.row_number().over(latest))
         .where(F.col("_r") == 1)
         .select(*ORDER_COLUMNS, F.col("n_rows").cast("bigint"))
     )
@@ -83,16 +100,23 @@ def merge_orders(spark: SparkSession, table_dir: str, rows: DataFrame, batch_id:
     raw = rows.select(ORDER_COLUMNS).where(F.col("order_id").isNotNull())
     (
         raw.withColumn("bucket", _bucket())
+        .repartition("bucket")
         .write.mode("overwrite")
         .partitionBy("bucket")
         .parquet(f"{table_dir}/snapshots/batch={batch_id}")
     )
-    touched = raw.select("order_id").distinct().withColumn("bucket", _bucket())
+    touched = with_bucket(raw)
     history = snapshots(spark, table_dir, upto=batch_id).join(touched, ["bucket", "order_id"], "left_semi")
     current = clean_orders(history.select(ORDER_COLUMNS))
-    current.write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
+    (
+        current.withColumn("bucket", _bucket())
+        .repartition("bucket")
+        .write.mode("overwrite")
+        .partitionBy("bucket")
+        .parquet(f"{table_dir}/changes/batch={batch_id}")
+    )
     spark.createDataFrame([(batch_id,)], _COMMIT_SCHEMA).write.mode("append").parquet(f"{table_dir}/commits")
-    return spark.read.parquet(f"{table_dir}/changes/batch={batch_id}")
+    return spark.read.parquet(f"{table_dir}/changes/batch={batch_id}").drop("bucket")
 
 
 def upsert_batches(spark: SparkSession, table_dir: str, batches: list[DataFrame]) -> DataFrame:

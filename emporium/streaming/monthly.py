@@ -1,53 +1,92 @@
-"""The monthly delivered revenue table, refreshed only for months that new rows touch.
+"""The monthly delivered revenue table, maintained incrementally from batches of rows.
 
 Orders and payments arrive together in numbered batches (from a stream or a
-batch loop).  For each batch the curated orders are merged
-(:mod:`emporium.streaming.curated_orders`), the payment rows are stored under
-the batch id, and the months touched are found: the months of the changed
-orders before and after the change and the months of orders that received
-payments.  Only those months are recomputed from the current tables and
-written as the batch's version; a month that lost all its orders gets a
-deletion marker.  The stored table is the latest version of each month.
-Batch folders are replaced on re-application, so a replay changes nothing.
+batch loop).  Every order contributes to at most one month: one order and
+its payment total when it is currently delivered and has payment rows.  For
+each batch only the orders it touches (new order rows or new payment rows)
+are looked up, through the ``order_id`` buckets of the stores: their
+contribution before the batch is subtracted and their contribution after it
+added.  The resulting per-month deltas are applied to the small monthly
+state, whose new version for each touched month is written under the batch
+id.  Sums are exact decimals, so the state after any sequence of batches
+equals the monthly report over all rows seen, whatever the split, and
+re-applying a batch writes the same version again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from emporium.functions.measures import MONEY, month_of
-from emporium.plans.sales import monthly_revenue
 from emporium.sources.schemas import ORDER_PAYMENTS, SHOP_ORDERS
-from emporium.streaming.curated_orders import _read, committed_batches, current_orders, merge_orders
+from emporium.streaming.curated_orders import (
+    _bucket,
+    _read,
+    committed_batches,
+    current_orders,
+    merge_orders,
+    with_bucket,
+)
 
-_MONTHLY_SCHEMA = StructType(
+_STATE_SCHEMA = StructType(
     [
         StructField("order_month", StringType()),
-        StructField("total_orders", LongType()),
-        StructField("monthly_revenue", DecimalType(38, 2)),
-        StructField("deleted", BooleanType()),
+        StructField("orders", LongType()),
+        StructField("revenue", DecimalType(38, 2)),
+        StructField("values", LongType()),
         StructField("batch", LongType()),
     ]
 )
 
 
-def stored_payments(spark: SparkSession, base: str, upto: int) -> DataFrame:
-    """Payment rows stored up to a batch, copies counted once."""
-    schema = StructType(ORDER_PAYMENTS.fields + [StructField("batch", LongType())])
+def stored_payments(spark: SparkSession, base: str, upto: int, only: DataFrame) -> DataFrame:
+    """Payment rows of the given orders stored up to a batch, copies counted once."""
+    schema = StructType(
+        ORDER_PAYMENTS.fields + [StructField("bucket", LongType()), StructField("batch", LongType())]
+    )
     rows = _read(spark, f"{base}/payments", schema).where(F.col("batch") <= upto)
-    return rows.drop("batch").repartition("order_id").dropDuplicates()
+    rows = rows.join(only, ["bucket", "order_id"], "left_semi")
+    return rows.select([f.name for f in ORDER_PAYMENTS.fields]).dropDuplicates()
 
 
-def monthly_table(spark: SparkSession, base: str) -> DataFrame:
-    """The stored monthly table: the latest version of each month, deleted months left out."""
-    versions = _read(spark, f"{base}/monthly", _MONTHLY_SCHEMA)
+def contributions(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per month: what the given orders add (delivered orders with payment rows)."""
+    paid = payments.groupBy("order_id").agg(
+        F.sum("payment_value").alias("paid"), F.count("payment_value").alias("values")
+    )
+    return (
+        orders.where(F.col("order_status") == "delivered")
+        .join(paid, "order_id")
+        .groupBy(month_of("order_purchase_timestamp").alias("order_month"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY).alias("revenue"),
+            F.sum("values").alias("values"),
+        )
+    )
+
+
+def monthly_state(spark: SparkSession, base: str, upto: int | None = None) -> DataFrame:
+    """Latest stored version of each month (a few rows per month and batch)."""
+    versions = _read(spark, f"{base}/monthly", _STATE_SCHEMA)
+    if upto is not None:
+        versions = versions.where(F.col("batch") <= upto)
     latest = Window.partitionBy("order_month").orderBy(F.col("batch").desc())
+    return versions.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r", "batch")
+
+
+def monthly_table(spark: SparkSession, base: str) -> DataFrame:
+    """The monthly report: months with delivered paid orders, revenue NULL when no value is known."""
     return (
-        versions.withColumn("_r", F.row_number().over(latest))
-        .where((F.col("_r") == 1) & ~F.col("deleted"))
-        .select("order_month", F.col("total_orders").cast("bigint"), F.col("monthly_revenue").cast(MONEY))
+        monthly_state(spark, base)
+        .where(F.col("orders") > 0)
+        .select(
+            "order_month",
+            F.col("orders").cast("bigint").alias("total_orders"),
+            F.when(F.col("values") > 0, F.col("revenue")).cast(MONEY).alias("monthly_revenue"),
+        )
         .orderBy("order_month")
     )
 
@@ -55,40 +94,49 @@ def monthly_table(spark: SparkSession, base: str) -> DataFrame:
 def merge_month_batch(
     spark: SparkSession, base: str, order_rows: DataFrame, payment_rows: DataFrame, batch_id: int
 ) -> None:
-    """Apply one batch of raw order and payment rows and refresh the months it touches."""
+    """Apply one batch of raw order and payment rows to the stores and the monthly state."""
     orders_dir = f"{base}/orders"
-    touched_orders = order_rows.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    before = current_orders(spark, orders_dir, upto=batch_id - 1).join(touched_orders, "order_id", "left_semi")
-    old_months = before.select(month_of("order_purchase_timestamp").alias("order_month"))
-    # Written before the merge reads it: the months the changed orders used to be in.
-    old_months.distinct().write.mode("overwrite").parquet(f"{base}/touched/batch={batch_id}")
+    payment_cols = [f.name for f in ORDER_PAYMENTS.fields]
+    touched = with_bucket(order_rows.select("order_id").unionByName(payment_rows.select("order_id")))
+    touched_dir = f"{base}/touched/batch={batch_id}"
+    touched.write.mode("overwrite").parquet(touched_dir)
+    touched = spark.read.parquet(touched_dir)
+
+    before = contributions(
+        current_orders(spark, orders_dir, batch_id - 1, touched),
+        stored_payments(spark, base, batch_id - 1, touched),
+    )
+    # Materialised before the stores change, so a lazy plan cannot see the new rows.
+    before_dir = f"{base}/before/batch={batch_id}"
+    before.write.mode("overwrite").parquet(before_dir)
 
     merge_orders(spark, orders_dir, order_rows, batch_id)
-    payment_rows.select([f.name for f in ORDER_PAYMENTS.fields]).write.mode("overwrite").parquet(
-        f"{base}/payments/batch={batch_id}"
-    )
-    orders_now = current_orders(spark, orders_dir, upto=batch_id)
-    paid_ids = payment_rows.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    changed_ids = touched_orders.unionByName(paid_ids).distinct()
-    new_months = orders_now.join(changed_ids, "order_id", "left_semi").select(
-        month_of("order_purchase_timestamp").alias("order_month")
+    (
+        payment_rows.select(payment_cols)
+        .withColumn("bucket", _bucket())
+        .repartition("bucket")
+        .write.mode("overwrite")
+        .partitionBy("bucket")
+        .parquet(f"{base}/payments/batch={batch_id}")
     )
-    months = (
-        spark.read.parquet(f"{base}/touched/batch={batch_id}")
-        .select("order_month")
-        .unionByName(new_months)
-        .where(F.col("order_month").isNotNull())
-        .distinct()
+    after = contributions(
+        current_orders(spark, orders_dir, batch_id, touched),
+        stored_payments(spark, base, batch_id, touched),
     )
-    fresh = monthly_revenue(orders_now, stored_payments(spark, base, batch_id)).join(
-        F.broadcast(months), "order_month", "right"
+    negated = spark.read.parquet(before_dir).select(
+        "order_month", -F.col("orders"), -F.col("revenue"), -F.col("values")
+    ).toDF("order_month", "orders", "revenue", "values")
+    delta = after.unionByName(negated).groupBy("order_month").agg(
+        F.sum("orders").alias("d_orders"), F.sum("revenue").alias("d_revenue"), F.sum("values").alias("d_values")
     )
-    fresh.select(
+    old = monthly_state(spark, base, batch_id - 1)
+    new = delta.join(old, "order_month", "left").select(
         "order_month",
-        "total_orders",
-        "monthly_revenue",
-        F.col("total_orders").isNull().alias("deleted"),
-    ).write.mode("overwrite").parquet(f"{base}/monthly/batch={batch_id}")
+        (F.coalesce(F.col("orders"), F.lit(0)) + F.col("d_orders")).cast("bigint").alias("orders"),
+        (F.coalesce(F.col("revenue"), F.lit(0)) + F.col("d_revenue")).cast(MONEY).alias("revenue"),
+        (F.coalesce(F.col("values"), F.lit(0)) + F.col("d_values")).cast("bigint").alias("values"),
+    )
+    new.write.mode("overwrite").parquet(f"{base}/monthly/batch={batch_id}")
     spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").parquet(f"{base}/commits")
 
 
