@@ -2,7 +2,9 @@
 
 import pytest
 
+from emporium.operators.curation import clean_orders
 from emporium.plans import jobs
+from emporium.sources.tables import load_tables
 
 
 def plan_text(df) -> str:
@@ -25,7 +27,8 @@ def test_top_sellers_is_a_distributed_top_k(spark, data_root):
 
 
 def test_clean_orders_shuffles_once(spark, data_root):
-    assert plan_text(jobs.clean_orders(spark, f"{data_root}/sf0.001")).count("Exchange") == 1
+    raw = load_tables(spark, f"{data_root}/sf0.001").shop_orders
+    assert plan_text(clean_orders(raw)).count("Exchange") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, data_root):
