@@ -17,6 +17,7 @@ falls back to ranking its whole group, so the answer is always exact.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,24 @@ def _ceil_rank(n: Column, num: int, den: int) -> Column:
     return F.call_function("div", n * num + (den - 1), F.lit(den)).cast("bigint")
 
 
+def join_groups(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner", broadcast_right: bool = False
+) -> DataFrame:
+    """Join on group columns where NULL matches NULL, keeping one copy of each key column.
+
+    ``<=>`` keys stay equi-join keys, so Spark still plans a hash or
+    sort-merge join on them.  ``broadcast_right`` is for a right side the
+    caller knows to be small.
+    """
+    renamed = right.select(
+        *[F.col(k).alias(f"_rk_{k}") for k in key], *[c for c in right.columns if c not in key]
+    )
+    if broadcast_right:
+        renamed = F.broadcast(renamed)
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in key])
+    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in key])
+
+
 def _probes(fractions: Sequence[tuple[int, int]], accuracy: int) -> list[float]:
     slack = 2.0 / accuracy
     probes: list[float] = []
@@ -52,7 +71,7 @@ def kth_smallest(
     table has one row per group and fraction; it is broadcast when the caller
     vouches for a small bounded number of groups (``few_groups``, e.g.
     calendar months), else Spark chooses the join and adaptive execution
-    splits skewed groups.
+    splits skewed groups.  A NULL group key is a group like any other.
     """
     if not groups:
         return _kth_smallest_global(df, value, fractions, accuracy)
@@ -73,12 +92,9 @@ def kth_smallest(
     ]
     stats = sketch.select(*key, F.explode(F.array(*targets)).alias("t")).select(*key, "t.*")
 
-    def small(side: DataFrame) -> DataFrame:
-        return F.broadcast(side) if few_groups else side
-
     in_bracket = (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
     counted = (
-        vals.join(small(stats), key)
+        join_groups(vals, stats, key, broadcast_right=few_groups)
         .groupBy(*key, "j", "k", "lo", "hi")
         .agg(
             F.count(F.when(F.col("_v") < F.col("lo"), 1)).alias("below"),
@@ -88,7 +104,7 @@ def kth_smallest(
     rank_in = F.col("k") - F.col("below")
     bracket = counted.withColumn("ok", (rank_in >= 1) & (rank_in <= F.col("inside")))
     kept = (
-        vals.join(small(bracket), key)
+        join_groups(vals, bracket, key, broadcast_right=few_groups)
         .where(~F.col("ok") | in_bracket)
         .withColumn("_target", F.when(F.col("ok"), rank_in).otherwise(F.col("k")))
     )
@@ -102,7 +118,7 @@ def kth_smallest(
     )
     for j in range(len(fractions)):
         picked = picked.withColumnRenamed(str(j), f"q{j}")
-    return sketch.select(*key, "n").join(picked, key, "left")
+    return join_groups(sketch.select(*key, "n"), picked, key, "left")
 
 
 def global_kth_smallest(

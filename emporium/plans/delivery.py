@@ -102,6 +102,43 @@ def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFram
     )
 
 
+def seller_lead_time(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: the time it is given to ship against how its deliveries turn out.
+
+    Over the counted delivered orders a seller took part in, one row per
+    (order, seller): the lead time is the days from purchase to the seller's
+    latest shipping limit in that order, the delay the days from the promised
+    to the actual delivery (negative when early).  Means skip NULL times.
+    Pairs are aggregated per (order, seller) before joining the orders, so an
+    order with many items of one seller weighs once.
+    """
+    counted = counted_deliveries(orders).select(
+        "order_id",
+        "order_purchase_timestamp",
+        late().alias("_late"),
+        micros_between("order_purchase_timestamp", DELIVERED_AT).alias("_delivery"),
+        micros_between(PROMISED_AT, DELIVERED_AT).alias("_delay"),
+    )
+    pairs = items.groupBy("order_id", "seller_id").agg(F.max("shipping_limit_date").alias("_limit"))
+    return (
+        pairs.join(counted, "order_id")
+        .withColumn("_lead", micros_between("order_purchase_timestamp", "_limit"))
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("total_orders"),
+            mean_days("_lead").alias("avg_lead_days"),
+            mean_days("_delivery").alias("avg_delivery_days"),
+            mean_days("_delay").alias("avg_delay_days"),
+            cond_count(F.col("_late")).alias("late_orders"),
+        )
+        .withColumn("late_percentage", pct("late_orders", "total_orders"))
+        .select(
+            "seller_id", "total_orders", "avg_lead_days", "avg_delivery_days", "avg_delay_days",
+            "late_orders", "late_percentage",
+        )
+    )
+
+
 def category_delivery_performance(
     orders: DataFrame, items: DataFrame, products: DataFrame
 ) -> DataFrame:
@@ -277,3 +314,28 @@ SELECT order_month, CAST(count(*) AS BIGINT) AS total_orders,
        min(days) AS min_days, max(days) AS max_days
 FROM r GROUP BY 1 ORDER BY 1"""
 )
+
+SELLER_LEAD_TIME_SQL = with_curated(
+    _COUNTED_CTE
+    + f""",
+pairs AS (SELECT order_id, seller_id, max(shipping_limit_date) AS lim FROM items GROUP BY 1, 2),
+j AS (
+    SELECT p.seller_id,
+           date_diff('microsecond', cd.order_purchase_timestamp, p.lim) AS lead_us,
+           date_diff('microsecond', cd.order_purchase_timestamp, cd.order_delivered_customer_date) AS delivery_us,
+           date_diff('microsecond', cd.order_estimated_delivery_date, cd.order_delivered_customer_date) AS delay_us,
+           cd.order_delivered_customer_date > cd.order_estimated_delivery_date AS is_late
+    FROM pairs p JOIN cd ON p.order_id = cd.order_id
+),
+s AS (
+    SELECT seller_id, CAST(count(*) AS BIGINT) AS total_orders,
+           CAST(sum(lead_us) AS DOUBLE) / count(lead_us) / 86400000000.0 AS avg_lead_days,
+           CAST(sum(delivery_us) AS DOUBLE) / count(delivery_us) / 86400000000.0 AS avg_delivery_days,
+           CAST(sum(delay_us) AS DOUBLE) / count(delay_us) / 86400000000.0 AS avg_delay_days,
+           CAST(sum(CASE WHEN is_late THEN 1 ELSE 0 END) AS BIGINT) AS late_orders
+    FROM j GROUP BY 1
+)
+SELECT seller_id, total_orders, avg_lead_days, avg_delivery_days, avg_delay_days, late_orders,
+       {pct_sql('late_orders', 'total_orders')} AS late_percentage
+FROM s"""
+)

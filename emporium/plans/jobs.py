@@ -160,6 +160,16 @@ def seller_delivery_performance(spark, source, fmt="parquet"):
     return delivery.seller_delivery_performance(c.orders, c.items)
 
 
+def seller_lead_time(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return delivery.seller_lead_time(c.orders, c.items)
+
+
+def category_price_bands(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return merchandise.category_price_bands(c.items, c.products)
+
+
 def category_delivery_performance(spark, source, fmt="parquet"):
     c = curated(spark, source, fmt)
     return delivery.category_delivery_performance(c.orders, c.items, c.products)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.measures import MONEY, norm_category, one_row, pct, ratio
 from emporium.functions.sql_text import pct_sql, ratio_sql, with_curated
+from emporium.operators.order_stats import join_groups, kth_smallest
 
 
 def categories(products: DataFrame) -> DataFrame:
@@ -197,6 +198,35 @@ def freight_share_by_category(items: DataFrame, products: DataFrame) -> DataFram
     )
 
 
+def category_price_bands(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category: item rows and the spread of item prices, with exact quartiles.
+
+    ``q1_price``, ``median_price`` and ``q3_price`` are the ``ceil(n/4)``-th,
+    ``ceil(n/2)``-th and ``ceil(3n/4)``-th smallest of the ``n`` non-null
+    prices (nearest rank, always an actual price).  They come from
+    :func:`~emporium.operators.order_stats.kth_smallest`, so a category with a
+    third of all items is never ranked in one task.  A category whose prices
+    are all NULL keeps its row with NULL price figures.
+    """
+    rows = items_with_category(items, products).select("product_category", "price")
+    summary = rows.groupBy("product_category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_items"),
+        F.min("price").cast(MONEY).alias("min_price"),
+        F.max("price").cast(MONEY).alias("max_price"),
+        ratio(F.sum("price"), F.count("price")).alias("avg_price"),
+    )
+    quartiles = kth_smallest(rows, ["product_category"], "price", [(1, 4), (1, 2), (3, 4)]).select(
+        "product_category",
+        F.col("q0").cast(MONEY).alias("q1_price"),
+        F.col("q1").cast(MONEY).alias("median_price"),
+        F.col("q2").cast(MONEY).alias("q3_price"),
+    )
+    return join_groups(summary, quartiles, ["product_category"], "left").select(
+        "product_category", "total_items", "min_price", "q1_price", "median_price", "q3_price", "max_price",
+        "avg_price",
+    )
+
+
 def seller_concentration(items: DataFrame, n_top: int = 10) -> DataFrame:
     """One row: sellers, revenue share of the largest one and ten, and the Herfindahl index.
 
@@ -416,3 +446,30 @@ SELECT items_per_order, total_orders, {pct_sql('total_orders', 'sum(total_orders
        total_price, multi_seller_orders
 FROM d ORDER BY 1"""
 )
+
+CATEGORY_PRICE_BANDS_SQL = with_curated(
+    f""",
+ic AS (SELECT c.product_category, i.price FROM items i JOIN cats c ON i.product_id = c.product_id),
+s AS (
+    SELECT product_category, CAST(count(*) AS BIGINT) AS total_items,
+           CAST(min(price) AS DECIMAL(38,2)) AS min_price, CAST(max(price) AS DECIMAL(38,2)) AS max_price,
+           {ratio_sql('sum(price)', 'count(price)')} AS avg_price
+    FROM ic GROUP BY 1
+),
+r AS (
+    SELECT product_category, price,
+           row_number() OVER (PARTITION BY product_category ORDER BY price) AS rn,
+           count(*) OVER (PARTITION BY product_category) AS n
+    FROM ic WHERE price IS NOT NULL
+),
+q AS (
+    SELECT product_category,
+           CAST(max(CASE WHEN rn = (n + 3) // 4 THEN price END) AS DECIMAL(38,2)) AS q1_price,
+           CAST(max(CASE WHEN rn = (n + 1) // 2 THEN price END) AS DECIMAL(38,2)) AS median_price,
+           CAST(max(CASE WHEN rn = (3 * n + 3) // 4 THEN price END) AS DECIMAL(38,2)) AS q3_price
+    FROM r GROUP BY 1
+)
+SELECT s.product_category, s.total_items, s.min_price, q.q1_price, q.median_price, q.q3_price,
+       s.max_price, s.avg_price
+FROM s LEFT JOIN q ON s.product_category IS NOT DISTINCT FROM q.product_category"""
+)

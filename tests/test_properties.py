@@ -20,7 +20,7 @@ def test_kth_smallest_matches_sorting(spark):
     rnd = random.Random(3)
     rows = [("hot", float(rnd.randint(0, 50))) for _ in range(3000)]  # one group holds most rows, with ties
     rows += [(g, rnd.uniform(-5, 5)) for g in ("a", "b") for _ in range(rnd.randint(1, 40))]
-    rows += [("single", 1.5), ("nulls", None)]
+    rows += [("single", 1.5), ("nulls", None), (None, 7.0), (None, 2.0), (None, 3.0), (None, None)]
     df = spark.createDataFrame(rows, "g string, v double")
     fractions = [(1, 2), (1, 5), (4, 5), (99, 100)]
     got = {r.g: r for r in kth_smallest(df, ["g"], "v", fractions, accuracy=100).collect()}
@@ -36,6 +36,48 @@ def test_kth_smallest_matches_sorting(spark):
             assert got[g][f"q{j}"] == values[k - 1], (g, j)
         assert got[g].n == n
     assert "nulls" not in got
+    assert None in got, "a NULL group key is a group of its own"
+
+
+def test_category_price_bands_matches_nearest_rank(spark):
+    from decimal import Decimal
+
+    from pyspark.sql.types import StructType
+
+    from emporium.plans.merchandise import category_price_bands
+    from emporium.sources.schemas import ORDER_ITEMS, PRODUCTS
+
+    rnd = random.Random(11)
+    products = [(1, " Toys "), (2, "toys"), (3, None), (4, "books"), (5, "empty"), (6, "solo")]
+    items = []
+    for order in range(400):  # toys is the hot category, with many tied prices
+        items.append((order, 1, rnd.choice([1, 2]), 9, None, Decimal(rnd.randint(1, 30)), Decimal("1.00")))
+    items += [(500 + i, 1, 3, 9, None, Decimal(f"{i}.50"), None) for i in range(7)]  # NULL category
+    items += [(600, 1, 4, 9, None, Decimal("12.00"), None), (601, 1, 4, 9, None, None, None)]
+    items += [(700, 1, 5, 9, None, None, None)]  # only NULL prices
+    items += [(800, 1, 6, 9, None, Decimal("5.25"), None), (801, 1, 99, 9, None, Decimal("1.00"), None)]
+    item_df = spark.createDataFrame(items, StructType(ORDER_ITEMS.fields))
+    product_df = spark.createDataFrame([(p, c, None, None) for p, c in products], StructType(PRODUCTS.fields))
+    got = {r.product_category: r for r in category_price_bands(item_df, product_df).collect()}
+
+    names = {p: (c.strip().lower() if c else None) for p, c in products}
+    groups: dict = {}
+    for it in items:
+        if it[2] in names:
+            groups.setdefault(names[it[2]], []).append(it[5])
+    assert set(got) == set(groups)
+    for cat, prices in groups.items():
+        vals = sorted(p for p in prices if p is not None)
+        row = got[cat]
+        assert row.total_items == len(prices)
+        if not vals:
+            assert (row.min_price, row.q1_price, row.median_price, row.q3_price, row.avg_price) == (None,) * 5
+            continue
+        n = len(vals)
+        assert row.q1_price == vals[-(-n // 4) - 1]
+        assert row.median_price == vals[-(-n // 2) - 1]
+        assert row.q3_price == vals[-(-3 * n // 4) - 1]
+        assert (row.min_price, row.max_price) == (vals[0], vals[-1])
 
 
 def test_kth_smallest_without_groups(spark):
