@@ -14,6 +14,16 @@ replaces exactly that batch's folders, so re-applying a batch (after a crash
 or on purpose) changes nothing, and the result does not depend on how rows
 were split into batches or in which order the batches came.  A small commit
 log records finished batch ids, so a restarted run resumes with the next.
+
+Batch folders pile up, and the current table is a latest-per-key pass over
+all of them.  :func:`compact_orders` folds every batch up to an id into one
+base, ``compacted/upto=<id>`` (distinct raw rows and one current row per
+order, bucketed the same way), and records it in a second log.  Readers then
+take the newest recorded base and only the batches after it; partition
+pruning skips the older batch folders.  A base is recorded only after it is
+fully written, so a crash mid-compaction leaves readers on the previous
+state.  Removing the batch folders a base covers is left to the owner's
+retention policy.
 """
 
 from __future__ import annotations
@@ -45,10 +55,31 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         raise
 
 
+def base_batch(spark: SparkSession, table_dir: str, upto: int | None = None) -> int | None:
+    """The newest recorded compaction covering no batch after ``upto`` (one number)."""
+    log = _read(spark, f"{table_dir}/compactions", _COMMIT_SCHEMA)
+    if upto is not None:
+        log = log.where(F.col("batch") <= upto)
+    return log.agg(F.max("batch")).first()[0]
+
+
+def _store(spark: SparkSession, table_dir: str, part: str, schema: StructType, upto: int | None) -> DataFrame:
+    """Rows of one store as of ``upto``: the newest base, then the batches after it."""
+    casts = {"bucket": "int", "batch": "bigint"}
+    typed = [F.col(f.name).cast(casts[f.name]) if f.name in casts else F.col(f.name) for f in schema.fields]
+    df = _read(spark, f"{table_dir}/{part}", schema)
+    if upto is not None:
+        df = df.where(F.col("batch") <= upto)
+    base = base_batch(spark, table_dir, upto)
+    if base is None:
+        return df.select(*typed)
+    folded = _read(spark, f"{table_dir}/compacted/upto={base}/{part}", schema).withColumn("batch", F.lit(base))
+    return folded.select(*typed).unionByName(df.where(F.col("batch") > base).select(*typed))
+
+
 def snapshots(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
     schema = StructType(SHOP_ORDERS.fields + [StructField("bucket", LongType()), StructField("batch", LongType())])
-    df = _read(spark, f"{table_dir}/snapshots", schema)
-    return df if upto is None else df.where(F.col("batch") <= upto)
+    return _store(spark, table_dir, "snapshots", schema, upto)
 
 
 def changes(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
@@ -56,8 +87,7 @@ def changes(spark: SparkSession, table_dir: str, upto: int | None = None) -> Dat
         SHOP_ORDERS.fields
         + [StructField("n_rows", LongType()), StructField("bucket", LongType()), StructField("batch", LongType())]
     )
-    df = _read(spark, f"{table_dir}/changes", schema)
-    return df if upto is None else df.where(F.col("batch") <= upto)
+    return _store(spark, table_dir, "changes", schema, upto)
 
 
 def committed_batches(spark: SparkSession, table_dir: str) -> set[int]:
@@ -119,12 +149,67 @@ def merge_orders(spark: SparkSession, table_dir: str, rows: DataFrame, batch_id:
     return spark.read.parquet(f"{table_dir}/changes/batch={batch_id}").drop("bucket")
 
 
-def upsert_batches(spark: SparkSession, table_dir: str, batches: list[DataFrame]) -> DataFrame:
-    """Merge batches in order, skipping those already committed; returns the curated table."""
+def compact_orders(
+    spark: SparkSession, table_dir: str, upto: int | None = None, files_per_bucket: int = 1
+) -> int | None:
+    """Fold batches ``0..upto`` (default: all committed) into one recorded base; returns ``upto``.
+
+    Every batch up to ``upto`` must be committed.  Raw rows are kept once
+    each (later merges recompute an order from them) and the current row of
+    each order is kept with its ``n_rows``.  Each store is written with one
+    shuffle, on ``(bucket, spread)``: ``files_per_bucket`` spreads a bucket
+    over that many tasks and files, to be sized so files stay a few hundred
+    megabytes.  Re-running a compaction rewrites the same base.
+    """
+    done = committed_batches(spark, table_dir)
+    if upto is None:
+        if not done:
+            return None
+        upto = max(done)
+    missing = set(range(upto + 1)) - done
+    if missing:
+        raise ValueError(f"cannot compact up to batch {upto}: batches {sorted(missing)[:5]} are not committed")
+    parts = BUCKETS * files_per_bucket
+    spread = F.pmod(F.xxhash64(F.lit("spread"), "order_id"), F.lit(files_per_bucket))
+    target = f"{table_dir}/compacted/upto={upto}"
+
+    raw = snapshots(spark, table_dir, upto).select(*ORDER_COLUMNS, "bucket").withColumn("_spread", spread)
+    (
+        raw.repartition(parts, "bucket", "_spread")
+        .dropDuplicates()
+        .drop("_spread")
+        .write.mode("overwrite")
+        .partitionBy("bucket")
+        .parquet(f"{target}/snapshots")
+    )
+    latest = Window.partitionBy("bucket", "_spread", "order_id").orderBy(F.col("batch").desc())
+    rows = changes(spark, table_dir, upto).withColumn("_spread", spread)
+    (
+        rows.repartition(parts, "bucket", "_spread")
+        .withColumn("_r", F.row_number().over(latest))
+        .where(F.col("_r") == 1)
+        .select(*ORDER_COLUMNS, F.col("n_rows").cast("bigint"), "bucket")
+        .write.mode("overwrite")
+        .partitionBy("bucket")
+        .parquet(f"{target}/changes")
+    )
+    spark.createDataFrame([(upto,)], _COMMIT_SCHEMA).write.mode("append").parquet(f"{table_dir}/compactions")
+    return upto
+
+
+def upsert_batches(
+    spark: SparkSession, table_dir: str, batches: list[DataFrame], compact_every: int | None = None
+) -> DataFrame:
+    """Merge batches in order, skipping those already committed; returns the curated table.
+
+    With ``compact_every = k``, the store is compacted after every ``k``-th batch.
+    """
     done = committed_batches(spark, table_dir)
     for batch_id, rows in enumerate(batches):
         if batch_id not in done:
             merge_orders(spark, table_dir, rows, batch_id)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                compact_orders(spark, table_dir, batch_id)
     return current_orders(spark, table_dir)
 
 

@@ -38,6 +38,39 @@ def test_upsert_resumes_after_a_stop(spark, data_root, scratch):
     assert spark_rows(done) == spark_rows(clean_orders(orders))
 
 
+def test_compaction_keeps_the_table_and_later_merges(spark, data_root, scratch):
+    orders = load_tables(spark, f"{data_root}/odd").shop_orders
+    want = spark_rows(clean_orders(orders))
+    batches = _split(orders, 5)
+    got = curated_orders.upsert_batches(spark, scratch, batches, compact_every=2)
+    assert spark_rows(got) == want
+    assert curated_orders.base_batch(spark, scratch) == 3
+    assert curated_orders.base_batch(spark, scratch, upto=2) == 1
+    # an earlier state is still readable, and a replayed old batch changes nothing
+    first_two = spark_rows(clean_orders(batches[0].unionByName(batches[1])))
+    assert spark_rows(curated_orders.current_orders(spark, scratch, upto=1)) == first_two
+    curated_orders.merge_orders(spark, scratch, batches[2], 2)
+    assert spark_rows(curated_orders.current_orders(spark, scratch)) == want
+    assert curated_orders.compact_orders(spark, scratch, files_per_bucket=3) == 4
+    assert spark_rows(curated_orders.current_orders(spark, scratch)) == want
+    raw = curated_orders.snapshots(spark, scratch)
+    assert raw.count() == orders.where(F.col("order_id").isNotNull()).distinct().count()
+
+
+def test_compaction_needs_every_batch_committed(spark, data_root, scratch):
+    orders = load_tables(spark, f"{data_root}/sf0.001").shop_orders
+    batches = _split(orders, 3)
+    curated_orders.merge_orders(spark, scratch, batches[0], 0)
+    curated_orders.merge_orders(spark, scratch, batches[2], 2)
+    try:
+        curated_orders.compact_orders(spark, scratch)
+    except ValueError as err:
+        assert "[1]" in str(err)
+    else:
+        raise AssertionError("compaction over a missing batch must fail")
+    assert curated_orders.base_batch(spark, scratch) is None
+
+
 def test_monthly_refresh_matches_the_batch_report(spark, data_root, scratch):
     source = f"{data_root}/odd"
     t = load_tables(spark, source)
