@@ -30,7 +30,8 @@ from emporium.sources.writer import read_report, shared_dir, write_report
 
 
 def curated(spark: SparkSession, source: str, fmt: str = "parquet") -> Curated:
-    return Curated(load_tables(spark, source, fmt))
+    """Curated views over tables opened on first use, so each job reads only what it needs."""
+    return Curated(load_tables(spark, source, fmt, lazy=True))
 
 
 def load_tables_job(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
@@ -40,7 +41,7 @@ def load_tables_job(spark: SparkSession, source: str, fmt: str = "parquet") -> D
 
 def clean_orders(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
     """Curate the raw order snapshots and write them as the curated orders table."""
-    curated_orders = _clean_orders(load_tables(spark, source, fmt).shop_orders)
+    curated_orders = _clean_orders(load_tables(spark, source, fmt, lazy=True).shop_orders)
     path = write_report(curated_orders, shared_dir(spark, "curated_orders"))
     return spark.read.parquet(path)
 
@@ -281,24 +282,24 @@ def _quarantine(spark, name: str, rules_result) -> DataFrame:
 
 
 def validate_orders(spark, source, fmt="parquet"):
-    t = load_tables(spark, source, fmt)
+    t = load_tables(spark, source, fmt, lazy=True)
     return _quarantine(spark, "validate_orders", quality.order_rules(t.shop_orders, t.shop_customers))
 
 
 def validate_order_items(spark, source, fmt="parquet"):
-    t = load_tables(spark, source, fmt)
+    t = load_tables(spark, source, fmt, lazy=True)
     return _quarantine(
         spark, "validate_order_items", quality.item_rules(t.order_items, t.shop_orders, t.products)
     )
 
 
 def validate_payments(spark, source, fmt="parquet"):
-    t = load_tables(spark, source, fmt)
+    t = load_tables(spark, source, fmt, lazy=True)
     return _quarantine(spark, "validate_payments", quality.payment_rules(t.order_payments, t.shop_orders))
 
 
 def orphan_references(spark, source, fmt="parquet"):
-    return quality.orphan_references(load_tables(spark, source, fmt))
+    return quality.orphan_references(load_tables(spark, source, fmt, lazy=True))
 
 
 def payment_reconciliation(spark, source, fmt="parquet"):
@@ -313,7 +314,7 @@ def kpi_summary(spark, source, fmt="parquet"):
 def sales_report_run(spark, source, fmt="parquet"):
     """Run the thirteen reports into a fresh folder under the shared checkpoint folder."""
     out_dir = shared_dir(spark, "sales_report_run")
-    return headline.sales_report_run(spark, load_tables(spark, source, fmt), out_dir)
+    return headline.sales_report_run(spark, load_tables(spark, source, fmt, lazy=True), out_dir)
 
 
 def write_report_job(spark, source, fmt="parquet", out_format="parquet"):
@@ -337,12 +338,12 @@ def approx_median_order_value(spark, source, fmt="parquet"):
 
 
 def approx_distinct_products_by_category(spark, source, fmt="parquet"):
-    t = load_tables(spark, source, fmt)
+    t = load_tables(spark, source, fmt, lazy=True)
     return approx.approx_distinct_products_by_category(t.order_items, t.products)
 
 
 def approx_top_sellers(spark, source, fmt="parquet"):
-    return approx.approx_top_sellers(load_tables(spark, source, fmt).order_items)
+    return approx.approx_top_sellers(load_tables(spark, source, fmt, lazy=True).order_items)
 
 
 def category_pair_counts(spark, source, fmt="parquet"):

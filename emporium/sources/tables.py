@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +16,45 @@ class MissingColumnError(ValueError):
     """A required column of a raw table is absent."""
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The five typed raw tables, read once and shared by every report."""
+    """The five typed raw tables, each read once and shared by every report.
 
-    shop_orders: DataFrame
-    order_items: DataFrame
-    order_payments: DataFrame
-    products: DataFrame
-    shop_customers: DataFrame
+    Each table is given as a DataFrame or as a function returning one; a
+    function is called on first use, so a report reads (and lists the files
+    of) only the tables it touches.
+    """
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]) -> None:
+        if set(tables) != set(TABLE_NAMES):
+            raise TypeError(f"Tables needs exactly {', '.join(TABLE_NAMES)}; got {', '.join(sorted(tables))}")
+        self._given = dict(tables)
+        self._read: dict[str, DataFrame] = {}
 
     def get(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._read:
+            given = self._given[name]
+            self._read[name] = given if isinstance(given, DataFrame) else given()
+        return self._read[name]
+
+    @property
+    def shop_orders(self) -> DataFrame:
+        return self.get("shop_orders")
+
+    @property
+    def order_items(self) -> DataFrame:
+        return self.get("order_items")
+
+    @property
+    def order_payments(self) -> DataFrame:
+        return self.get("order_payments")
+
+    @property
+    def products(self) -> DataFrame:
+        return self.get("products")
+
+    @property
+    def shop_customers(self) -> DataFrame:
+        return self.get("shop_customers")
 
     def items(self) -> list[tuple[str, DataFrame]]:
         return [(name, self.get(name)) for name in TABLE_NAMES]
@@ -74,8 +101,16 @@ def read_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet"
     return conform(raw, schema, name)
 
 
-def load_tables(spark: SparkSession, source: str, fmt: str = "parquet") -> Tables:
-    """Read all five raw tables with their declared schemas; nothing is dropped."""
+def load_tables(spark: SparkSession, source: str, fmt: str = "parquet", lazy: bool = False) -> Tables:
+    """Read all five raw tables with their declared schemas; nothing is dropped.
+
+    By default every table is opened and checked now, so a missing column
+    fails at once.  With ``lazy=True`` a table is opened when a report first
+    uses it (the same check then applies); a report touching two tables then
+    lists the files of two tables only.
+    """
+    if lazy:
+        return Tables(**{name: partial(read_table, spark, source, name, fmt) for name in TABLE_NAMES})
     return Tables(**{name: read_table(spark, source, name, fmt) for name in TABLE_NAMES})
 
 

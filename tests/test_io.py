@@ -43,6 +43,15 @@ def test_missing_column_names_table_and_column(spark, data_root, scratch):
         load_tables(spark, scratch, "csv")
 
 
+def test_lazy_tables_open_on_first_use(spark, data_root, scratch):
+    source = f"{data_root}/sf0.001"
+    _as_csv(spark, source, scratch, lambda name, df: df.drop("price") if name == "order_items" else df)
+    t = load_tables(spark, scratch, "csv", lazy=True)
+    assert t.shop_orders.count() == spark.read.parquet(f"{source}/shop_orders.parquet").count()
+    with pytest.raises(MissingColumnError, match="order_items.*price"):
+        t.order_items
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "csv", "json", "orc"])
 def test_report_round_trip(spark, data_root, scratch, fmt):
     c = Curated(load_tables(spark, f"{data_root}/odd"))
