@@ -120,17 +120,29 @@ def current_orders(
     )
 
 
-def merge_orders(spark: SparkSession, table_dir: str, rows: DataFrame, batch_id: int) -> DataFrame:
+def _spread(files_per_bucket: int) -> F.Column:
+    """A second hash of ``order_id``, independent of the bucket, to split a bucket over tasks."""
+    return F.pmod(F.xxhash64(F.lit("spread"), "order_id"), F.lit(files_per_bucket))
+
+
+def _by_bucket(df: DataFrame, files_per_bucket: int) -> DataFrame:
+    """Rows laid out so each task writes one bucket's share: ``files_per_bucket`` files per bucket."""
+    return df.repartition(BUCKETS * files_per_bucket, "bucket", _spread(files_per_bucket))
+
+
+def merge_orders(
+    spark: SparkSession, table_dir: str, rows: DataFrame, batch_id: int, files_per_bucket: int = 1
+) -> DataFrame:
     """Merge one batch of raw order rows; returns the batch's changed current rows.
 
     The batch's snapshot and change folders are replaced, so the merge is
     idempotent.  Only orders present in the batch are recomputed, reading
-    their earlier snapshots through the ``order_id`` buckets.
+    their earlier snapshots through the ``order_id`` buckets.  A large batch
+    should raise ``files_per_bucket`` so no task writes a whole bucket.
     """
     raw = rows.select(ORDER_COLUMNS).where(F.col("order_id").isNotNull())
     (
-        raw.withColumn("bucket", _bucket())
-        .repartition("bucket")
+        _by_bucket(raw.withColumn("bucket", _bucket()), files_per_bucket)
         .write.mode("overwrite")
         .partitionBy("bucket")
         .parquet(f"{table_dir}/snapshots/batch={batch_id}")
@@ -139,8 +151,7 @@ def merge_orders(spark: SparkSession, table_dir: str, rows: DataFrame, batch_id:
     history = snapshots(spark, table_dir, upto=batch_id).join(touched, ["bucket", "order_id"], "left_semi")
     current = clean_orders(history.select(ORDER_COLUMNS))
     (
-        current.withColumn("bucket", _bucket())
-        .repartition("bucket")
+        _by_bucket(current.withColumn("bucket", _bucket()), files_per_bucket)
         .write.mode("overwrite")
         .partitionBy("bucket")
         .parquet(f"{table_dir}/changes/batch={batch_id}")
@@ -170,7 +181,7 @@ def compact_orders(
     if missing:
         raise ValueError(f"cannot compact up to batch {upto}: batches {sorted(missing)[:5]} are not committed")
     parts = BUCKETS * files_per_bucket
-    spread = F.pmod(F.xxhash64(F.lit("spread"), "order_id"), F.lit(files_per_bucket))
+    spread = _spread(files_per_bucket)
     target = f"{table_dir}/compacted/upto={upto}"
 
     raw = snapshots(spark, table_dir, upto).select(*ORDER_COLUMNS, "bucket").withColumn("_spread", spread)

@@ -49,7 +49,7 @@ def test_compaction_keeps_the_table_and_later_merges(spark, data_root, scratch):
     # an earlier state is still readable, and a replayed old batch changes nothing
     first_two = spark_rows(clean_orders(batches[0].unionByName(batches[1])))
     assert spark_rows(curated_orders.current_orders(spark, scratch, upto=1)) == first_two
-    curated_orders.merge_orders(spark, scratch, batches[2], 2)
+    curated_orders.merge_orders(spark, scratch, batches[2], 2, files_per_bucket=2)
     assert spark_rows(curated_orders.current_orders(spark, scratch)) == want
     assert curated_orders.compact_orders(spark, scratch, files_per_bucket=3) == 4
     assert spark_rows(curated_orders.current_orders(spark, scratch)) == want
@@ -61,7 +61,7 @@ def test_compaction_needs_every_batch_committed(spark, data_root, scratch):
     orders = load_tables(spark, f"{data_root}/sf0.001").shop_orders
     batches = _split(orders, 3)
     curated_orders.merge_orders(spark, scratch, batches[0], 0)
-    curated_orders.merge_orders(spark, scratch, batches[2], 2)
+    curated_orders.merge_orders(spark, scratch, batches[2], 2, files_per_bucket=2)
     try:
         curated_orders.compact_orders(spark, scratch)
     except ValueError as err:
