@@ -144,6 +144,14 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
     )
 
 
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Drop the documents that hold a benchmark passage; all columns stay."""
+    keyed = documents.withColumn("_key", F.xxhash64("text"))
+    found = benchmark_overlap(keyed.select(F.col("_key").alias("doc_id"), "text"), benchmark)
+    bad = stored(found.where("n_hit > 0").select(F.col("doc_id").alias("_key")).distinct(), "contaminated-texts")
+    return keyed.join(broadcast_if_small(bad), "_key", "left_anti").select(*documents.columns)
+
+
 def benchmark_overlap_job(spark, folder: str) -> DataFrame:
     """Benchmark overlap of every document in ``folder``, with the items' ids digested."""
     found = benchmark_overlap(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))

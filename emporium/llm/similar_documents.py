@@ -354,6 +354,20 @@ def near_duplicates(
     )
 
 
+def one_per_group(documents: DataFrame) -> DataFrame:
+    """Keep one document of each group of near duplicates: the one with the smallest id.
+
+    All columns stay.  Rows that repeat id and text are kept once; a row with a
+    NULL id stays if its group has no other id.
+    """
+    named = near_duplicates(documents)
+    kept = stored(named.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").count(), "kept-ids")
+    kept = broadcast_if_small(kept.withColumnRenamed("doc_id", "_id"))
+    joined = documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")))
+    repeated = joined.where(F.col("count") > 1).dropDuplicates(["doc_id", "text"])
+    return joined.where(F.col("count") == 1).union(repeated).select(*documents.columns)
+
+
 def near_duplicates_job(spark, folder: str) -> DataFrame:
     """Near duplicates of the whole documents table in ``folder``."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
