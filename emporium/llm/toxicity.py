@@ -29,13 +29,13 @@ from pyspark.sql import functions as F
 from emporium.llm.storage import broadcast_if_small, stored
 
 # Labelled documents used as examples, and terms kept; both chosen by rank, not by chance.
-MAX_EXAMPLES = 20_000
+MAX_EXAMPLES = 10_000
 MAX_TERMS = 4_000
 NEIGHBOURS = 15
 THRESHOLD = 0.3
 STEMS = (4, 5, 6)
 # Least log odds of a term, at the low end of its confidence interval.
-LEAST_ODDS = 1.3
+LEAST_ODDS = 1.8
 BLOCK = 64
 _WORD = re.compile(r"[^\W\d_]+")
 _MEMO = 200_000
@@ -46,12 +46,24 @@ def _terms_of(word: str) -> list[str]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(text, toxic) to one row per text and distinct term."""
+    """(text, toxic) to partial counts of texts per term: (term, bad, good)."""
+    counts = Counter(), Counter()  # good, bad
+
+    def rows() -> pa.RecordBatch:
+        good, bad = counts
+        terms = list(good | bad)
+        columns = [pa.array(terms, pa.string()), pa.array([bad[t] for t in terms], pa.int64()), pa.array([good[t] for t in terms], pa.int64())]
+        good.clear()
+        bad.clear()
+        return pa.RecordBatch.from_arrays(columns, ["term", "bad", "good"])
+
     for batch in batches:
         for text, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
             words = set(_WORD.findall((text.as_py() or "").lower()))
-            terms = list({t for w in words for t in _terms_of(w)})
-            yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array([toxic] * len(terms), pa.int32())], ["term", "toxic"])
+            counts[toxic > 0].update({t for w in words for t in _terms_of(w)})
+            if len(counts[0]) + len(counts[1]) > _MEMO:
+                yield rows()
+    yield rows()
 
 
 class Vocabulary:
@@ -167,10 +179,10 @@ def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _vocabulary(examples: DataFrame) -> list[str]:
     n = {r["toxic"]: r["n"] for r in examples.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    counts = examples.select("text", "toxic").mapInArrow(_count_terms, "term string, toxic int").groupBy("term")
+    counts = examples.select("text", "toxic").mapInArrow(_count_terms, "term string, bad long, good long").groupBy("term")
     a, b = F.col("bad") + 0.5, F.col("good") + 0.5
     odds = F.log(a / (n.get(1, 0) + 1)) - F.log(b / (n.get(0, 0) + 1)) - 2 * F.sqrt(1 / a + 1 / b)
-    told = counts.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).withColumn("odds", odds)
+    told = counts.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).withColumn("odds", odds)
     best = told.where(F.col("odds") > LEAST_ODDS).orderBy(F.desc("odds"), "term").limit(MAX_TERMS)
     return sorted(r["term"] for r in best.select("term").collect())  # at most MAX_TERMS
 
