@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ LENGTH = 4096
 END_ID = 1
 # Pieces packed by one task.  Each task leaves a few sequences partly filled.
 GROUP_PIECES = 50_000
-_MEMO = 150_000
+# Words remembered, twice over.
+_MEMO = 300_000
 
 
 class WordTokens:
@@ -39,24 +41,31 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.memo: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}  # what the memo held before it was last full
 
     def __call__(self, text: str) -> bytes:
+        if len(self.memo) > _MEMO:
+            self.memo, self.older = {}, self.memo
         words, memo = text.encode().split(), self.memo
-        missing = {w for w in words if w not in memo}
-        if missing:
-            if len(memo) + len(missing) > _MEMO:
-                memo.clear()
-                missing = set(words)
-            new = list(missing)
+        missing = set(words).difference(memo)
+        known = missing.intersection(self.older)
+        memo.update((w, self.older[w]) for w in known)
+        if new := list(missing - known):
             texts = [w.decode() for w in new]
             for word, found in zip(new, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
                 memo[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join([memo[w] for w in words])
+        return b"".join(map(memo.__getitem__, words))
+
+
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """One tokenizer per Python worker, so that its memo serves all of a worker's tasks."""
+    return WordTokens(path)
 
 
 def _pieces(path: str, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = WordTokens(path), np.array([end_id], "<u4").tobytes()
+        tokens, end = word_tokens(path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             ids, piece, start, size, crc = [], [], [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):

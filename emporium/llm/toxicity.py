@@ -37,6 +37,7 @@ STEMS = (4, 5, 6)
 # Least log odds of a term, at the low end of its confidence interval.
 LEAST_ODDS = 1.8
 BLOCK = 64
+FIRST_BLOCKS = 4
 _WORD = re.compile(r"[^\W\d_]+")
 _MEMO = 200_000
 
@@ -67,22 +68,26 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Vocabulary:
-    """Finds the known terms of a text, remembering words seen before."""
+    """Counts the known terms of a text.  Most strings hold none; those seen before are skipped at once."""
 
     def __init__(self, terms: list[str]):
         self.place = {t: i for i, t in enumerate(terms)}
-        self.memo: dict[str, list[int]] = {}
+        self.seen: set[str] = set()
+        self.telling: dict[str, list[int]] = {}
 
     def __call__(self, text: str | None) -> dict[int, int]:
+        strings = (text or "").lower().split()
+        distinct = set(strings)
+        if len(self.seen) > _MEMO:
+            self.seen, self.telling = set(), {}
+        for new in distinct - self.seen:
+            if places := [self.place[t] for w in _WORD.findall(new) for t in _terms_of(w) if t in self.place]:
+                self.telling[new] = places
+        self.seen |= distinct
         found: dict[int, int] = {}
-        memo = self.memo
-        for word, n in Counter(_WORD.findall((text or "").lower())).items():
-            places = memo.get(word)
-            if places is None:
-                if len(memo) >= _MEMO:
-                    memo.clear()
-                places = memo[word] = [self.place[t] for t in _terms_of(word) if t in self.place]
-            for p in places:
+        for string in distinct.intersection(self.telling):
+            n = strings.count(string)
+            for p in self.telling[string]:
                 found[p] = found.get(p, 0) + n
         return found
 
@@ -105,23 +110,26 @@ class BlockMaxIndex:
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest examples that share a term, best first; ties to lower places."""
         bounds = weights @ self.most[terms] if self.blocks else np.zeros(0)
-        places, cosines, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        lists = [(self.owner[a:b], self.weight[a:b]) for a, b in zip(self.first[terms], self.first[terms + 1], strict=True)]
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(places) == k and bounds[block] * (1 + 1e-5) < least):
+        lists = [slice(a, b) for a, b in zip(self.first[terms], self.first[terms + 1], strict=True)]
+        owner = np.concatenate([self.owner[part] for part in lists])
+        values = np.concatenate([w * self.weight[part] for part, w in zip(lists, weights, strict=True)])
+        order = np.argsort(-bounds, kind="stable")
+        places, cosines = np.zeros(0, np.int64), np.zeros(0)
+        # The best blocks give a k-th best cosine; then only blocks that may hold a better one are read.
+        for blocks in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+            least = cosines[-1] if len(cosines) == k else 0.0
+            wanted = np.zeros(self.blocks, bool)
+            wanted[blocks[bounds[blocks] * (1 + 1e-5) > least]] = True
+            inside = wanted[owner // BLOCK]
+            if not inside.any():
                 break
-            low = block * BLOCK
-            sums = np.zeros(BLOCK)
-            for (owner, weight), w in zip(lists, weights, strict=True):
-                a, b = np.searchsorted(owner, (low, low + BLOCK))
-                sums[owner[a:b] - low] += w * weight[a:b]
-            if low <= skip < low + BLOCK:
-                sums[skip - low] = 0
+            sums = np.bincount(owner[inside], values[inside], minlength=1)
+            if 0 <= skip < len(sums):
+                sums[skip] = 0
             found = np.flatnonzero(sums)
-            places, cosines = np.append(places, found + low), np.append(cosines, sums[found])
+            places, cosines = np.append(places, found), np.append(cosines, sums[found])
             best = np.lexsort((places, -cosines))[:k]
             places, cosines = places[best], cosines[best]
-            least = cosines[-1] if len(cosines) else 0.0
         return places, cosines
 
 
