@@ -50,10 +50,8 @@ class WordTokens:
         missing = set(words).difference(memo)
         known = missing.intersection(self.older)
         memo.update((w, self.older[w]) for w in known)
-        if new := list(missing - known):
-            texts = [w.decode() for w in new]
-            for word, found in zip(new, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
-                memo[word] = np.array(found.ids, "<u4").tobytes()
+        for word in missing - known:  # one by one: batches would start threads beside Spark's own tasks
+            memo[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         return b"".join(map(memo.__getitem__, words))
 
 
