@@ -50,8 +50,14 @@ class WordTokens:
         missing = set(words).difference(memo)
         known = missing.intersection(self.older)
         memo.update((w, self.older[w]) for w in known)
-        for word in missing - known:  # one by one: batches would start threads beside Spark's own tasks
-            memo[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        if new := list(missing - known):
+            # All new words in one call, as each call is dear; offsets tell whose a token is.
+            texts = [w.decode() for w in new]
+            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            ends = np.cumsum([0] + [len(t) + 1 for t in texts])
+            cuts = np.searchsorted(np.array(found.offsets).reshape(-1, 2)[:, 0], ends)
+            ids = np.array(found.ids, "<u4")
+            memo.update((w, ids[a:b].tobytes()) for w, a, b in zip(new, cuts[:-1], cuts[1:], strict=True))
         return b"".join(map(memo.__getitem__, words))
 
 

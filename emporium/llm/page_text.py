@@ -207,8 +207,9 @@ def main_text(pages: DataFrame, model: ContentModel | None = None) -> DataFrame:
     page that is NULL, empty or without main text gives an empty text.
     """
 
+    extract = (model or default_model()).text  # trained here; tasks get the counts
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        extract = (model or default_model()).text
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
