@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 MONEY = "decimal(38,2)"
 _WHOLE = "decimal(38,0)"
 _MICROS_PER_DAY = 86_400_000_000
+_WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,8 +50,8 @@ def cond_count(pred: Column) -> Column:
 
 
 def norm_lower(c: Column | str) -> Column:
-    """Trim surrounding spaces and lower-case; NULL stays NULL."""
-    return F.lower(F.trim(_col(c)))
+    """Trim surrounding white space and lower-case; NULL stays NULL."""
+    return F.lower(F.btrim(_col(c), F.lit(_WHITE_SPACE)))
 
 
 def norm_category(c: Column | str = "product_category_name") -> Column:
@@ -58,7 +59,7 @@ def norm_category(c: Column | str = "product_category_name") -> Column:
 
 
 def norm_state(c: Column | str = "customer_state") -> Column:
-    return F.upper(F.trim(_col(c)))
+    return F.upper(F.btrim(_col(c), F.lit(_WHITE_SPACE)))
 
 
 def norm_city(c: Column | str = "customer_city") -> Column:

@@ -1,14 +1,13 @@
-"""Market baskets: categories bought together, by Spark ML's parallel FP-growth.
+"""Market baskets: categories bought together, counted from each order's own sets.
 
-Each order gives the set of (normalised, non-null) categories of its items;
-an order is a natural bounded group (it has at most a few dozen items).
-FP-growth counts every itemset reaching the minimum support without
-enumerating category pairs per order.
+Each order gives the set of (normalised, non-null) categories of its items.
+An order has a few dozen items at most, so the pairs and triples of its
+categories are few; they are built with array functions and counted in one
+aggregation, which combines before it shuffles.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,31 +25,34 @@ def order_baskets(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def frequent_itemsets(baskets: DataFrame, min_orders: int) -> tuple[DataFrame, int]:
-    """All category sets contained in at least ``min_orders`` baskets, with their count.
+def frequent_sets(baskets: DataFrame, min_orders: int, largest: int) -> DataFrame:
+    """Sets of one to ``largest`` (2 or 3) categories in at least ``min_orders`` baskets, with their count."""
+    n = F.size("items")
 
-    Returns the itemsets (``items`` sorted, ``freq``) and the number of
-    baskets.  The support fraction is set half an order below the threshold
-    so that FP-growth's rounding of ``support * baskets`` lands on it.
-    """
-    n = baskets.count()
-    if n == 0:
-        empty = baskets.select(F.col("items"), F.lit(0).cast("bigint").alias("freq")).limit(0)
-        return empty, 0
-    model = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / n, minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
-    return sets, n
+    def after(i):
+        return F.slice("items", i + 2, n)
+
+    sets = [F.transform("items", lambda x: F.array(x)), F.flatten(F.transform("items", lambda x, i: F.transform(after(i), lambda y: F.array(x, y))))]
+    if largest == 3:
+        triples = F.transform(
+            "items", lambda x, i: F.flatten(F.transform(after(i), lambda y, j: F.transform(after(i + j + 1), lambda z: F.array(x, y, z))))
+        )
+        sets.append(F.flatten(triples))
+    counted = baskets.select(F.explode(F.concat(*sets)).alias("items")).groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
+    return counted.where(F.col("freq") >= min_orders)
 
 
 def category_pair_counts(items: DataFrame, products: DataFrame, min_orders: int = 5) -> DataFrame:
     """Pairs of categories bought together in at least ``min_orders`` orders, with lift."""
-    sets, n = frequent_itemsets(order_baskets(items, products), min_orders)
+    baskets = order_baskets(items, products)
+    sets = frequent_sets(baskets, min_orders, 2)
     singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("c"), F.col("freq").alias("f"))
     pairs = sets.where(F.size("items") == 2).select(
         F.col("items")[0].alias("category_a"), F.col("items")[1].alias("category_b"), F.col("freq").alias("together")
     )
     a = singles.select(F.col("c").alias("category_a"), F.col("f").alias("orders_a"))
     b = singles.select(F.col("c").alias("category_b"), F.col("f").alias("orders_b"))
+    n = baskets.agg(F.count(F.lit(1)).cast("double")).scalar()
     return (
         pairs.join(a, "category_a")
         .join(b, "category_b")
@@ -60,7 +62,7 @@ def category_pair_counts(items: DataFrame, products: DataFrame, min_orders: int
             "together",
             "orders_a",
             "orders_b",
-            (F.col("together") * float(n) / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
+            (F.col("together") * n / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
         )
     )
 
@@ -68,10 +70,8 @@ def category_pair_counts(items: DataFrame, products: DataFrame, min_orders: int
 def frequent_category_sets(items: DataFrame, products: DataFrame, min_orders: int = 5) -> DataFrame:
     """Sets of 2 or 3 categories in at least ``min_orders`` orders, with the confidence of the
     largest category given the rest."""
-    sets, _ = frequent_itemsets(order_baskets(items, products), min_orders)
-    wanted = sets.where(F.size("items").isin(2, 3)).withColumn(
-        "_rest", F.slice("items", 1, F.size("items") - 1)
-    )
+    sets = frequent_sets(order_baskets(items, products), min_orders, 3)
+    wanted = sets.where(F.size("items") > 1).withColumn("_rest", F.slice("items", F.lit(1), F.size("items") - 1))
     rest = sets.select(F.col("items").alias("_rest"), F.col("freq").alias("_rest_freq"))
     return wanted.join(rest, "_rest").select(
         F.col("items").alias("categories"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from emporium.functions.measures import MONEY, days_between, month_of
 from emporium.operators.curation import delivered_orders
-from emporium.operators.sketches import heavy_hitters
 from emporium.plans.delivery import DELIVERED_AT, counted_deliveries
 from emporium.plans.merchandise import items_with_category
 from emporium.plans.sales import payments_per_order
@@ -85,10 +84,18 @@ def approx_distinct_products_by_category(order_items: DataFrame, products: DataF
     )
 
 
-def approx_top_sellers(order_items: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
+def approx_top_sellers(order_items: DataFrame, share: float = 0.01) -> DataFrame:
     """Sellers holding at least ``share`` of all item rows, repeats included, in one pass.
 
-    With 2000 counters per task each estimate is within rows/2001 of the true
-    count, so every seller at 1% is found and none under 0.9% is reported.
+    One built-in sketch tracks 10,000 sellers, which keeps its estimates within
+    0.05% of the rows.  At most ``1 / share`` sellers can reach the share, so a
+    few more than that are taken from it and the cut is made half a tenth lower.
     """
-    return heavy_hitters(order_items, "seller_id", share, counters)
+    most = int(1.2 / share)
+    found = order_items.agg(F.expr(f"approx_top_k(seller_id, {most}, 10000)").alias("top"), F.count(F.lit(1)).alias("n"))
+    rows = found.select(F.explode("top").alias("t"), "n").where("t.item is not null")
+    return rows.where(F.col("t.count") >= 0.95 * share * F.col("n")).select(
+        F.col("t.item").alias("seller_id"),
+        F.col("t.count").cast("double").alias("est_items"),
+        (F.col("t.count") / F.col("n")).cast("double").alias("est_share"),
+    )

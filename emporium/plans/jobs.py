@@ -26,7 +26,7 @@ from emporium.plans import (
     trends,
 )
 from emporium.sources.tables import load_tables, table_row_counts
-from emporium.sources.writer import read_report, shared_dir, write_report
+from emporium.sources.writer import read_report, shared_dir, stable_dir, write_report
 
 
 def curated(spark: SparkSession, source: str, fmt: str = "parquet") -> Curated:
@@ -311,9 +311,9 @@ def kpi_summary(spark, source, fmt="parquet"):
     return headline.kpi_summary(curated(spark, source, fmt))
 
 
-def sales_report_run(spark, source, fmt="parquet"):
-    """Run the thirteen reports into a fresh folder under the shared checkpoint folder."""
-    out_dir = shared_dir(spark, "sales_report_run")
+def sales_report_run(spark, source, fmt="parquet", out_dir=None):
+    """Run the thirteen reports into ``out_dir``, by default one fixed folder; a rerun replaces them."""
+    out_dir = out_dir or stable_dir(spark, "sales_report_run")
     return headline.sales_report_run(spark, load_tables(spark, source, fmt, lazy=True), out_dir)
 
 
@@ -356,12 +356,16 @@ def frequent_category_sets(spark, source, fmt="parquet"):
     return baskets.frequent_category_sets(c.items, c.products)
 
 
-def late_delivery_model(spark, source, fmt="parquet"):
-    """Late-delivery risk of recent delivered orders; the model is kept under the shared folder."""
+def late_delivery_model(spark, source, fmt="parquet", out_dir=None):
+    """Late-delivery risk of recent delivered orders.
+
+    The model is kept in ``<out_dir>/model`` and its holdout area under the
+    curve in ``<out_dir>/holdout``; by default in one fixed folder.
+    """
+    out_dir = out_dir or stable_dir(spark, "late_delivery_model")
     c = curated(spark, source, fmt)
-    scores, _ = models.late_delivery_model(
-        c.orders, c.items, c.payments, c.products, model_path=shared_dir(spark, "late_delivery_model")
-    )
+    scores, auc = models.late_delivery_model(c.orders, c.items, c.payments, c.products, model_path=f"{out_dir}/model")
+    spark.createDataFrame([(auc,)], "holdout_auc double").write.mode("overwrite").parquet(f"{out_dir}/holdout")
     return scores
 
 

@@ -70,7 +70,7 @@ def order_features(orders: DataFrame, items: DataFrame, payments: DataFrame, pro
     )
     feats = base.join(per_items, "order_id", "left").join(per_pay, "order_id", "left")
     feats = feats.withColumn(
-        "freight_share", F.col("freight_sum") / (F.col("price_sum") + F.col("freight_sum"))
+        "freight_share", F.try_divide("freight_sum", F.col("price_sum") + F.col("freight_sum"))
     )
     return feats.fillna(0, subset=FEATURES)
 
@@ -92,6 +92,7 @@ def late_delivery_model(
         order_features(delivered_orders(orders), items, payments, products)
         .where(F.col(DELIVERED_AT).isNotNull() & F.col(PROMISED_AT).isNotNull())
         .withColumn("label", (F.col(DELIVERED_AT) > F.col(PROMISED_AT)).cast("double"))
+        .checkpoint()  # fitting, measuring and scoring all read it
     )
     split = F.lit(split_at).cast("timestamp_ntz")
     train = labelled.where(F.col("order_purchase_timestamp") < split)
@@ -122,7 +123,6 @@ REPEAT_WINDOW_DAYS = 180
 REPEAT_FEATURES = [
     "first_value", "first_items", "first_freight", "first_categories", "first_installments",
     "first_uses_voucher", "first_uses_boleto", "first_promised_days", "first_month", "first_dow",
-    "accounts",
 ]
 
 
@@ -178,12 +178,11 @@ def repeat_buyer_model(
     )
     horizon = delivered.agg(F.max("order_purchase_timestamp")).scalar()
     observed = days_between("t1", horizon) >= REPEAT_WINDOW_DAYS
-    accounts = customers.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("accounts"))
     data = (
         first.join(later, "customer_unique_id", "left")
-        .join(accounts, "customer_unique_id", "left")
         .withColumn("label", F.when(observed, F.coalesce(F.col("_again"), F.lit(0.0))))
         .fillna(0, subset=REPEAT_FEATURES)
+        .checkpoint()
     )
     split = F.lit(split_at).cast("timestamp_ntz")
     train = data.where(F.col("label").isNotNull() & (F.col("t1") < split))
@@ -208,15 +207,15 @@ def repeat_buyer_model(
 
 
 def monthly_revenue_forecast(
-    orders: DataFrame, items: DataFrame, products: DataFrame, horizon: int = 3, history: int = 12
+    orders: DataFrame, items: DataFrame, products: DataFrame, horizon: int = 3
 ) -> DataFrame:
     """Delivered item revenue per category for the next ``horizon`` months.
 
-    Per category, a least-squares line through the last ``history`` months of
-    monthly revenue (months without sales count as 0), computed from grouped
-    sums so each category is one aggregate, and extended past the last month
-    of data; forecasts are floored at 0.  ``fitted_months`` says how many
-    months the line rests on.
+    Per category that ever sold, a least-squares line through all months from
+    the first to the last sale of any category (months without sales count as
+    0), computed from grouped sums so each category is one aggregate, and
+    extended past the last month; forecasts are floored at 0.
+    ``fitted_months`` says how many months the line rests on.
     """
     month_idx = F.year("order_purchase_timestamp") * 12 + F.month("order_purchase_timestamp") - 1
     sales = (
@@ -227,30 +226,29 @@ def monthly_revenue_forecast(
         .groupBy("product_category", "m")
         .agg(F.sum("price").cast("double").alias("y"))
     )
-    last = sales.agg(F.max("m")).scalar()
-    first_m = last - (history - 1)
-    recent = sales.where(F.col("m") >= first_m)
-    # Months without sales are zeros: sums over the full window use the known count of months.
+    last, first_m = sales.agg(F.max("m")).scalar(), sales.agg(F.min("m")).scalar()
+    # Months without sales are zeros: sums over the full span use the known count of months.
     t = (F.col("m") - first_m).cast("double")
-    stats = recent.groupBy("product_category").agg(
+    stats = sales.groupBy("product_category").agg(
         F.sum(t * F.col("y")).alias("sty"),
         F.sum("y").alias("sy"),
         F.count(F.lit(1)).alias("active"),
-    )
-    n = float(history)
+    ).withColumn("months", last - first_m + 1)
+    n = F.col("months").cast("double")
     st = n * (n - 1) / 2.0
     stt = (n - 1) * n * (2 * n - 1) / 6.0
-    slope = (n * F.col("sty") - st * F.col("sy")) / (n * stt - st * st)
+    # One month alone gives a level line.
+    slope = F.coalesce(F.try_divide(n * F.col("sty") - st * F.col("sy"), n * stt - st * st), F.lit(0.0))
     intercept = (F.col("sy") - slope * st) / n
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    fc = stats.select("product_category", "active", slope.alias("b"), intercept.alias("a"), steps)
-    target = F.col("step") + (history - 1)
+    fc = stats.select("product_category", "active", "months", slope.alias("b"), intercept.alias("a"), steps)
+    target = F.col("step") + F.col("months") - 1
     month_no = last + F.col("step")
     return fc.select(
         "product_category",
         F.format_string("%04d-%02d", F.call_function("div", month_no, F.lit(12)), F.pmod(month_no, F.lit(12)) + 1).alias("forecast_month"),
         F.greatest(F.col("a") + F.col("b") * target, F.lit(0.0)).cast("decimal(38,2)").alias("forecast_revenue"),
-        F.lit(history).cast("int").alias("fitted_months"),
+        F.col("months").cast("int").alias("fitted_months"),
         F.col("active").cast("int").alias("months_with_sales"),
     )
 

@@ -77,12 +77,13 @@ def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
     )
 
 
-def read_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
     """Read one raw table.
 
     ``fmt`` is ``parquet`` (``<source>/<name>.parquet``), ``csv`` (``<source>/<name>.csv``,
     with a header row, every field read as text and then cast, so an empty field is
-    NULL) or ``table`` (``<source>.<name>`` in the catalog; ``source`` may be empty).
+    NULL; quotes in quoted fields are doubled) or ``table`` (``<source>.<name>`` in the catalog; ``source`` may be empty).
+    ``multi_line`` allows line breaks in quoted CSV fields; Spark then cannot split a file.
     """
     schema = RAW_SCHEMAS[name]
     if fmt == "parquet":
@@ -92,6 +93,8 @@ def read_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet"
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("mode", "FAILFAST")
+            .option("escape", '"')
+            .option("multiLine", multi_line)
             .csv(f"{source}/{name}.csv")
         )
     elif fmt == "table":

@@ -5,12 +5,37 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 FORMATS = ("parquet", "orc", "json", "csv", "table")
 
 # Text formats keep timestamps to the microsecond.
 TEXT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# CSV text: quotes are doubled, NULL has a mark of its own, and white space stays.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "nullValue": "\\N",
+    "timestampNTZFormat": TEXT_TIME_FORMAT,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+_NESTED = (ArrayType, MapType, StructType)
+
+
+def _shared_base(spark: SparkSession) -> str:
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+    return f"{base.rstrip('/')}/emporium"
+
+
+def stable_dir(spark: SparkSession, name: str) -> str:
+    """The folder of a job's results under ``spark.checkpoint.dir``, the same for every run."""
+    return f"{_shared_base(spark)}/{name}"
+
 
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the cluster's shared ``spark.checkpoint.dir``.
@@ -18,29 +43,21 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     Jobs that must cut lineage or keep state write there; a machine-local
     temporary folder would be lost with its executor.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return f"{base.rstrip('/')}/emporium/{name}-{uuid.uuid4().hex}"
+    return f"{_shared_base(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Write ``df`` to ``path`` (a folder, or a table name when ``fmt='table'``).
 
-    An existing result is replaced.  CSV keeps a header row; decimals and
-    timestamps are restored on read by :func:`read_report` from the schema.
+    An existing result is replaced.  CSV keeps a header row and stores nested
+    columns as JSON; :func:`read_report` restores all types from the schema.
     """
     writer = df.write.mode("overwrite")
     if fmt == "table":
         writer.format("parquet").saveAsTable(path)
     elif fmt == "csv":
-        (
-            writer.option("header", True)
-            .option("timestampNTZFormat", TEXT_TIME_FORMAT)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
+        flat = df.select([F.to_json(f.name).alias(f.name) if isinstance(f.dataType, _NESTED) else F.col(f.name) for f in df.schema])
+        flat.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":
         writer.option("timestampNTZFormat", TEXT_TIME_FORMAT).json(path)
     elif fmt in FORMATS:
@@ -55,12 +72,10 @@ def read_report(spark: SparkSession, path: str, schema, fmt: str = "parquet") ->
     if fmt == "table":
         df = spark.table(path)
     elif fmt == "csv":
-        df = (
-            spark.read.option("header", True)
-            .option("timestampNTZFormat", TEXT_TIME_FORMAT)
-            .schema(schema)
-            .csv(path)
-        )
+        nested = [f.name for f in schema if isinstance(f.dataType, _NESTED)]
+        flat = StructType([StructField(f.name, StringType() if f.name in nested else f.dataType) for f in schema])
+        df = spark.read.options(**CSV_OPTIONS, multiLine=True).schema(flat).csv(path)
+        df = df.withColumns({f.name: F.from_json(f.name, f.dataType) for f in schema if f.name in nested})
     elif fmt == "json":
         df = spark.read.option("timestampNTZFormat", TEXT_TIME_FORMAT).schema(schema).json(path)
     else:

@@ -38,6 +38,7 @@ from emporium.sources.schemas import SHOP_ORDERS
 # Hash buckets of order_id in the stores: lookups of a few orders read only their buckets.
 # More buckets prune better on large tables but mean more folders to list per batch.
 BUCKETS = 16
+ROWS_PER_FILE = 2_000_000
 CURATED_COLUMNS = ORDER_COLUMNS + ["n_rows"]
 _COMMIT_SCHEMA = StructType([StructField("batch", LongType(), False)])
 
@@ -130,17 +131,23 @@ def _by_bucket(df: DataFrame, files_per_bucket: int) -> DataFrame:
     return df.repartition(BUCKETS * files_per_bucket, "bucket", _spread(files_per_bucket))
 
 
+def files_for(rows: DataFrame) -> int:
+    """Files per bucket that keep each at about ``ROWS_PER_FILE`` rows."""
+    return 1 + rows.count() // (BUCKETS * ROWS_PER_FILE)
+
+
 def merge_orders(
-    spark: SparkSession, table_dir: str, rows: DataFrame, batch_id: int, files_per_bucket: int = 1
+    spark: SparkSession, table_dir: str, rows: DataFrame, batch_id: int, files_per_bucket: int | None = None
 ) -> DataFrame:
     """Merge one batch of raw order rows; returns the batch's changed current rows.
 
     The batch's snapshot and change folders are replaced, so the merge is
     idempotent.  Only orders present in the batch are recomputed, reading
-    their earlier snapshots through the ``order_id`` buckets.  A large batch
-    should raise ``files_per_bucket`` so no task writes a whole bucket.
+    their earlier snapshots through the ``order_id`` buckets.  By default the
+    number of files, and of tasks that write them, grows with the batch.
     """
     raw = rows.select(ORDER_COLUMNS).where(F.col("order_id").isNotNull())
+    files_per_bucket = files_per_bucket or files_for(raw)
     (
         _by_bucket(raw.withColumn("bucket", _bucket()), files_per_bucket)
         .write.mode("overwrite")

@@ -23,9 +23,11 @@ from emporium.functions.measures import MONEY, month_of
 from emporium.sources.schemas import ORDER_PAYMENTS, SHOP_ORDERS
 from emporium.streaming.curated_orders import (
     _bucket,
+    _by_bucket,
     _read,
     committed_batches,
     current_orders,
+    files_for,
     merge_orders,
     with_bucket,
 )
@@ -112,9 +114,7 @@ def merge_month_batch(
 
     merge_orders(spark, orders_dir, order_rows, batch_id)
     (
-        payment_rows.select(payment_cols)
-        .withColumn("bucket", _bucket())
-        .repartition("bucket")
+        _by_bucket(payment_rows.select(payment_cols).withColumn("bucket", _bucket()), files_for(payment_rows))
         .write.mode("overwrite")
         .partitionBy("bucket")
         .parquet(f"{base}/payments/batch={batch_id}")
