@@ -108,10 +108,13 @@ def kth_smallest(
         .where(~F.col("ok") | in_bracket)
         .withColumn("_target", F.when(F.col("ok"), rank_in).otherwise(F.col("k")))
     )
+    # Equal values are counted first, so ties of any number are one row in the running sum.
     order = Window.partitionBy(*key, "j").orderBy("_v")
     picked = (
-        kept.withColumn("_r", F.row_number().over(order))
-        .where(F.col("_r") == F.col("_target"))
+        kept.groupBy(*key, "j", "_target", "_v")
+        .agg(F.count(F.lit(1)).alias("_same"))
+        .withColumn("_r", F.sum("_same").over(order))
+        .where((F.col("_r") >= F.col("_target")) & (F.col("_r") - F.col("_same") < F.col("_target")))
         .groupBy(*key)
         .pivot("j", list(range(len(fractions))))
         .agg(F.first("_v"))
@@ -126,8 +129,8 @@ def global_kth_smallest(
 ) -> tuple[int, list]:
     """The ``ceil(num/den * n)``-th smallest non-null ``value`` of the whole frame, per fraction.
 
-    Three small jobs: a sketch, bracket counts, and a ranking of the rows
-    inside the brackets.  Only a few numbers reach the driver.
+    Three small jobs: a sketch, bracket counts, and a running count over the
+    distinct values inside the brackets.  Only a few numbers reach the driver.
     """
     vals = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     row = vals.agg(
@@ -156,9 +159,10 @@ def global_kth_smallest(
             members.append(F.lit(j))
             targets.append(k)
     kept = vals.select("_v", F.explode(F.array_compact(F.array(*members))).alias("j"))
-    ranked = kept.withColumn("_r", F.row_number().over(Window.partitionBy("j").orderBy("_v")))
+    same = kept.groupBy("j", "_v").agg(F.count(F.lit(1)).alias("_same"))
+    ranked = same.withColumn("_r", F.sum("_same").over(Window.partitionBy("j").orderBy("_v")))
     wanted = F.element_at(F.array(*[F.lit(t) for t in targets]), F.col("j") + 1)
-    picked = ranked.where(F.col("_r") == wanted).agg(
+    picked = ranked.where((F.col("_r") >= wanted) & (F.col("_r") - F.col("_same") < wanted)).agg(
         *[F.max(F.when(F.col("j") == j, F.col("_v"))).alias(f"q{j}") for j in range(len(fractions))]
     ).first()
     return n, [picked[f"q{j}"] for j in range(len(fractions))]
