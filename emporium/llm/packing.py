@@ -48,9 +48,8 @@ class WordTokens:
             self.memo, self.older = {}, self.memo
         words, memo = text.encode().split(), self.memo
         missing = set(words).difference(memo)
-        known = missing.intersection(self.older)
-        memo.update((w, self.older[w]) for w in known)
-        if new := list(missing - known):
+        memo.update((w, self.older[w]) for w in missing if w in self.older)
+        if new := [w for w in missing if w not in memo]:
             # All new words in one call, as each call is dear; offsets tell whose a token is.
             texts = [w.decode() for w in new]
             found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)

@@ -85,7 +85,7 @@ class Vocabulary:
                 self.telling[new] = places
         self.seen |= distinct
         found: dict[int, int] = {}
-        for string in distinct.intersection(self.telling):
+        for string in self.telling.keys() & distinct:
             n = strings.count(string)
             for p in self.telling[string]:
                 found[p] = found.get(p, 0) + n
