@@ -1,9 +1,10 @@
 """Data-quality checks: rule-based quarantine, orphan references, payment reconciliation.
 
-Each validator returns one row per (raw row, broken rule) with the rule name
-as ``reason``; :func:`split_valid` also gives the rows breaking no rule,
-unchanged, so reports can run on trusted rows.  Raw rows equal in every
-column count once.  Parent lookups are left joins against distinct parent
+Each set of rules flags every raw row with the names of the rules it breaks.
+:func:`broken_rules` gives one row per (raw row, broken rule), with the name as
+``reason``; :func:`split_valid` writes the flagged rows once and takes both the
+quarantined rows and the rows breaking no rule from there.  Raw rows equal in
+every column count once.  Parent lookups are left joins against distinct parent
 keys; Spark broadcasts the key side when it is small and otherwise shuffles
 both sides on the key, with adaptive execution splitting hot keys.
 """
@@ -33,21 +34,17 @@ def _with_parent(df: DataFrame, key: str, parent: DataFrame, parent_key: str, fl
     )
 
 
-def _explode_reasons(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
-    reasons = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda r: r.isNotNull()
-    )
-    return df.withColumn("_reasons", reasons)
+def _flag(df: DataFrame, rules: list[tuple[str, Column]], columns: list[str]) -> DataFrame:
+    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])
+    return df.select(*columns, F.array_compact(names).alias("reasons"))
 
 
-def _rule_rows(df: DataFrame, rules, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    flagged = _explode_reasons(df, rules)
-    bad = flagged.select(*columns, F.explode("_reasons").alias("reason"))
-    good = flagged.where(F.size("_reasons") == 0).drop("_reasons")
-    return bad, good
+def _copies(*key: str) -> Column:
+    return F.count(F.lit(1)).over(Window.partitionBy(*key))
 
 
-def order_rules(orders: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+def order_rules(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Raw orders with ``reasons``, the rules each row breaks."""
     raw = orders.dropDuplicates()
     checked = _with_parent(raw, "customer_id", customers, "customer_id", "_known_customer")
     status = norm_lower("order_status")
@@ -61,17 +58,14 @@ def order_rules(orders: DataFrame, customers: DataFrame) -> tuple[DataFrame, Dat
         ("delivered_before_purchase", delivered_at < F.col("order_purchase_timestamp")),
         ("missing_estimate", F.col("order_estimated_delivery_date").isNull()),
     ]
-    cols = ["order_id", "customer_id", "order_status", "order_purchase_timestamp"]
-    bad, good = _rule_rows(checked, rules, cols)
-    return bad, good.select(orders.columns)
+    return _flag(checked, rules, orders.columns)
 
 
-def item_rules(items: DataFrame, orders: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    raw = items.repartition("order_id").dropDuplicates()
-    same_item = Window.partitionBy("order_id", "order_item_id")
+def item_rules(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Raw items with ``reasons``; repeats are counted while rows still lie by order."""
+    raw = items.repartition("order_id").dropDuplicates().withColumn("_copies", _copies("order_id", "order_item_id"))
     checked = _with_parent(raw, "order_id", orders, "order_id", "_known_order")
     checked = _with_parent(checked, "product_id", products, "product_id", "_known_product")
-    checked = checked.withColumn("_copies", F.count(F.lit(1)).over(same_item))
     rules = [
         ("unknown_order", ~F.col("_known_order")),
         ("null_product", F.col("product_id").isNull()),
@@ -80,17 +74,13 @@ def item_rules(items: DataFrame, orders: DataFrame, products: DataFrame) -> tupl
         ("negative_money", (F.col("price") < 0) | (F.col("freight_value") < 0)),
         ("repeated_item", F.col("_copies") > 1),
     ]
-    cols = ["order_id", "order_item_id", "product_id", "seller_id", "price"]
-    bad, good = _rule_rows(checked, rules, cols)
-    return bad, good.select(items.columns)
+    return _flag(checked, rules, items.columns)
 
 
-def payment_rules(payments: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    raw = payments.repartition("order_id").dropDuplicates()
-    same_payment = Window.partitionBy("order_id", "payment_sequential")
-    checked = _with_parent(raw, "order_id", orders, "order_id", "_known_order").withColumn(
-        "_copies", F.count(F.lit(1)).over(same_payment)
-    )
+def payment_rules(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Raw payments with ``reasons``, the rules each row breaks."""
+    raw = payments.repartition("order_id").dropDuplicates().withColumn("_copies", _copies("order_id", "payment_sequential"))
+    checked = _with_parent(raw, "order_id", orders, "order_id", "_known_order")
     rules = [
         ("unknown_order", ~F.col("_known_order")),
         ("null_value", F.col("payment_value").isNull()),
@@ -101,31 +91,31 @@ def payment_rules(payments: DataFrame, orders: DataFrame) -> tuple[DataFrame, Da
         ),
         ("repeated_payment", F.col("_copies") > 1),
     ]
-    cols = ["order_id", "payment_sequential", "payment_type", "payment_value"]
-    bad, good = _rule_rows(checked, rules, cols)
-    return bad, good.select(payments.columns)
+    return _flag(checked, rules, payments.columns)
 
 
-def validate_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Quarantine rows of raw orders: one row per broken rule, with ``reason``."""
-    return order_rules(orders, customers)[0]
+# What a quarantine shows of a row, beside the reason.
+ORDER_SHOWN = ["order_id", "customer_id", "order_status", "order_purchase_timestamp"]
+ITEM_SHOWN = ["order_id", "order_item_id", "product_id", "seller_id", "price"]
+PAYMENT_SHOWN = ["order_id", "payment_sequential", "payment_type", "payment_value"]
 
 
-def validate_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Quarantine rows of raw items: one row per broken rule, with ``reason``."""
-    return item_rules(items, orders, products)[0]
+def broken_rules(flagged: DataFrame, shown: list[str]) -> DataFrame:
+    """One row per flagged row and rule it breaks, named by ``reason``."""
+    return flagged.select(*shown, F.explode("reasons").alias("reason"))
 
 
-def validate_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Quarantine rows of raw payments: one row per broken rule, with ``reason``."""
-    return payment_rules(payments, orders)[0]
+def split_valid(flagged: DataFrame, shown: list[str], folder: str) -> DataFrame:
+    """Write the rows breaking no rule to ``folder/passed`` and return the quarantined ones.
 
-
-def split_valid(rules_result: tuple[DataFrame, DataFrame], quarantine_path: str, passed_path: str) -> None:
-    """Write quarantined rows and the rows breaking no rule to their own folders."""
-    bad, good = rules_result
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    good.write.mode("overwrite").parquet(passed_path)
+    The checks run once: their outcome is written to ``folder/flagged``, and
+    ``folder/passed`` and ``folder/quarantine`` are taken from it.
+    """
+    flagged.write.mode("overwrite").parquet(f"{folder}/flagged")
+    checked = flagged.sparkSession.read.parquet(f"{folder}/flagged")
+    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{folder}/passed")
+    broken_rules(checked, shown).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return flagged.sparkSession.read.parquet(f"{folder}/quarantine")
 
 
 # Each reference between tables: (name, child table, column, parent table, parent column).
@@ -138,18 +128,26 @@ REFERENCES = (
 
 
 def orphan_references(tables) -> DataFrame:
-    """Per reference: non-null rows, NULL rows, rows and distinct keys with no parent."""
+    """Per reference: non-null rows, NULL rows, rows and distinct keys with no parent.
+
+    Rows are counted per key first, so that a key meets its parent once however
+    many rows hold it.
+    """
     parts = []
     for name, child, col, parent, parent_col in REFERENCES:
-        rows = tables.get(child).dropDuplicates()
-        checked = _with_parent(rows.select(col), col, tables.get(parent), parent_col, "_found")
+        per_key = tables.get(child).dropDuplicates().groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
+        checked = _with_parent(per_key, col, tables.get(parent), parent_col, "_found")
         missing = F.col(col).isNotNull() & ~F.col("_found")
+
+        def rows(which: Column) -> Column:
+            return F.coalesce(F.sum(F.when(which, F.col("_rows"))), F.lit(0)).cast("bigint")
+
         parts.append(
             checked.agg(
-                F.count(col).cast("bigint").alias("checked_rows"),
-                F.count(F.when(F.col(col).isNull(), 1)).cast("bigint").alias("null_rows"),
-                F.count(F.when(missing, 1)).cast("bigint").alias("missing_rows"),
-                F.count_distinct(F.when(missing, F.col(col))).cast("bigint").alias("missing_keys"),
+                rows(F.col(col).isNotNull()).alias("checked_rows"),
+                rows(F.col(col).isNull()).alias("null_rows"),
+                rows(missing).alias("missing_rows"),
+                F.count(F.when(missing, 1)).cast("bigint").alias("missing_keys"),
             ).select(F.lit(name).alias("reference"), "*")
         )
     return reduce(DataFrame.unionByName, parts)

@@ -274,28 +274,22 @@ def order_size_distribution(spark, source, fmt="parquet"):
     return merchandise.order_size_distribution(curated(spark, source, fmt).items)
 
 
-def _quarantine(spark, name: str, rules_result) -> DataFrame:
-    """Write the quarantined rows and the rows breaking no rule; return the quarantine."""
-    base = shared_dir(spark, name)
-    quality.split_valid(rules_result, f"{base}/quarantine", f"{base}/passed")
-    return spark.read.parquet(f"{base}/quarantine")
-
-
 def validate_orders(spark, source, fmt="parquet"):
     t = load_tables(spark, source, fmt, lazy=True)
-    return _quarantine(spark, "validate_orders", quality.order_rules(t.shop_orders, t.shop_customers))
+    flagged = quality.order_rules(t.shop_orders, t.shop_customers)
+    return quality.split_valid(flagged, quality.ORDER_SHOWN, shared_dir(spark, "validate_orders"))
 
 
 def validate_order_items(spark, source, fmt="parquet"):
     t = load_tables(spark, source, fmt, lazy=True)
-    return _quarantine(
-        spark, "validate_order_items", quality.item_rules(t.order_items, t.shop_orders, t.products)
-    )
+    flagged = quality.item_rules(t.order_items, t.shop_orders, t.products)
+    return quality.split_valid(flagged, quality.ITEM_SHOWN, shared_dir(spark, "validate_order_items"))
 
 
 def validate_payments(spark, source, fmt="parquet"):
     t = load_tables(spark, source, fmt, lazy=True)
-    return _quarantine(spark, "validate_payments", quality.payment_rules(t.order_payments, t.shop_orders))
+    flagged = quality.payment_rules(t.order_payments, t.shop_orders)
+    return quality.split_valid(flagged, quality.PAYMENT_SHOWN, shared_dir(spark, "validate_payments"))
 
 
 def orphan_references(spark, source, fmt="parquet"):

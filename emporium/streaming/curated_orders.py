@@ -39,6 +39,8 @@ from emporium.sources.schemas import SHOP_ORDERS
 # More buckets prune better on large tables but mean more folders to list per batch.
 BUCKETS = 16
 ROWS_PER_FILE = 2_000_000
+# A stream folds its batches into a new base after so many of them.
+COMPACT_EVERY = 20
 CURATED_COLUMNS = ORDER_COLUMNS + ["n_rows"]
 _COMMIT_SCHEMA = StructType([StructField("batch", LongType(), False)])
 
@@ -102,6 +104,16 @@ def with_bucket(keys: DataFrame) -> DataFrame:
     return keys.select("order_id").where(F.col("order_id").isNotNull()).distinct().withColumn("bucket", _bucket())
 
 
+def rows_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows of the given orders (see :func:`with_bucket`).
+
+    The buckets these orders fall in, at most ``BUCKETS`` numbers, go into the
+    filter as values, so the scan opens no other bucket's files.
+    """
+    buckets = [r.bucket for r in keys.select("bucket").distinct().collect()]
+    return rows.where(F.col("bucket").isin(buckets)).join(keys, ["bucket", "order_id"], "left_semi")
+
+
 def current_orders(
     spark: SparkSession, table_dir: str, upto: int | None = None, only: DataFrame | None = None
 ) -> DataFrame:
@@ -113,7 +125,7 @@ def current_orders(
     latest = Window.partitionBy("order_id").orderBy(F.col("batch").desc())
     rows = changes(spark, table_dir, upto)
     if only is not None:
-        rows = rows.join(only, ["bucket", "order_id"], "left_semi")
+        rows = rows_of(rows, only)
     return (
         rows.withColumn("_r", F.row_number().over(latest))
         .where(F.col("_r") == 1)
@@ -154,8 +166,8 @@ def merge_orders(
         .partitionBy("bucket")
         .parquet(f"{table_dir}/snapshots/batch={batch_id}")
     )
-    touched = with_bucket(raw)
-    history = snapshots(spark, table_dir, upto=batch_id).join(touched, ["bucket", "order_id"], "left_semi")
+    touched = with_bucket(_read(spark, f"{table_dir}/snapshots/batch={batch_id}", SHOP_ORDERS))
+    history = rows_of(snapshots(spark, table_dir, upto=batch_id), touched)
     current = clean_orders(history.select(ORDER_COLUMNS))
     (
         _by_bucket(current.withColumn("bucket", _bucket()), files_per_bucket)
@@ -164,7 +176,21 @@ def merge_orders(
         .parquet(f"{table_dir}/changes/batch={batch_id}")
     )
     spark.createDataFrame([(batch_id,)], _COMMIT_SCHEMA).write.mode("append").parquet(f"{table_dir}/commits")
-    return spark.read.parquet(f"{table_dir}/changes/batch={batch_id}").drop("bucket")
+    changed = StructType(SHOP_ORDERS.fields + [StructField("n_rows", LongType())])
+    return _read(spark, f"{table_dir}/changes/batch={batch_id}", changed).drop("bucket")
+
+
+def fold_rows(rows: DataFrame, folder: str, files_per_bucket: int) -> None:
+    """Write stored rows once each, in their buckets, with one shuffle."""
+    (
+        rows.withColumn("_spread", _spread(files_per_bucket))
+        .repartition(BUCKETS * files_per_bucket, "bucket", "_spread")
+        .dropDuplicates()
+        .drop("_spread")
+        .write.mode("overwrite")
+        .partitionBy("bucket")
+        .parquet(folder)
+    )
 
 
 def compact_orders(
@@ -191,15 +217,7 @@ def compact_orders(
     spread = _spread(files_per_bucket)
     target = f"{table_dir}/compacted/upto={upto}"
 
-    raw = snapshots(spark, table_dir, upto).select(*ORDER_COLUMNS, "bucket").withColumn("_spread", spread)
-    (
-        raw.repartition(parts, "bucket", "_spread")
-        .dropDuplicates()
-        .drop("_spread")
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(f"{target}/snapshots")
-    )
+    fold_rows(snapshots(spark, table_dir, upto).drop("batch"), f"{target}/snapshots", files_per_bucket)
     latest = Window.partitionBy("bucket", "_spread", "order_id").orderBy(F.col("batch").desc())
     rows = changes(spark, table_dir, upto).withColumn("_spread", spread)
     (
@@ -227,20 +245,31 @@ def upsert_batches(
         if batch_id not in done:
             merge_orders(spark, table_dir, rows, batch_id)
             if compact_every and (batch_id + 1) % compact_every == 0:
-                compact_orders(spark, table_dir, batch_id)
+                compact_orders(spark, table_dir, batch_id, files_for(snapshots(spark, table_dir, batch_id)))
     return current_orders(spark, table_dir)
 
 
 def stream_orders(
-    spark: SparkSession, order_stream: DataFrame, table_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    order_stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Keep the curated table current from a stream of raw order rows, until the input is drained.
 
     The stream's checkpoint keeps the progress; its batch ids are the merge
-    batch ids, and a replayed batch overwrites its own folders.
+    batch ids, and a replayed batch overwrites its own folders.  The store is
+    compacted after every ``compact_every``-th batch.
     """
+
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        merge_orders(spark, table_dir, rows, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact_orders(spark, table_dir, batch_id, files_for(snapshots(spark, table_dir, batch_id)))
+
     query = (
-        order_stream.writeStream.foreachBatch(lambda df, bid: merge_orders(spark, table_dir, df, bid))
+        order_stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

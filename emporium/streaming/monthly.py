@@ -24,11 +24,18 @@ from emporium.sources.schemas import ORDER_PAYMENTS, SHOP_ORDERS
 from emporium.streaming.curated_orders import (
     _bucket,
     _by_bucket,
+    _COMMIT_SCHEMA,
     _read,
+    _store,
+    COMPACT_EVERY,
     committed_batches,
+    compact_orders,
     current_orders,
     files_for,
+    fold_rows,
     merge_orders,
+    rows_of,
+    snapshots,
     with_bucket,
 )
 
@@ -43,16 +50,24 @@ _STATE_SCHEMA = StructType(
 )
 
 
+_PAYMENT_STORE = StructType(ORDER_PAYMENTS.fields + [StructField("bucket", LongType()), StructField("batch", LongType())])
+
+
 def stored_payments(spark: SparkSession, base: str, upto: int, only: DataFrame) -> DataFrame:
     """Payment rows of the given orders stored up to a batch, copies counted once."""
-    schema = StructType(
-        ORDER_PAYMENTS.fields + [StructField("bucket", LongType()), StructField("batch", LongType())]
-    )
-    rows = _read(spark, f"{base}/payments", schema).where(F.col("batch") <= upto)
-    rows = rows.join(only, ["bucket", "order_id"], "left_semi")
+    rows = rows_of(_store(spark, base, "payments", _PAYMENT_STORE, upto), only)
     return rows.select([f.name for f in ORDER_PAYMENTS.fields]).dropDuplicates()
 
 
+def compact_months(spark: SparkSession, base: str, upto: int) -> None:
+    """Fold the order and payment stores up to a batch into one recorded base each."""
+    orders_dir = f"{base}/orders"
+    compact_orders(spark, orders_dir, upto, files_for(snapshots(spark, orders_dir, upto)))
+    payments = _store(spark, base, "payments", _PAYMENT_STORE, upto).drop("batch")
+    fold_rows(payments, f"{base}/compacted/upto={upto}/payments", files_for(payments))
+    spark.createDataFrame([(upto,)], _COMMIT_SCHEMA).write.mode("append").parquet(f"{base}/compactions")
+
+
 def contributions(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per month: what the given orders add (delivered orders with payment rows)."""
     paid = payments.groupBy("order_id").agg(
@@ -141,13 +156,18 @@ def merge_month_batch(
 
 
 def refresh_batches(
-    spark: SparkSession, base: str, batches: list[tuple[DataFrame, DataFrame]]
+    spark: SparkSession, base: str, batches: list[tuple[DataFrame, DataFrame]], compact_every: int = COMPACT_EVERY
 ) -> DataFrame:
-    """Apply (orders, payments) batches in order, resuming after the last committed one."""
+    """Apply (orders, payments) batches in order, resuming after the last committed one.
+
+    The stores are compacted after every ``compact_every``-th batch.
+    """
     done = committed_batches(spark, base)
     for batch_id, (orders_rows, payment_rows) in enumerate(batches):
         if batch_id not in done:
             merge_month_batch(spark, base, orders_rows, payment_rows, batch_id)
+            if (batch_id + 1) % compact_every == 0:
+                compact_months(spark, base, batch_id)
     return monthly_table(spark, base)
 
 
@@ -159,14 +179,24 @@ def tagged_stream(order_stream: DataFrame, payment_stream: DataFrame) -> DataFra
 
 
 def stream_monthly(
-    spark: SparkSession, order_stream: DataFrame, payment_stream: DataFrame, base: str, checkpoint_dir: str
+    spark: SparkSession,
+    order_stream: DataFrame,
+    payment_stream: DataFrame,
+    base: str,
+    checkpoint_dir: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Keep the monthly table current from order and payment streams, until both are drained."""
+    """Keep the monthly table current from order and payment streams, until both are drained.
+
+    The stores are compacted after every ``compact_every``-th batch.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         orders = batch.where(F.col("kind") == "order").select([f.name for f in SHOP_ORDERS.fields])
         payments = batch.where(F.col("kind") == "payment").select([f.name for f in ORDER_PAYMENTS.fields])
         merge_month_batch(spark, base, orders, payments, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact_months(spark, base, batch_id)
 
     query = (
         tagged_stream(order_stream, payment_stream)

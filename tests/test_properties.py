@@ -191,11 +191,9 @@ def test_quarantine_and_passed_rows_cover_every_distinct_row(spark, data_root, s
     from emporium.operators import quality
 
     t = load_tables(spark, f"{data_root}/odd")
-    bad, good = quality.payment_rules(t.order_payments, t.shop_orders)
-    quality.split_valid((bad, good), f"{scratch}/q", f"{scratch}/p")
-    four = ["order_id", "payment_sequential", "payment_type", "payment_value"]
-    passed = spark.read.parquet(f"{scratch}/p")
-    quarantined = spark.read.parquet(f"{scratch}/q").select(four)
+    four = quality.PAYMENT_SHOWN
+    quarantined = quality.split_valid(quality.payment_rules(t.order_payments, t.shop_orders), four, scratch).select(four)
+    passed = spark.read.parquet(f"{scratch}/passed")
     assert passed.columns == t.order_payments.columns
     assert passed.select(four).intersect(quarantined).count() == 0
     rest = t.order_payments.select(four).distinct().subtract(passed.select(four))

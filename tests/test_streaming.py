@@ -94,3 +94,28 @@ def test_bronze_ingest_survives_a_restart(spark, data_root, scratch):
     bronze = ingest.bronze_table(spark, f"{scratch}/bronze", "order_items")
     assert spark_rows(bronze) == spark_rows(items)
     assert os.path.isdir(f"{scratch}/ckpt/order_items")
+
+
+def test_a_small_batch_reads_only_its_buckets(spark, data_root, scratch):
+    orders = load_tables(spark, f"{data_root}/sf0.001").shop_orders
+    curated_orders.upsert_batches(spark, scratch, _split(orders, 2), compact_every=2)
+    two = orders.where(F.col("order_id").isNotNull()).select("order_id").distinct().orderBy("order_id").limit(2)
+    keys = spark.createDataFrame(curated_orders.with_bucket(two).collect())
+    buckets = {r.bucket for r in keys.collect()}
+    read = curated_orders.rows_of(curated_orders.snapshots(spark, scratch), keys)
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert 1 <= len(buckets) <= 2
+    filters = [line for line in plan.splitlines() if "PartitionFilters" in line and "bucket" in line]
+    assert filters and all(f"{b}" in line.split("PartitionFilters")[1] for line in filters for b in buckets)
+
+
+def test_monthly_refresh_with_compaction_and_one_sided_batches(spark, data_root, scratch):
+    source = f"{data_root}/odd"
+    t = load_tables(spark, source)
+    orders, payments = _split(t.shop_orders, 2), _split(t.order_payments, 2)
+    none, unpaid = t.shop_orders.limit(0), t.order_payments.limit(0)
+    batches = [(orders[0], unpaid), (none, payments[0]), (orders[1], payments[1]), (none, unpaid)]
+    want = spark_rows(jobs.monthly_revenue(spark, source))
+    assert spark_rows(monthly.refresh_batches(spark, scratch, batches, compact_every=2)) == want
+    monthly.merge_month_batch(spark, scratch, none, payments[0], 3)
+    assert spark_rows(monthly.monthly_table(spark, scratch)) == want
