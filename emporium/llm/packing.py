@@ -26,14 +26,19 @@ END_ID = 1
 # Pieces packed by one task.  Each task leaves a few sequences partly filled.
 GROUP_PIECES = 50_000
 # Words remembered, twice over.
-_MEMO = 300_000
+_MEMO = 800_000
+# Marks that end a word, and letters whose case can be dropped one by one.
+_MARKS = ".,;:!?"
+_LETTERS = [chr(c) for c in range(ord("A"), 0x250) if chr(c).lower().isalpha()]
 
 
 class WordTokens:
     """Token ids of a text as little-endian 32-bit integers, one word at a time.
 
     The tokenizer never joins text across ASCII white space, so the ids of a text
-    are those of its words, and each distinct word is tokenised once.
+    are those of its words, and each distinct word is tokenised once.  If it also
+    ignores case and cuts marks off words, a new word is put together from its
+    plain form and the marks after it.
     """
 
     def __init__(self, path: str):
@@ -42,22 +47,50 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_file(path)
         self.memo: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}  # what the memo held before it was last full
+        given, plain = " ".join(c + m for c in _LETTERS for m in _MARKS), " ".join(f"{c.lower()} {m}" for c in _LETTERS for m in _MARKS)
+        self.ignores_case_and_marks = self._ids(given) == self._ids(plain)
 
     def __call__(self, text: str) -> bytes:
         if len(self.memo) > _MEMO:
             self.memo, self.older = {}, self.memo
         words, memo = text.encode().split(), self.memo
-        missing = set(words).difference(memo)
-        memo.update((w, self.older[w]) for w in missing if w in self.older)
-        if new := [w for w in missing if w not in memo]:
-            # All new words in one call, as each call is dear; offsets tell whose a token is.
-            texts = [w.decode() for w in new]
+        new = self._recall(set(words))
+        if new and self.ignores_case_and_marks:
+            parts = {w: self._parts(w.decode()) for w in new}
+            self._learn(self._recall({p for both in parts.values() for p in both if p}))
+            memo.update((w, memo[stem] + memo[marks] if marks else memo[stem]) for w, (stem, marks) in parts.items())
+        else:
+            self._learn(new)
+        return b"".join(map(memo.__getitem__, words))
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    @staticmethod
+    def _parts(word: str) -> tuple[bytes, bytes]:
+        """A word's plain form and the marks after it."""
+        if max(word) <= _LETTERS[-1]:
+            word = word.lower()
+            stem = word.rstrip(_MARKS)
+            if stem and stem[-1].isalpha():
+                return stem.encode(), word[len(stem) :].encode()
+        return word.encode(), b""
+
+    def _recall(self, words: set[bytes]) -> list[bytes]:
+        """Bring words back from the older memo; returns those that neither memo holds."""
+        missing = words.difference(self.memo)
+        self.memo.update((w, self.older[w]) for w in missing if w in self.older)
+        return [w for w in missing if w not in self.memo]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Tokenise new words in one call, as each call is dear; offsets tell whose a token is."""
+        if words:
+            texts = [w.decode() for w in words]
             found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
             ends = np.cumsum([0] + [len(t) + 1 for t in texts])
-            cuts = np.searchsorted(np.array(found.offsets).reshape(-1, 2)[:, 0], ends)
-            ids = np.array(found.ids, "<u4")
-            memo.update((w, ids[a:b].tobytes()) for w, a, b in zip(new, cuts[:-1], cuts[1:], strict=True))
-        return b"".join(map(memo.__getitem__, words))
+            cuts = (4 * np.searchsorted(np.array(found.offsets).reshape(-1, 2)[:, 0], ends)).tolist()
+            ids = np.array(found.ids, "<u4").tobytes()
+            self.memo.update((w, ids[a:b]) for w, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
 
 
 @cache

@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from emporium.llm.packing import pack_documents, place
+from emporium.llm.packing import WordTokens, pack_documents, place
 
 
 def test_pieces_cover_all_tokens_without_gaps(spark):
@@ -46,3 +46,13 @@ def test_random_lengths_fill_the_sequences():
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_word_memo_gives_the_ids_of_the_whole_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens, plain = WordTokens(path), Tokenizer.from_file(path)
+    assert tokens.ignores_case_and_marks
+    pick, signs = random.Random(5), "aBcÉéİıŉßJ̌Σσς中ﬁ1٣'.,;:!?\"“ \n　"
+    texts = ["".join(pick.choices(signs, k=pick.randint(0, 40))) for _ in range(3000)]
+    for text in texts + ["It's. It'S? DON'T!", "...", "A.B.", ""]:
+        assert np.frombuffer(tokens(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
