@@ -14,6 +14,7 @@ from emporium.operators.curation import Curated
 from emporium.operators.curation import clean_orders as _clean_orders
 from emporium.plans import (
     approx,
+    browsing,
     headline,
     customers,
     delivery,
@@ -22,10 +23,12 @@ from emporium.plans import (
     models,
     payments,
     persons,
+    reviews,
     sales,
+    slices,
     trends,
 )
-from emporium.sources.tables import load_tables, table_row_counts
+from emporium.sources.tables import load_tables, read_table, table_row_counts
 from emporium.sources.writer import read_report, shared_dir, stable_dir, write_report
 
 
@@ -380,3 +383,32 @@ def monthly_revenue_forecast(spark, source, fmt="parquet"):
 def customer_clusters(spark, source, fmt="parquet"):
     c = curated(spark, source, fmt)
     return models.customer_clusters(c.orders, c.items, c.payments, c.products, c.customers)
+
+
+def sales_cube(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return slices.sales_cube(c.orders, c.items, c.products, c.customers)
+
+
+def revenue_anomalies(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return slices.revenue_anomalies(c.orders, c.items, c.products)
+
+
+def seller_scorecard(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return reviews.seller_scorecard(c.orders, c.items, read_table(spark, source, "order_reviews", fmt))
+
+
+def complaint_words(spark, source, fmt="parquet"):
+    return reviews.complaint_words(read_table(spark, source, "order_reviews", fmt))
+
+
+def browsing_sessions(spark, source, fmt="parquet"):
+    orders = load_tables(spark, source, fmt, lazy=True).shop_orders
+    return browsing.browsing_sessions(read_table(spark, source, "site_events", fmt), orders)
+
+
+def channel_attribution(spark, source, fmt="parquet"):
+    c = curated(spark, source, fmt)
+    return browsing.channel_attribution(c.orders, c.payments, read_table(spark, source, "site_events", fmt))

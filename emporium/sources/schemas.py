@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw marketplace tables.
+"""Declared schemas of the five raw marketplace tables, and of page events and reviews.
 
 Ids are 64-bit integers, money is DECIMAL(18,2) in one currency and times are
 local marketplace time without zone.  Every column is nullable; the reports
@@ -66,6 +66,23 @@ SHOP_CUSTOMERS = _schema(
     ("customer_state", StringType()),
 )
 
+SITE_EVENTS = _schema(
+    ("event_id", LongType()),
+    ("customer_id", LongType()),
+    ("event_time", TimestampNTZType()),
+    ("event_type", StringType()),
+    ("product_id", LongType()),
+    ("channel", StringType()),
+)
+
+ORDER_REVIEWS = _schema(
+    ("review_id", LongType()),
+    ("order_id", LongType()),
+    ("review_score", IntegerType()),
+    ("review_comment", StringType()),
+    ("review_date", TimestampNTZType()),
+)
+
 RAW_SCHEMAS: dict[str, StructType] = {
     "shop_orders": SHOP_ORDERS,
     "order_items": ORDER_ITEMS,
@@ -75,3 +92,6 @@ RAW_SCHEMAS: dict[str, StructType] = {
 }
 
 TABLE_NAMES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+
+# Tables about visitors, which only a few reports need.
+VISITOR_SCHEMAS: dict[str, StructType] = {"site_events": SITE_EVENTS, "order_reviews": ORDER_REVIEWS}

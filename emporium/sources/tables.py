@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emporium.sources.schemas import RAW_SCHEMAS, TABLE_NAMES
+from emporium.sources.schemas import RAW_SCHEMAS, TABLE_NAMES, VISITOR_SCHEMAS
 
 
 class MissingColumnError(ValueError):
@@ -78,14 +78,14 @@ def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
-    """Read one raw table.
+    """Read one table with a declared schema.
 
     ``fmt`` is ``parquet`` (``<source>/<name>.parquet``), ``csv`` (``<source>/<name>.csv``,
     with a header row, every field read as text and then cast, so an empty field is
     NULL; quotes in quoted fields are doubled) or ``table`` (``<source>.<name>`` in the catalog; ``source`` may be empty).
     ``multi_line`` allows line breaks in quoted CSV fields; Spark then cannot split a file.
     """
-    schema = RAW_SCHEMAS[name]
+    schema = (RAW_SCHEMAS | VISITOR_SCHEMAS)[name]
     if fmt == "parquet":
         raw = spark.read.parquet(f"{source}/{name}.parquet")
     elif fmt == "csv":

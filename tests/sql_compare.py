@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-from emporium.sources.schemas import TABLE_NAMES
+from emporium.sources.schemas import RAW_SCHEMAS, VISITOR_SCHEMAS
 
 
 def norm(v):
@@ -29,7 +29,7 @@ def sort_key(row):
 
 def duck_rows(folder: str, sql: str):
     con = duckdb.connect()
-    for t in TABLE_NAMES:
+    for t in RAW_SCHEMAS | VISITOR_SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     rel = con.sql(sql)
     return list(rel.columns), sorted((tuple(norm(x) for x in r) for r in rel.fetchall()), key=sort_key)
