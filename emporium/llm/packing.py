@@ -69,12 +69,10 @@ class WordTokens:
     @staticmethod
     def _parts(word: str) -> tuple[bytes, bytes]:
         """A word's plain form and the marks after it."""
-        if max(word) <= _LETTERS[-1]:
-            word = word.lower()
-            stem = word.rstrip(_MARKS)
-            if stem and stem[-1].isalpha():
-                return stem.encode(), word[len(stem) :].encode()
-        return word.encode(), b""
+        stem = word.rstrip(_MARKS)
+        if stem.isalpha() and max(stem) <= _LETTERS[-1]:
+            return stem.lower().encode(), word[len(stem) :].encode()
+        return word.encode(), b""  # may hold a special token, which has its case
 
     def _recall(self, words: set[bytes]) -> list[bytes]:
         """Bring words back from the older memo; returns those that neither memo holds."""

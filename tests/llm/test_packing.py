@@ -54,5 +54,5 @@ def test_word_memo_gives_the_ids_of_the_whole_text():
     assert tokens.ignores_case_and_marks
     pick, signs = random.Random(5), "aBcÉéİıŉßJ̌Σσς中ﬁ1٣'.,;:!?\"“ \n　"
     texts = ["".join(pick.choices(signs, k=pick.randint(0, 40))) for _ in range(3000)]
-    for text in texts + ["It's. It'S? DON'T!", "...", "A.B.", ""]:
+    for text in texts + ["It's. It'S? DON'T!", "...", "A.B.", "", "<|EndOfText|> A<|ENDOFTEXT|>b <|endoftext|>."]:
         assert np.frombuffer(tokens(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
