@@ -70,8 +70,9 @@ class WordTokens:
     def _parts(word: str) -> tuple[bytes, bytes]:
         """A word's plain form and the marks after it."""
         stem = word.rstrip(_MARKS)
-        if stem.isalpha() and max(stem) <= _LETTERS[-1]:
-            return stem.lower().encode(), word[len(stem) :].encode()
+        plain = stem.lower()
+        if stem.isalpha() and plain.isalpha() and max(stem) <= _LETTERS[-1]:
+            return plain.encode(), word[len(stem) :].encode()
         return word.encode(), b""  # may hold a special token, which has its case
 
     def _recall(self, words: set[bytes]) -> list[bytes]:
