@@ -1,17 +1,19 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-1. A bounded sample of labelled documents are the examples.  Terms (words, and
-   beginnings of words, which carry a stem through its endings) that are clearly
-   more frequent in toxic examples form the vocabulary.
+1. A bounded sample of labelled documents are the examples.  All their words
+   form the vocabulary.  Words and beginnings of words (which carry a stem
+   through its endings) that are clearly more frequent in toxic examples are
+   telling: they weigh more.
 2. Every document counts towards the document frequencies of these terms, so
    the TF-IDF weights describe the whole corpus.
 3. The examples' TF-IDF vectors go into an inverted index cut into blocks, with
-   each term's largest weight per block.  These bound any cosine in a block, so
-   the exact nearest examples are found after reading a few blocks.
+   each common term's largest weight per block.  Lists of rarer terms are added
+   up first; the largest weights then bound any cosine in a block, and blocks
+   that cannot hold a nearest example are not read.
 4. The neighbours vote, weighted by similarity.  Votes of the examples
    themselves, each without its own, calibrate votes to probabilities.
 
-The index and the vocabulary are bounded by the two limits below and are the
+The index and the vocabulary are bounded by the number of examples and are the
 only things sent to every task.
 """
 
@@ -20,24 +22,28 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.storage import broadcast_if_small, stored
 
-# Labelled documents used as examples, and terms kept; both chosen by rank, not by chance.
+# Labelled documents used as examples, chosen by rank, not by chance.
 MAX_EXAMPLES = 10_000
-MAX_TERMS = 4_000
 NEIGHBOURS = 15
 THRESHOLD = 0.3
 STEMS = (4, 5, 6)
-# Least log odds of a term, at the low end of its confidence interval.
+# Least log odds of a telling term, at the low end of its confidence interval, and how much more it weighs.
 LEAST_ODDS = 1.8
+EMPHASIS = 4.0
 BLOCK = 64
-FIRST_BLOCKS = 4
+# Terms whose weights are kept for every example, and texts scored at once.
+COMMON = 256
+BATCH = 64
 _WORD = re.compile(r"[^\W\d_]+")
 _MEMO = 200_000
 
@@ -68,76 +74,101 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Vocabulary:
-    """Counts the known terms of a text.  Most strings hold none; those seen before are skipped at once."""
+    """Counts the known terms of a text, and measures its unknown words."""
 
     def __init__(self, terms: list[str]):
         self.place = {t: i for i, t in enumerate(terms)}
-        self.seen: set[str] = set()
-        self.telling: dict[str, list[int]] = {}
-
-    def __call__(self, text: str | None) -> dict[int, int]:
-        strings = (text or "").lower().split()
-        distinct = set(strings)
-        if len(self.seen) > _MEMO:
-            self.seen, self.telling = set(), {}
-        for new in distinct - self.seen:
-            if places := [self.place[t] for w in _WORD.findall(new) for t in _terms_of(w) if t in self.place]:
-                self.telling[new] = places
-        self.seen |= distinct
+        self.heads = {t[: STEMS[0]] for t in terms if t.endswith("*")}
+
+    def __call__(self, text: str | None) -> tuple[dict[int, int], float]:
+        """Counts by place of the term, and the summed squares of the unknown words' term frequencies."""
         found: dict[int, int] = {}
-        for string in self.telling.keys() & distinct:
-            n = strings.count(string)
-            for p in self.telling[string]:
-                found[p] = found.get(p, 0) + n
-        return found
+        unknown = 0.0
+        for word, n in Counter(_WORD.findall((text or "").lower())).items():
+            place = self.place.get(word)
+            if place is None:
+                unknown += (1 + log(n)) ** 2
+            else:
+                found[place] = n
+            if word[: STEMS[0]] in self.heads:
+                for stem in _terms_of(word)[1:]:
+                    if stem in self.place:
+                        found[self.place[stem]] = found.get(self.place[stem], 0) + n
+        return found, unknown
 
 
 class BlockMaxIndex:
     """Exact nearest examples by cosine, from an inverted index with block maxima."""
 
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, ids: np.ndarray, n_terms: int):
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, ids: np.ndarray, n_terms: int, common: int = COMMON):
         self.labels, self.ids = labels, ids
         self.blocks = -(-len(vectors) // BLOCK)
         owner = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors]).astype(np.int64)
         terms = np.concatenate([t for t, _ in vectors] + [np.zeros(0, np.int64)])
         weights = np.concatenate([w for _, w in vectors] + [np.zeros(0)])
+        often = np.argsort(-np.bincount(terms, minlength=n_terms), kind="stable")[:common]
+        self.column = np.full(n_terms, -1)
+        self.column[often] = np.arange(len(often))
+        column = self.column[terms]
+        self.common = np.zeros((len(often), self.blocks * BLOCK))
+        self.common[column[column >= 0], owner[column >= 0]] = weights[column >= 0]
+        self.most = self.common.reshape(len(often), self.blocks, BLOCK).max(2)
+        terms, owner, weights = terms[column < 0], owner[column < 0], weights[column < 0]
         order = np.lexsort((owner, terms))
-        self.owner, self.weight = owner[order], weights[order]
+        self.owner, self.weight = owner[order].astype(np.int32), weights[order]
         self.first = np.searchsorted(terms[order], np.arange(n_terms + 1))
-        self.most = np.zeros((n_terms, self.blocks), np.float32)
-        np.maximum.at(self.most, (terms, owner // BLOCK), (weights * (1 + 1e-6)).astype(np.float32))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest examples that share a term, best first; ties to lower places."""
-        bounds = weights @ self.most[terms] if self.blocks else np.zeros(0)
-        lists = [slice(a, b) for a, b in zip(self.first[terms], self.first[terms + 1], strict=True)]
-        owner = np.concatenate([self.owner[part] for part in lists])
-        values = np.concatenate([w * self.weight[part] for part, w in zip(lists, weights, strict=True)])
-        order = np.argsort(-bounds, kind="stable")
-        places, cosines = np.zeros(0, np.int64), np.zeros(0)
-        # The best blocks give a k-th best cosine; then only blocks that may hold a better one are read.
-        for blocks in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
-            least = cosines[-1] if len(cosines) == k else 0.0
-            wanted = np.zeros(self.blocks, bool)
-            wanted[blocks[bounds[blocks] * (1 + 1e-5) > least]] = True
-            inside = wanted[owner // BLOCK]
-            if not inside.any():
-                break
-            sums = np.bincount(owner[inside], values[inside], minlength=1)
-            if 0 <= skip < len(sums):
-                sums[skip] = 0
-            found = np.flatnonzero(sums)
-            places, cosines = np.append(places, found), np.append(cosines, sums[found])
-            best = np.lexsort((places, -cosines))[:k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
+        return self.nearest_of_each([(terms, weights)], k, [skip])[0]
+
+    def nearest_of_each(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int, skip: list[int] | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for several vectors at once."""
+        if not self.blocks:
+            return [(np.zeros(0, np.int64), np.zeros(0))] * len(vectors)
+        size, width = len(vectors), self.blocks * BLOCK
+        row = np.repeat(np.arange(size), [len(t) for t, _ in vectors])
+        terms, weights = (np.concatenate(part) for part in zip(*vectors, strict=True))
+        column = self.column[terms]
+        often, rare = column >= 0, column < 0
+        wanted = np.zeros((size, len(self.common)))
+        wanted[row[often], column[often]] = weights[often]
+        start = self.first[terms[rare]]
+        n = self.first[terms[rare] + 1] - start
+        at = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+        sums = np.bincount(np.repeat(row[rare] * width, n) + self.owner[at], np.repeat(weights[rare], n) * self.weight[at], size * width)
+        sums = sums.astype(np.float64, copy=False).reshape(size, width)  # without any rarer term they are integers
+        for i, place in enumerate(skip or []):
+            if place >= 0:
+                sums[i, place] = -np.inf
+        # Sums over rarer terms are at most the cosines, so the k-th best block gives a least cosine.
+        tops = sums.reshape(size, self.blocks, BLOCK).max(2)
+        read = np.flatnonzero((tops + wanted @ self.most + 1e-9 >= _kth(tops, k)[:, None]).any(0))
+        places = (read[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        if len(read) == self.blocks:
+            cosines = sums + wanted @ self.common
+        else:
+            cosines = sums[:, places] + wanted @ self.common[:, places]
+        least = _kth(cosines.reshape(size, len(read), BLOCK).max(2), k) - 1e-9
+        found = []
+        for values, low in zip(cosines, least, strict=True):
+            near = np.flatnonzero((values >= low) & (values > 0))
+            rounded = np.round(values[near], 9)
+            best = np.lexsort((near, -rounded))[:k]
+            found.append((places[near[best]], rounded[best]))
+        return found
+
+
+def _kth(values: np.ndarray, k: int) -> np.ndarray:
+    """The k-th largest value of each row, or 0 if there are fewer."""
+    return np.maximum(np.partition(values, -k, axis=1)[:, -k], 0) if values.shape[1] >= k else np.zeros(len(values))
 
 
 class Scorer:
     """Weighted votes of the nearest examples, as calibrated probabilities."""
 
-    def __init__(self, terms: list[str], idf: np.ndarray, examples: list[tuple[int, int, dict[int, int]]]):
-        self.terms, self.idf = terms, idf
+    def __init__(self, terms: list[str], idf: np.ndarray, rarest: float, examples: list[tuple[int, int, dict[int, int]]]):
+        self.terms, self.idf, self.rarest = terms, idf, rarest
         with_terms = [e for e in examples if e[2]]
         without = [e[1] for e in examples if not e[2]]
         self.prior = (sum(e[1] for e in examples) + 0.5) / (len(examples) + 1)
@@ -145,25 +176,30 @@ class Scorer:
         labels = np.array([e[1] for e in with_terms], np.float64)
         vectors = [self.vector(e[2]) for e in with_terms]
         self.index = BlockMaxIndex(vectors, labels, np.array([e[0] for e in with_terms], np.int64), len(terms))
-        votes = np.array([self.vote(*v, skip=i)[0] for i, v in enumerate(vectors)])
-        self.steps, self.values = _rising_means(votes, labels)
-
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.array(sorted(counts), np.int64)
-        weights = (1 + np.log([counts[t] for t in terms])) * self.idf[terms]
-        return terms, weights / np.sqrt((weights**2).sum())
-
-    def vote(self, terms, weights, skip: int = -1) -> tuple[float, list[int]]:
-        places, cosines = self.index.nearest(terms, weights, NEIGHBOURS, skip)
-        vote = ((cosines * self.index.labels[places]).sum() + self.prior * 0.1) / (cosines.sum() + 0.1)
-        return float(vote), self.index.ids[places[:3]].tolist()
-
-    def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
-        """Probability of being toxic, and the ids of the nearest examples."""
-        if not counts:
-            return float(self.silent), []
-        vote, evidence = self.vote(*self.vector(counts))
-        return (float(np.interp(vote, self.steps, self.values)) if len(self.steps) else vote), evidence
+        votes = [v for at in range(0, len(vectors), BATCH) for v, _ in self.votes(vectors[at : at + BATCH], list(range(at, min(at + BATCH, len(vectors)))))]
+        self.steps, self.values = _rising_means(np.array(votes), labels)
+
+    def vector(self, counts: dict[int, int], unknown: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and weights of a text, scaled by the length that its unknown words add to."""
+        terms = np.fromiter(counts, np.int64, len(counts))
+        weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.idf[terms]
+        return terms, weights / np.sqrt((weights**2).sum() + unknown * self.rarest**2)
+
+    def votes(self, vectors: list[tuple[np.ndarray, np.ndarray]], skip: list[int] | None = None) -> list[tuple[float, list[int]]]:
+        found = self.index.nearest_of_each(vectors, NEIGHBOURS, skip)
+        return [
+            (float(((c * self.index.labels[p]).sum() + self.prior * 0.1) / (c.sum() + 0.1)), self.index.ids[p[:3]].tolist()) for p, c in found
+        ]
+
+    def score(self, texts: list[tuple[dict[int, int], float]]) -> list[tuple[float, list[int]]]:
+        """Probability of being toxic, and the ids of the nearest examples, for each text's counts."""
+        scored: list[tuple[float, list[int]]] = [(float(self.silent), [])] * len(texts)
+        known = [i for i, (counts, _) in enumerate(texts) if counts]
+        for at in range(0, len(known), BATCH):
+            part = known[at : at + BATCH]
+            for i, (vote, evidence) in zip(part, self.votes([self.vector(*texts[i]) for i in part]), strict=True):
+                scored[i] = (float(np.interp(vote, self.steps, self.values)) if len(self.steps) else vote), evidence
+        return scored
 
 
 def _rising_means(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,33 +221,34 @@ def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-def _vocabulary(examples: DataFrame) -> list[str]:
+def _vocabulary(examples: DataFrame) -> tuple[list[str], np.ndarray]:
+    """All words of the examples and the telling beginnings of words, sorted, and which of them are telling."""
     n = {r["toxic"]: r["n"] for r in examples.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     counts = examples.select("text", "toxic").mapInArrow(_count_terms, "term string, bad long, good long").groupBy("term")
     a, b = F.col("bad") + 0.5, F.col("good") + 0.5
     odds = F.log(a / (n.get(1, 0) + 1)) - F.log(b / (n.get(0, 0) + 1)) - 2 * F.sqrt(1 / a + 1 / b)
-    told = counts.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).withColumn("odds", odds)
-    best = told.where(F.col("odds") > LEAST_ODDS).orderBy(F.desc("odds"), "term").limit(MAX_TERMS)
-    return sorted(r["term"] for r in best.select("term").collect())  # at most MAX_TERMS
+    told = counts.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).withColumn("telling", odds > LEAST_ODDS)
+    table = told.where(F.col("telling") | ~F.col("term").endswith("*")).select("term", "telling").toArrow().sort_by("term")
+    return table["term"].to_pylist(), table["telling"].to_numpy().astype(bool)
 
 
-def _frequencies(documents: DataFrame, terms: list[str]) -> np.ndarray:
-    """IDF of the terms over all documents; each task sends one row of counts per term at most."""
+def _frequencies(documents: DataFrame, shared: Broadcast) -> tuple[np.ndarray, float]:
+    """IDF of the shared terms over all documents, and that of a word found in one; each task sends one row per term at most."""
 
     def count(batches):
-        find, seen, n = Vocabulary(terms), np.zeros(len(terms) + 1, np.int64), 0
+        find, seen, n = Vocabulary(shared.value), np.zeros(len(shared.value) + 1, np.int64), 0
         for batch in batches:
             for text in batch.column(0):
-                seen[list(find(text.as_py()))] += 1
+                seen[list(find(text.as_py())[0])] += 1
                 n += 1
         seen[-1] = n
         places = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(seen[places])], ["term", "n"])
 
-    found = np.zeros(len(terms) + 1)
-    for r in documents.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        found[r["term"]] = r["n"]
-    return np.log((found[-1] + 1) / (found[:-1] + 0.5)) + 1e-3
+    found = np.zeros(len(shared.value) + 1)
+    table = documents.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    found[table["term"].to_numpy()] = table["n"].to_numpy()
+    return np.log((found[-1] + 1) / (found[:-1] + 0.5)) + 1e-3, float(np.log((found[-1] + 1) / 1.5)) + 1e-3
 
 
 def toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -221,29 +258,33 @@ def toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id") ->
     other columns are not read, and doc_id only finds the examples' texts.
     Rows are named by ``id_col``, an integer column.
     Returns ``id_col, score, evidence``: the probability that the text is toxic
-    and the ids of up to three nearest examples.  A text that shares no term
-    with the vocabulary, a NULL or an empty one among them, gets the share of
-    toxic ones among such examples.  NULL labels are ignored; of several labels
+    and the ids of up to three nearest examples.  A text that shares no word
+    with any example, a NULL or an empty one among them, gets the share of
+    toxic ones among examples without words.  NULL labels are ignored; of several labels
     of one document the highest counts.  Without labels all scores are 0.5.
     """
     examples = _examples(documents, labels)
-    terms = _vocabulary(examples)
+    terms, telling = _vocabulary(examples)
+    spark = documents.sparkSession
+    words = spark.sparkContext.broadcast(terms)
 
     def known(batches):
-        find = Vocabulary(terms)
+        find = Vocabulary(words.value)
         for batch in batches:
-            counts = [find(t.as_py()) for t in batch.column(2)]
-            maps = pa.array([list(c.items()) for c in counts], pa.map_(pa.int32(), pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), batch.column(1), maps], ["doc_id", "toxic", "counts"])
+            counts = [sorted(find(t.as_py())[0].items()) for t in batch.column(2)]
+            columns = [pa.array([[c[k] for c in row] for row in counts], pa.list_(pa.int32())) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), batch.column(1), *columns], ["doc_id", "toxic", "terms", "counts"])
 
-    rows = examples.select("doc_id", "toxic", "text").mapInArrow(known, "doc_id long, toxic int, counts map<int,int>").collect()
-    scorer = Scorer(terms, _frequencies(documents, terms), sorted(((r[0], r[1], r[2]) for r in rows), key=lambda r: (r[0], sorted(r[2].items()))))
-    shared = documents.sparkSession.sparkContext.broadcast(scorer)  # bounded by MAX_EXAMPLES and MAX_TERMS
+    table = examples.select("doc_id", "toxic", "text").mapInArrow(known, "doc_id long, toxic int, terms array<int>, counts array<int>").toArrow()
+    rows = sorted(zip(*(c.to_pylist() for c in table.columns), strict=True))
+    idf, rarest = _frequencies(documents, words)
+    scorer = Scorer(terms, np.where(telling, EMPHASIS, 1.0) * idf, rarest, [(i, y, dict(zip(t, n, strict=True))) for i, y, t, n in rows])
+    shared = spark.sparkContext.broadcast(scorer)  # bounded by MAX_EXAMPLES
 
     def score(batches):
         find = Vocabulary(shared.value.terms)
         for batch in batches:
-            scored = [shared.value.score(find(t.as_py())) for t in batch.column(1)]
+            scored = [s for at in range(0, batch.num_rows, BATCH) for s in shared.value.score([find(t.as_py()) for t in batch.column(1).slice(at, BATCH)])]
             columns = [pa.array([s for s, _ in scored], pa.float64()), pa.array([e for _, e in scored], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), *columns], ["doc_id", "score", "evidence"])
 

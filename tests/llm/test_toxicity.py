@@ -22,6 +22,31 @@ def test_index_finds_the_exact_nearest():
         assert np.allclose(got, np.sort(cosines)[::-1][:10])
 
 
+def test_rare_terms_and_skipped_blocks_stay_exact():
+    rng = np.random.default_rng(7)
+    dense = np.zeros((1500, 400))
+    for i, row in enumerate(dense):
+        row[rng.choice(40, 5, replace=False)] = rng.random(5) / 4
+        row[40 + i // 30 * 7 + rng.choice(7, 3, replace=False)] = 1
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    vectors = [(np.flatnonzero(r), r[r > 0]) for r in dense]
+    index = BlockMaxIndex(vectors, np.zeros(1500), np.arange(1500), 400, common=40)
+    found = index.nearest_of_each(vectors[:5], 10, list(range(5)))
+    for i, (places, got) in enumerate(found):
+        cosines = dense @ dense[i]
+        cosines[i] = 0
+        assert i not in places and np.allclose(got, np.sort(cosines)[::-1][:10]) and np.allclose(cosines[places], got)
+
+
+def test_copies_find_their_example_without_telling_words(spark):
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(30)) for _ in range(60)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(100 + i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(60)], "doc_id long, toxic int")
+    nearest = {r["doc_id"]: r["evidence"][:1] for r in toxicity(docs, labels).collect()}
+    assert all(nearest[100 + i] == [i] for i in range(60))
+
+
 def test_learns_what_labels_mark(spark):
     rng = random.Random(1)
     plain, harsh = [f"w{chr(97 + i)}ord{chr(97 + j)}" for i in range(20) for j in range(9)], ["zorgish", "zorgen", "blatly"]
