@@ -32,6 +32,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPE = {"ul", "ol", "dl", "table", "article", "section", "aside", "main", "nav", "div", "body"}
 MARK = "data-main"
+COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
 
 
 class PageTree(HTMLParser):
@@ -44,12 +45,15 @@ class PageTree(HTMLParser):
         self.skipping = 0
         self.run: list[str] = []
         self.linked = 0
-        if html.rfind("<!--") > html.rfind("-->"):
-            html = html[: html.rfind("<!--")]
         self.feed(re.sub(r"<[/!?a-zA-Z][^<>]*$", "", html))
         self.close()
         self._end_run()
 
+    def parse_comment(self, i, report=1):
+        """Skip the comment that opens at ``i``; one that never ends reaches to the end of the page."""
+        whole = COMMENT.match(self.rawdata, i)
+        return whole.end() if whole else len(self.rawdata)
+
     def _end_run(self) -> None:
         text = " ".join("".join(self.run).split())
         if text:

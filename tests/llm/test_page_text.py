@@ -23,6 +23,9 @@ PAGES = {
     ),
     "cut off in a tag": ("<body><nav><a href='#'>x</a></nav><article><h1>Title</h1><p>Some text here.</p><p cla", "Title\nSome text here."),
     "cut off in a comment": ("<body><article><p>Some text here.</p><!-- ad <b>x</b>", "Some text here."),
+    "comment mark in a script": ("<head><script>var t = '<!--';</script></head><body><article><h1>Title</h1><p>Some text here.</p></article></body>", "Title\nSome text here."),
+    "comment mark in an attribute": ("<body><article><h1 title='<!--'>Title</h1><p>Some text here.</p></article></body>", "Title\nSome text here."),
+    "comment with another end": ("<body><article><h1>Title</h1><!-- ad --!><p>Some text here.</p></article></body>", "Title\nSome text here."),
 }
 
 
