@@ -14,7 +14,7 @@ aggregated per pattern.  Everything is made of built-in functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.storage import broadcast_if_small, stored
@@ -37,6 +37,8 @@ CANDIDATE = (
 )
 CANDIDATE_HINT = r"[0-9][^A-Za-z]{0,3}[0-9]|@|\(at\)|\[at\]|\x20at\x20"
 CONTEXT = r"((?:\p{L}+[^\p{L}0-9]{1,3})?\p{L}+[^\p{L}0-9]{0,3})$"
+# Most characters between members of a list.
+LIST_GAP = 3
 ROUNDS = 3
 SUPPORT = 3
 THRESHOLD = 0.7
@@ -136,13 +138,27 @@ def _base(documents: DataFrame) -> DataFrame:
     return df.select(F.monotonically_increasing_id().alias("row"), "doc_id", "base", free.alias("rest"))
 
 
+def _candidates(found: DataFrame) -> DataFrame:
+    """Rows (row, i, context) of the other candidates; later members of a list have the context of its first."""
+
+    def items(name: str, free: bool) -> Column:
+        return F.transform(name, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), s["context"].alias("context"), F.lit(free).alias("free")))
+
+    every = found.where(F.size("rest") > 0).select("row", F.explode(F.concat(items("base", False), items("rest", True))).alias("i"))
+    order = Window.partitionBy("row").orderBy("i.start", "i.end")
+    gap = F.col("i.start") - F.lag("i.end").over(order)
+    every = every.withColumn("listed", F.coalesce((F.col("i.context") == "") & gap.between(0, LIST_GAP), F.lit(False)))
+    first = F.last(F.when(~F.col("listed"), F.col("i.context")), ignorenulls=True).over(order)
+    return every.withColumn("context", first).where("i.free")
+
+
 def _discover(found: DataFrame) -> DataFrame:
     """Rows (row, spans) of candidates that reliable contexts say are personal data."""
     form = F.lower(F.regexp_replace("i.value", r"[\x20()./:-]", ""))
     seeds = found.select(F.explode("base").alias("i")).select("i.context", form.alias("value"), F.col("i.kind").alias("kind"))
-    others = found.select("row", F.explode("rest").alias("i")).select("row", "i.context", form.alias("value"), "i.start", "i.end")
-    others = stored(others.where("context <> ''"), "candidates")
-    links = others.select("context", "value").distinct()
+    others = stored(_candidates(found).withColumn("value", form).select("row", "context", "value", "i.start", "i.end"), "candidates")
+    # Only contexts teach, but what they reveal counts wherever it stands.
+    links = others.where("context <> ''").select("context", "value").distinct()
     seeds = stored(seeds.where("context <> ''").distinct(), "seeds")
     known = links.limit(0).select("value", F.lit(0).alias("kind"), F.lit(0.0).alias("score"))
     for _ in range(ROUNDS):

@@ -61,6 +61,13 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert all(r["spans"] == r["base"] != "" for r in rows[:8])
 
 
+def test_revealed_identifiers_count_without_context(spark):
+    texts = [f"Please write to u{i}@mail.org." for i in range(1, 9)]
+    texts += ["Please write to a (at) b (dot) com, c (at) d (dot) com", "c (at) d (dot) com", "e (at) f (dot) com"]
+    rows = personal_data(frame(spark, texts)).orderBy("doc_id").select(as_text("spans").alias("spans")).collect()
+    assert [r["spans"] for r in rows[8:]] == ["email:16:34,email:36:54", "email:0:18", ""]
+
+
 def test_redaction_keeps_the_rest(spark):
     rows = redact(frame(spark, ["Write to é.a@b.com or b@c.org!", "nothing", None]).withColumn("n_chars", F.length("text").cast("long"))).orderBy("doc_id").collect()
     assert [r["text"] for r in rows] == ["Write to é.<email> or <email>!", "nothing", None]
