@@ -136,9 +136,9 @@ def _pieces(length: int):
             later = again & ((doc != doc[head_at]) | (start != start[head_at]))
             spans = merged(doc[later], start[later], size[later])
             apart = mix((spans[0] * 1_000_003 + spans[1]).view(np.uint64)).view(np.int64)
+            # A span that is known to repeat shows it by equal hashes, which spares a column.
             columns = [np.concatenate(c) for c in zip((seed[head], whole[head], doc[head], start[head], size[head]), (apart, apart, *spans), strict=True)]
-            known = np.arange(len(columns[0])) >= head.sum()
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(known)], ["seed", "whole", "doc_id", "start", "size", "known"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["seed", "whole", "doc_id", "start", "size"])
 
     return run
 
@@ -219,6 +219,15 @@ def _string_by_string(pieces: DataFrame, length: int) -> DataFrame:
     return strings.withColumn("nth", nth).where("nth > 1").select("doc_id", "start", F.lit(length).cast("long").alias("size"))
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    """Rows (id, text) of texts with an id.
+
+    All joins read this same frame, so Spark shuffles the texts only once; a name
+    of its own for the id keeps their plans equal.
+    """
+    return documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+
+
 def later_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans ``doc_id, start, size`` (in bytes) that repeat an earlier place; they may overlap.
 
@@ -228,22 +237,26 @@ def later_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     if length <= SEED:
         raise ValueError(f"length must be over {SEED}")
-    texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    found = texts.mapInArrow(_pieces(length), "seed long, whole long, doc_id long, start long, size long, known boolean").repartition("seed")
+    texts = _texts(documents)
+    found = texts.mapInArrow(_pieces(length), "seed long, whole long, doc_id long, start long, size long").repartition("seed")
     same_seed = Window.partitionBy("seed")
     found = found.withColumn("nth", F.rank().over(Window.partitionBy("seed", "whole").orderBy("doc_id", "start")))
     found = found.withColumn("differ", F.min("whole").over(same_seed) != F.max("whole").over(same_seed))
-    found = found.select("seed", "doc_id", "start", "size", (F.col("known") | (F.col("nth") > 1)).alias("known"), "differ").where("known or differ")
+    found = found.select("seed", "doc_id", "start", "size", ((F.col("seed") == F.col("whole")) | (F.col("nth") > 1)).alias("known"), "differ").where("known or differ")
     found = stored(found, "pieces")
 
-    compared = broadcast_if_small(found.where("not known").select("seed", "doc_id", "start", "size"), 64)
-    content = F.substring("text", F.col("start").cast("int") + 1, F.col("size").cast("int"))
-    pieces = stored(texts.join(compared, "doc_id").select("seed", "doc_id", "start", "size", content.alias("content")), "piece-texts")
-    many = broadcast_if_small(pieces.groupBy("seed").count().where(F.col("count") > SEED_PIECES).select("seed"))
-    arrays = max(1, (pieces.agg(F.sum("size")).first()[0] or 0) // ARRAY_BYTES)
-    few = pieces.join(many, "seed", "left_anti").withColumn("array", F.pmod(F.xxhash64("seed"), F.lit(arrays)))
+    compared = found.where("not known").select("seed", "doc_id", "start", "size")
+    many = broadcast_if_small(compared.groupBy("seed").count().where(F.col("count") > SEED_PIECES).select("seed"))
+    arrays = max(1, (compared.agg(F.sum("size")).first()[0] or 0) // ARRAY_BYTES)
+
+    def with_content(pieces: DataFrame) -> DataFrame:
+        content = F.substring("text", F.col("start").cast("int") + 1, F.col("size").cast("int"))
+        return texts.join(broadcast_if_small(pieces, 64), F.col("id") == F.col("doc_id")).select("seed", "doc_id", "start", "size", content.alias("content"))
+
+    few = with_content(compared.join(many, "seed", "left_anti")).withColumn("array", F.pmod(F.xxhash64("seed"), F.lit(arrays)))
     spans = few.groupBy("array").applyInArrow(_later_places(length), "doc_id long, start long, size long")
-    return found.where("known").select("doc_id", "start", "size").union(spans).union(_string_by_string(pieces.join(many, "seed", "left_semi"), length))
+    strings = _string_by_string(with_content(compared.join(many, "seed", "left_semi")), length)
+    return found.where("known").select("doc_id", "start", "size").union(spans).union(strings)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,7 +274,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((len(data), removed, count, kept.hexdigest()))
         columns = zip(*rows, strict=True) if rows else [()] * 4
         kinds = [pa.int64()] * 3 + [pa.string()]
-        columns = [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))]
+        columns = [batch.column("id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
@@ -275,8 +288,9 @@ def cut_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     one are kept whole.  Other columns are not read.
     """
     spans = later_repeats(documents, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return texts.join(spans, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    unnamed = documents.where("doc_id is null").select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
+    texts = _texts(documents).join(spans, F.col("id") == F.col("doc_id"), "left").drop("doc_id").unionByName(unnamed, allowMissingColumns=True)
+    return texts.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def cut_repeats_job(spark, folder: str) -> DataFrame:
