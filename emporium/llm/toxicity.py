@@ -6,10 +6,11 @@
    telling: they weigh more.
 2. Every document counts towards the document frequencies of these terms, so
    the TF-IDF weights describe the whole corpus.
-3. The examples' TF-IDF vectors go into an inverted index cut into blocks, with
-   each common term's largest weight per block.  Lists of rarer terms are added
-   up first; the largest weights then bound any cosine in a block, and blocks
-   that cannot hold a nearest example are not read.
+3. The examples' TF-IDF vectors go into an inverted index cut into blocks of
+   similar examples, with each common term's largest weight per block.  Lists of
+   rarer terms are added up first; the largest weights then bound any cosine in a
+   block.  A text reads its most promising blocks, and then only those whose bound
+   reaches the least of the nearest found.
 4. The neighbours vote, weighted by similarity.  Votes of the examples
    themselves, each without its own, calibrate votes to probabilities.
 
@@ -26,6 +27,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +45,9 @@ EMPHASIS = 4.0
 BLOCK = 64
 # Terms whose weights are kept for every example, and texts scored at once.
 COMMON = 256
-BATCH = 64
+BATCH = 128
+# Blocks that a text reads before it knows which it may skip.
+FIRST_BLOCKS = 3
 _WORD = re.compile(r"[^\W\d_]+")
 _MEMO = 200_000
 
@@ -79,51 +83,87 @@ class Vocabulary:
     def __init__(self, terms: list[str]):
         self.place = {t: i for i, t in enumerate(terms)}
         self.heads = {t[: STEMS[0]] for t in terms if t.endswith("*")}
+        self.memo: dict[str, tuple[int, list[int]]] = {}
+
+    def _places(self, word: str) -> tuple[int, list[int]]:
+        """Places of a word (-1: not known) and of its known beginnings."""
+        stems = _terms_of(word)[1:] if word[: STEMS[0]] in self.heads else []
+        self.memo[word] = found = self.place.get(word, -1), [self.place[t] for t in stems if t in self.place]
+        return found
 
     def __call__(self, text: str | None) -> tuple[dict[int, int], float]:
         """Counts by place of the term, and the summed squares of the unknown words' term frequencies."""
         found: dict[int, int] = {}
         unknown = 0.0
+        if len(self.memo) > _MEMO:
+            self.memo.clear()
+        memo = self.memo
         for word, n in Counter(_WORD.findall((text or "").lower())).items():
-            place = self.place.get(word)
-            if place is None:
-                unknown += (1 + log(n)) ** 2
-            else:
+            place, stems = memo.get(word) or self._places(word)
+            if place >= 0:
                 found[place] = n
-            if word[: STEMS[0]] in self.heads:
-                for stem in _terms_of(word)[1:]:
-                    if stem in self.place:
-                        found[self.place[stem]] = found.get(self.place[stem], 0) + n
+            else:
+                unknown += (1 + log(n)) ** 2
+            for stem in stems:
+                found[stem] = found.get(stem, 0) + n
         return found, unknown
 
 
+def _similar_together(vectors: np.ndarray, size: int) -> np.ndarray:
+    """An order of the rows in which each ``size`` neighbours are alike: halves along the direction of most variance, again and again."""
+    rng, done, parts = np.random.default_rng(0), [], [np.arange(len(vectors))]
+    while parts:
+        part = parts.pop()
+        if len(part) <= size:
+            done.append(part)
+            continue
+        rows = vectors[part] - vectors[part].mean(axis=0)
+        axis = rng.standard_normal(vectors.shape[1])
+        for _ in range(8):
+            axis = rows.T @ (rows @ axis)
+            axis /= np.linalg.norm(axis) + 1e-30
+        half = -(-len(part) // size) // 2 * size
+        order = part[np.argsort(rows @ axis, kind="stable")]
+        parts += [order[half:], order[:half]]
+    return np.concatenate([np.zeros(0, np.int64), *done])
+
+
 class BlockMaxIndex:
     """Exact nearest examples by cosine, from an inverted index with block maxima."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, ids: np.ndarray, n_terms: int, common: int = COMMON):
         self.labels, self.ids = labels, ids
         self.blocks = -(-len(vectors) // BLOCK)
-        owner = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors]).astype(np.int64)
-        terms = np.concatenate([t for t, _ in vectors] + [np.zeros(0, np.int64)])
-        weights = np.concatenate([w for _, w in vectors] + [np.zeros(0)])
+        self.read = self.seen = 0  # blocks read, and blocks there were to read
+        owner = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors]).astype(np.int32)
+        terms = np.concatenate([t for t, _ in vectors] or [np.zeros(0, np.int64)])
+        weights = np.concatenate([w for _, w in vectors] or [np.zeros(0)])
         often = np.argsort(-np.bincount(terms, minlength=n_terms), kind="stable")[:common]
         self.column = np.full(n_terms, -1)
         self.column[often] = np.arange(len(often))
         column = self.column[terms]
-        self.common = np.zeros((len(often), self.blocks * BLOCK))
-        self.common[column[column >= 0], owner[column >= 0]] = weights[column >= 0]
-        self.most = self.common.reshape(len(often), self.blocks, BLOCK).max(2)
-        terms, owner, weights = terms[column < 0], owner[column < 0], weights[column < 0]
+        table = np.zeros((len(vectors), len(often)))
+        table[owner[column >= 0], column[column >= 0]] = weights[column >= 0]
+        order = _similar_together(table, BLOCK)
+        self.place = np.full(self.blocks * BLOCK, -1)  # examples by their place in the blocks
+        self.place[: len(order)] = order
+        self.at = np.argsort(order).astype(np.int32)
+        self.common = np.zeros((self.blocks * BLOCK, len(often)))
+        self.common[: len(order)] = table[order]
+        self.common = self.common.reshape(self.blocks, BLOCK, len(often))
+        self.most = self.common.max(1).T
+        rare = column < 0
+        terms, owner, weights = terms[rare], self.at[owner[rare]], weights[rare]
         order = np.lexsort((owner, terms))
-        self.owner, self.weight = owner[order].astype(np.int32), weights[order]
+        self.owner, self.weight = owner[order], weights[order]
         self.first = np.searchsorted(terms[order], np.arange(n_terms + 1))
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest examples that share a term, best first; ties to lower places."""
-        return self.nearest_of_each([(terms, weights)], k, [skip])[0]
+        return self.nearest_of_each([(terms, weights)], k)[0]
 
-    def nearest_of_each(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int, skip: list[int] | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
-        """``nearest`` for several vectors at once."""
+    def nearest_of_each(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int, skip: list[np.ndarray] | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for several vectors at once, each without the examples to ``skip``."""
         if not self.blocks:
             return [(np.zeros(0, np.int64), np.zeros(0))] * len(vectors)
         size, width = len(vectors), self.blocks * BLOCK
@@ -131,53 +171,59 @@ class BlockMaxIndex:
         terms, weights = (np.concatenate(part) for part in zip(*vectors, strict=True))
         column = self.column[terms]
         often, rare = column >= 0, column < 0
-        wanted = np.zeros((size, len(self.common)))
+        wanted = np.zeros((size, self.common.shape[2]))
         wanted[row[often], column[often]] = weights[often]
         start = self.first[terms[rare]]
         n = self.first[terms[rare] + 1] - start
         at = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
         sums = np.bincount(np.repeat(row[rare] * width, n) + self.owner[at], np.repeat(weights[rare], n) * self.weight[at], size * width)
         sums = sums.astype(np.float64, copy=False).reshape(size, width)  # without any rarer term they are integers
-        for i, place in enumerate(skip or []):
-            if place >= 0:
-                sums[i, place] = -np.inf
-        # Sums over rarer terms are at most the cosines, so the k-th best block gives a least cosine.
-        tops = sums.reshape(size, self.blocks, BLOCK).max(2)
-        read = np.flatnonzero((tops + wanted @ self.most + 1e-9 >= _kth(tops, k)[:, None]).any(0))
-        places = (read[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        if len(read) == self.blocks:
-            cosines = sums + wanted @ self.common
-        else:
-            cosines = sums[:, places] + wanted @ self.common[:, places]
-        least = _kth(cosines.reshape(size, len(read), BLOCK).max(2), k) - 1e-9
+        for i, places in enumerate(skip or []):
+            sums[i, self.at[places]] = -np.inf
+        sums = sums.reshape(size, self.blocks, BLOCK)
+        bounds = sums.max(2) + wanted @ self.most + 1e-9
+        cosines = np.full(sums.shape, -np.inf)
+
+        def read(needed: np.ndarray) -> None:
+            self.read += int(needed.sum())
+            for block in np.flatnonzero(needed.any(0)):
+                rows = np.flatnonzero(needed[:, block])
+                cosines[rows, block] = sums[rows, block] + wanted[rows] @ self.common[block].T
+
+        first = np.zeros(bounds.shape, bool)
+        np.put_along_axis(first, np.argsort(-bounds, axis=1)[:, :FIRST_BLOCKS], True, axis=1)
+        read(first)
+        best = np.take_along_axis(cosines, np.flatnonzero(first.ravel()).reshape(size, -1, 1) % self.blocks, axis=1).reshape(size, -1)
+        least = np.maximum(np.partition(best, -k, axis=1)[:, -k], 0) if best.shape[1] >= k else np.zeros(size)
+        read(~first & (bounds >= least[:, None]))
+        self.seen += size * self.blocks
+
         found = []
-        for values, low in zip(cosines, least, strict=True):
+        for values, low in zip(cosines.reshape(size, width), least - 1e-9, strict=True):
             near = np.flatnonzero((values >= low) & (values > 0))
-            rounded = np.round(values[near], 9)
-            best = np.lexsort((near, -rounded))[:k]
-            found.append((places[near[best]], rounded[best]))
+            rounded, places = np.round(values[near], 9), self.place[near]
+            best = np.lexsort((places, -rounded))[:k]
+            found.append((places[best], rounded[best]))
         return found
 
 
-def _kth(values: np.ndarray, k: int) -> np.ndarray:
-    """The k-th largest value of each row, or 0 if there are fewer."""
-    return np.maximum(np.partition(values, -k, axis=1)[:, -k], 0) if values.shape[1] >= k else np.zeros(len(values))
-
-
 class Scorer:
-    """Weighted votes of the nearest examples, as calibrated probabilities."""
+    """Weighted votes of the nearest examples."""
 
-    def __init__(self, terms: list[str], idf: np.ndarray, rarest: float, examples: list[tuple[int, int, dict[int, int]]]):
+    def __init__(self, terms: list[str], idf: np.ndarray, rarest: float, examples: pa.Table):
+        """``examples``: doc_id, toxic, and the places and counts of its terms, by doc_id."""
         self.terms, self.idf, self.rarest = terms, idf, rarest
-        with_terms = [e for e in examples if e[2]]
-        without = [e[1] for e in examples if not e[2]]
-        self.prior = (sum(e[1] for e in examples) + 0.5) / (len(examples) + 1)
-        self.silent = (sum(without) + 0.5 * self.prior) / (len(without) + 0.5)
-        labels = np.array([e[1] for e in with_terms], np.float64)
-        vectors = [self.vector(e[2]) for e in with_terms]
-        self.index = BlockMaxIndex(vectors, labels, np.array([e[0] for e in with_terms], np.int64), len(terms))
-        votes = [v for at in range(0, len(vectors), BATCH) for v, _ in self.votes(vectors[at : at + BATCH], list(range(at, min(at + BATCH, len(vectors)))))]
-        self.steps, self.values = _rising_means(np.array(votes), labels)
+        labels, ids = examples["toxic"].to_numpy().astype(np.float64), examples["doc_id"].to_numpy()
+        sizes = pc.list_value_length(examples["terms"]).to_numpy()
+        places, counts = (pc.list_flatten(examples[c]).to_numpy() for c in ("terms", "counts"))
+        weights = (1 + np.log(counts)) * idf[places]
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        weights /= np.sqrt(np.bincount(owner, weights**2, len(sizes)))[owner]
+        self.prior = (labels.sum() + 0.5) / (len(labels) + 1)
+        self.silent = (labels[sizes == 0].sum() + 0.5 * self.prior) / ((sizes == 0).sum() + 0.5)
+        cuts = np.cumsum(sizes[sizes > 0])[:-1]
+        vectors = list(zip(np.split(places, cuts), np.split(weights, cuts), strict=True)) if len(places) else []
+        self.index = BlockMaxIndex(vectors, labels[sizes > 0], ids[sizes > 0], len(terms))
 
     def vector(self, counts: dict[int, int], unknown: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """Terms and weights of a text, scaled by the length that its unknown words add to."""
@@ -185,21 +231,20 @@ class Scorer:
         weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.idf[terms]
         return terms, weights / np.sqrt((weights**2).sum() + unknown * self.rarest**2)
 
-    def votes(self, vectors: list[tuple[np.ndarray, np.ndarray]], skip: list[int] | None = None) -> list[tuple[float, list[int]]]:
-        found = self.index.nearest_of_each(vectors, NEIGHBOURS, skip)
-        return [
-            (float(((c * self.index.labels[p]).sum() + self.prior * 0.1) / (c.sum() + 0.1)), self.index.ids[p[:3]].tolist()) for p, c in found
-        ]
+    def votes(self, texts: list[tuple[dict[int, int], float]], own: list[int] | None = None) -> list[tuple[float | None, list[int]]]:
+        """The vote on each text, by its counts, and the ids of its nearest examples; no vote without a known term.
 
-    def score(self, texts: list[tuple[dict[int, int], float]]) -> list[tuple[float, list[int]]]:
-        """Probability of being toxic, and the ids of the nearest examples, for each text's counts."""
-        scored: list[tuple[float, list[int]]] = [(float(self.silent), [])] * len(texts)
+        ``own`` names the example that each text is, which then has no say.
+        """
+        voted: list[tuple[float | None, list[int]]] = [(None, [])] * len(texts)
         known = [i for i, (counts, _) in enumerate(texts) if counts]
+        ids, labels = self.index.ids, self.index.labels
         for at in range(0, len(known), BATCH):
             part = known[at : at + BATCH]
-            for i, (vote, evidence) in zip(part, self.votes([self.vector(*texts[i]) for i in part]), strict=True):
-                scored[i] = (float(np.interp(vote, self.steps, self.values)) if len(self.steps) else vote), evidence
-        return scored
+            skip = [np.arange(*np.searchsorted(ids, [own[i], own[i] + 1])) for i in part] if own else None
+            for i, (p, c) in zip(part, self.index.nearest_of_each([self.vector(*texts[i]) for i in part], NEIGHBOURS, skip), strict=True):
+                voted[i] = float(((c * labels[p]).sum() + self.prior * 0.1) / (c.sum() + 0.1)), ids[p[:3]].tolist()
+        return voted
 
 
 def _rising_means(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -218,7 +263,7 @@ def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The labelled documents whose hashed ids come first, up to the limit."""
     once = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = once.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return stored(documents.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id"), "toxicity-examples")
 
 
 def _vocabulary(examples: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -275,17 +320,28 @@ def toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id") ->
             columns = [pa.array([[c[k] for c in row] for row in counts], pa.list_(pa.int32())) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), batch.column(1), *columns], ["doc_id", "toxic", "terms", "counts"])
 
+    # Bounded by MAX_EXAMPLES, like the votes on them below.
     table = examples.select("doc_id", "toxic", "text").mapInArrow(known, "doc_id long, toxic int, terms array<int>, counts array<int>").toArrow()
-    rows = sorted(zip(*(c.to_pylist() for c in table.columns), strict=True))
     idf, rarest = _frequencies(documents, words)
-    scorer = Scorer(terms, np.where(telling, EMPHASIS, 1.0) * idf, rarest, [(i, y, dict(zip(t, n, strict=True))) for i, y, t, n in rows])
-    shared = spark.sparkContext.broadcast(scorer)  # bounded by MAX_EXAMPLES
+    shared = spark.sparkContext.broadcast(Scorer(terms, np.where(telling, EMPHASIS, 1.0) * idf, rarest, table.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])))
+    silent = float(shared.value.silent)
+
+    def vote(batches):
+        find = Vocabulary(shared.value.terms)
+        for batch in batches:
+            counts = [(find(t.as_py())[0], 0.0) for t in batch.column(2)]
+            votes = [v for v, _ in shared.value.votes(counts, batch.column(0).to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(votes, pa.float64()), batch.column(1)], ["vote", "toxic"])
+
+    votes = examples.select("doc_id", "toxic", "text").mapInArrow(vote, "vote double, toxic int").where("vote is not null").toArrow()
+    steps, values = _rising_means(votes["vote"].to_numpy(), votes["toxic"].to_numpy().astype(np.float64))
 
     def score(batches):
         find = Vocabulary(shared.value.terms)
         for batch in batches:
-            scored = [s for at in range(0, batch.num_rows, BATCH) for s in shared.value.score([find(t.as_py()) for t in batch.column(1).slice(at, BATCH)])]
-            columns = [pa.array([s for s, _ in scored], pa.float64()), pa.array([e for _, e in scored], pa.list_(pa.int64()))]
+            voted = [v for at in range(0, batch.num_rows, BATCH) for v in shared.value.votes([find(t.as_py()) for t in batch.column(1).slice(at, BATCH)])]
+            scores = [silent if v is None else float(np.interp(v, steps, values)) if len(steps) else v for v, _ in voted]
+            columns = [pa.array(scores, pa.float64()), pa.array([e for _, e in voted], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), *columns], ["doc_id", "score", "evidence"])
 
     rows = documents.select(F.col(id_col).cast("long"), "text")

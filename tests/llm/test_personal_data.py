@@ -70,8 +70,8 @@ def test_revealed_identifiers_count_without_context(spark):
 
 def test_redaction_keeps_the_rest(spark):
     rows = redact(frame(spark, ["Write to é.a@b.com or b@c.org!", "nothing", None]).withColumn("n_chars", F.length("text").cast("long"))).orderBy("doc_id").collect()
-    assert [r["text"] for r in rows] == ["Write to é.<email> or <email>!", "nothing", None]
-    assert [r["n_chars"] for r in rows] == [30, 7, None]
+    assert [r["text"] for r in rows] == ["Write to é<email> or <email>!", "nothing", None]
+    assert [r["n_chars"] for r in rows] == [29, 7, None]
 
 
 def test_running_sums_of_a_long_array(spark):

@@ -31,13 +31,25 @@ def test_rare_terms_and_skipped_blocks_stay_exact():
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
     vectors = [(np.flatnonzero(r), r[r > 0]) for r in dense]
     index = BlockMaxIndex(vectors, np.zeros(1500), np.arange(1500), 400, common=40)
-    found = index.nearest_of_each(vectors[:5], 10, list(range(5)))
+    found = index.nearest_of_each(vectors[:5], 10, [np.array([i]) for i in range(5)])
     for i, (places, got) in enumerate(found):
         cosines = dense @ dense[i]
         cosines[i] = 0
         assert i not in places and np.allclose(got, np.sort(cosines)[::-1][:10]) and np.allclose(cosines[places], got)
 
 
+def test_blocks_that_cannot_hold_a_nearest_example_are_not_read():
+    rng = np.random.default_rng(8)
+    topics = rng.random((20, 60)) * (rng.random((20, 60)) < 0.2)
+    dense = topics[rng.integers(0, 20, 3000)] + rng.random((3000, 60)) * (rng.random((3000, 60)) < 0.03)
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    vectors = [(np.flatnonzero(r), r[r > 0]) for r in dense]
+    index = BlockMaxIndex(vectors, np.zeros(3000), np.arange(3000), 60)
+    for i, (_, got) in enumerate(index.nearest_of_each(vectors[:100], 10)):
+        assert np.allclose(got, np.sort(dense @ dense[i])[::-1][:10])
+    assert index.read < 0.5 * index.seen
+
+
 def test_copies_find_their_example_without_telling_words(spark):
     rng = random.Random(3)
     texts = [" ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(30)) for _ in range(60)]
