@@ -91,19 +91,28 @@ class Vocabulary:
         self.memo[word] = found = self.place.get(word, -1), [self.place[t] for t in stems if t in self.place]
         return found
 
+    def _memo(self) -> dict[str, tuple[int, list[int]]]:
+        if len(self.memo) > _MEMO:
+            self.memo.clear()
+        return self.memo
+
+    def distinct(self, text: str | None) -> list[int]:
+        """Places of the known terms of a text."""
+        memo = self._memo()
+        found = [memo.get(word) or self._places(word) for word in set(_WORD.findall((text or "").lower()))]
+        return [place for place, _ in found if place >= 0] + list({stem for _, stems in found for stem in stems})
+
     def __call__(self, text: str | None) -> tuple[dict[int, int], float]:
         """Counts by place of the term, and the summed squares of the unknown words' term frequencies."""
         found: dict[int, int] = {}
         unknown = 0.0
-        if len(self.memo) > _MEMO:
-            self.memo.clear()
-        memo = self.memo
+        memo = self._memo()
         for word, n in Counter(_WORD.findall((text or "").lower())).items():
             place, stems = memo.get(word) or self._places(word)
             if place >= 0:
                 found[place] = n
             else:
-                unknown += (1 + log(n)) ** 2
+                unknown += 1.0 if n == 1 else (1 + log(n)) ** 2
             for stem in stems:
                 found[stem] = found.get(stem, 0) + n
         return found, unknown
@@ -284,7 +293,7 @@ def _frequencies(documents: DataFrame, shared: Broadcast) -> tuple[np.ndarray, f
         find, seen, n = Vocabulary(shared.value), np.zeros(len(shared.value) + 1, np.int64), 0
         for batch in batches:
             for text in batch.column(0):
-                seen[list(find(text.as_py())[0])] += 1
+                seen[find.distinct(text.as_py())] += 1
                 n += 1
         seen[-1] = n
         places = np.flatnonzero(seen)
