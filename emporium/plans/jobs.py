@@ -7,6 +7,8 @@ database when ``fmt="table"``).  The returned DataFrame is lazy.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import baskets, quality
@@ -23,6 +25,7 @@ from emporium.plans import (
     models,
     payments,
     persons,
+    recommendations,
     reviews,
     sales,
     slices,
@@ -412,3 +415,8 @@ def browsing_sessions(spark, source, fmt="parquet"):
 def channel_attribution(spark, source, fmt="parquet"):
     c = curated(spark, source, fmt)
     return browsing.channel_attribution(c.orders, c.payments, read_table(spark, source, "site_events", fmt))
+
+
+def product_recommendations(spark, source, fmt="parquet", before=datetime(2023, 7, 1)):
+    events, products = (read_table(spark, source, name, fmt) for name in ("site_events", "products"))
+    return recommendations.product_recommendations(events, products, before)
