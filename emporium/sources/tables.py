@@ -104,17 +104,18 @@ def read_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet"
     return conform(raw, schema, name)
 
 
-def load_tables(spark: SparkSession, source: str, fmt: str = "parquet", lazy: bool = False) -> Tables:
+def load_tables(spark: SparkSession, source: str, fmt: str = "parquet", lazy: bool = False, multi_line: bool = False) -> Tables:
     """Read all five raw tables with their declared schemas; nothing is dropped.
 
     By default every table is opened and checked now, so a missing column
     fails at once.  With ``lazy=True`` a table is opened when a report first
     uses it (the same check then applies); a report touching two tables then
-    lists the files of two tables only.
+    lists the files of two tables only.  ``multi_line`` reads CSV files whose
+    quoted fields hold line breaks.
     """
     if lazy:
-        return Tables(**{name: partial(read_table, spark, source, name, fmt) for name in TABLE_NAMES})
-    return Tables(**{name: read_table(spark, source, name, fmt) for name in TABLE_NAMES})
+        return Tables(**{name: partial(read_table, spark, source, name, fmt, multi_line) for name in TABLE_NAMES})
+    return Tables(**{name: read_table(spark, source, name, fmt, multi_line) for name in TABLE_NAMES})
 
 
 def table_row_counts(tables: Tables) -> DataFrame:

@@ -11,10 +11,10 @@ from emporium.sources.schemas import TABLE_NAMES
 from sql_compare import spark_rows
 
 
-def _as_csv(spark, source, target, mutate=lambda name, df: df):
+def _as_csv(spark, source, target, mutate=lambda name, df: df, **options):
     t = load_tables(spark, source)
     for name, df in t.items():
-        mutate(name, df).coalesce(1).write.option("header", True).option(
+        mutate(name, df).coalesce(1).write.options(**options).option("header", True).option(
             "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"
         ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(
             f"{target}/{name}.csv"
@@ -52,6 +52,22 @@ def test_lazy_tables_open_on_first_use(spark, data_root, scratch):
         t.order_items
 
 
+@pytest.mark.parametrize("lazy", [False, True])
+def test_csv_fields_with_line_breaks(spark, data_root, scratch, lazy):
+    """The category and city with line breaks and quotes are made up for the test."""
+    broken = 'one "two"\nthree, four\r\n"five"'
+
+    def mutate(name, df):
+        column = {"products": "product_category_name", "shop_customers": "customer_city"}.get(name)
+        return df.withColumn(column, F.when(F.col(df.columns[0]) % 3 == 0, F.lit(broken)).otherwise(F.col(column))) if column else df
+
+    source = f"{data_root}/sf0.001"
+    _as_csv(spark, source, scratch, mutate, escape='"')
+    got, raw = load_tables(spark, scratch, "csv", lazy=lazy, multi_line=True), load_tables(spark, source)
+    for name in TABLE_NAMES:
+        assert spark_rows(got.get(name)) == spark_rows(mutate(name, raw.get(name)))
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "csv", "json", "orc"])
 def test_report_round_trip(spark, data_root, scratch, fmt):
     c = Curated(load_tables(spark, f"{data_root}/odd"))
