@@ -9,6 +9,8 @@ no white space.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,24 +29,54 @@ def _kind(value: Column) -> Column:
     return kind
 
 
+def _chains(needs: DataFrame) -> DataFrame:
+    """Calls with a single need: rows (conv_id, call_id, root, far).
+
+    ``root`` is the first call behind them with no or several needs, ``far`` the
+    number of calls on the way.  Each round doubles how far a call looks back, so
+    a chain of n calls takes log n rounds; calls in or behind a circle keep a root
+    that has one need itself.
+    """
+    single = needs.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"), F.first("needed").alias("root")).where("n = 1")
+    chains = stored(single.select(*KEY, "root", F.lit(1).cast("long").alias("far")), "chains")
+    longest = chains.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    for _ in range(longest.bit_length()):
+        onward = chains.select("conv_id", F.col("call_id").alias("root"), F.col("root").alias("next"), F.col("far").alias("more"))
+        further = chains.join(onward, ["conv_id", "root"], "left")
+        further = stored(further.select(*KEY, F.coalesce("next", "root").alias("root"), (F.col("far") + F.coalesce("more", F.lit(0))).alias("far"), F.col("next").isNotNull().alias("moved")), "chains")
+        chains = further.drop("moved")
+        if further.where("moved").isEmpty():
+            break
+    return chains
+
+
 def _steps(calls: DataFrame) -> DataFrame:
     """Rows (conv_id, call_id, step); a call in or behind a circle of needs has none.
 
-    Each round settles the calls whose needs are all settled, so there are as
-    many rounds as the longest chain is long.
+    Chains of single needs are shortened to their roots first.  Then each round
+    hands the steps of the calls settled last to the calls that need them, and
+    settles those with no open need left.
     """
     needs = calls.select(*KEY, F.explode("needs").alias("needed")).distinct()
     known = calls.select("conv_id", F.col("call_id").alias("needed"))
     needs = stored(needs.join(known, ["conv_id", "needed"]), "needs")  # a call that is not there holds up nothing
-    done = stored(calls.select(*KEY).join(needs.select(*KEY).distinct(), KEY, "left_anti").withColumn("step", F.lit(0)), "steps")
-    found, step = done, 0
-    while not done.isEmpty():
-        step += 1
-        met = needs.join(found.select("conv_id", F.col("call_id").alias("needed"), F.lit(1).alias("met")), ["conv_id", "needed"], "left")
-        ready = met.groupBy(*KEY).agg(F.count("met").alias("met"), F.count(F.lit(1)).alias("all")).where("met = all").select(*KEY)
-        done = stored(ready.join(found, KEY, "left_anti").withColumn("step", F.lit(step)), "steps")
-        found = found.union(done)
-    return found
+    chains = _chains(needs)
+    several = needs.groupBy(*KEY).agg(F.count(F.lit(1)).alias("open")).where("open > 1").withColumn("step", F.lit(0).cast("long"))
+    waiting = stored(several, "waiting")
+    links = needs.join(waiting.select(*KEY), KEY, "left_semi").join(chains.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"], "left")
+    links = stored(links.select(*KEY, F.coalesce("root", "needed").alias("root"), F.coalesce("far", F.lit(0)).alias("far")), "links")
+    ready = stored(calls.select(*KEY).join(needs.select(*KEY).distinct(), KEY, "left_anti").withColumn("step", F.lit(0).cast("long")), "steps")
+    settled = [ready]
+    while not waiting.isEmpty() and not ready.isEmpty():
+        met = links.join(ready.withColumnRenamed("call_id", "root"), ["conv_id", "root"])
+        met = met.groupBy(*KEY).agg(F.count(F.lit(1)).alias("met"), F.max(F.col("step") + F.col("far") + 1).alias("least"))
+        left = F.col("open") - F.coalesce("met", F.lit(0))
+        waiting = stored(waiting.join(met, KEY, "left").select(*KEY, left.alias("open"), F.greatest("step", "least").alias("step")), "waiting")
+        ready, waiting = waiting.where("open = 0").drop("open"), waiting.where("open > 0")
+        settled.append(ready)
+    roots = reduce(DataFrame.union, settled)
+    behind = chains.join(roots.withColumnRenamed("call_id", "root"), ["conv_id", "root"]).select(*KEY, (F.col("step") + F.col("far")).alias("step"))
+    return roots.union(behind)
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
