@@ -27,6 +27,8 @@ END_ID = 1
 GROUP_PIECES = 50_000
 # Words remembered, twice over.
 _MEMO = 800_000
+# Characters of text whose new words are tokenised together.
+_TOGETHER = 1 << 20
 # Marks that end a word, and letters whose case can be dropped one by one.
 _MARKS = ".,;:!?"
 _LETTERS = [chr(c) for c in range(ord("A"), 0x250) if chr(c).lower().isalpha()]
@@ -51,17 +53,22 @@ class WordTokens:
         self.ignores_case_and_marks = self._ids(given) == self._ids(plain)
 
     def __call__(self, text: str) -> bytes:
+        return next(self.each([text]))
+
+    def each(self, texts: list[str]) -> Iterator[bytes]:
+        """Token ids of several texts, whose new words are learnt together."""
         if len(self.memo) > _MEMO:
             self.memo, self.older = {}, self.memo
-        words, memo = text.encode().split(), self.memo
-        new = self._recall(set(words))
+        split, memo = [text.encode().split() for text in texts], self.memo
+        new = self._recall(set().union(*split))
         if new and self.ignores_case_and_marks:
             parts = {w: self._parts(w.decode()) for w in new}
             self._learn(self._recall({p for both in parts.values() for p in both if p}))
             memo.update((w, memo[stem] + memo[marks] if marks else memo[stem]) for w, (stem, marks) in parts.items())
         else:
             self._learn(new)
-        return b"".join(map(memo.__getitem__, words))
+        for words in split:
+            yield b"".join(map(memo.__getitem__, words))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -98,13 +105,27 @@ def word_tokens(path: str) -> WordTokens:
     return WordTokens(path)
 
 
+def _together(texts: pa.Array) -> Iterator[list[str]]:
+    """Cut a column into lists of about a million characters; NULLs are empty."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py() or "")
+        size += len(held[-1])
+        if size > _TOGETHER:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def _pieces(path: str, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, end = word_tokens(path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             ids, piece, start, size, crc = [], [], [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                data = tokens(text.as_py() or "") + end
+            found = (data for texts in _together(batch.column(1)) for data in tokens.each(texts))
+            for doc_id, data in zip(batch.column(0).to_pylist(), found, strict=True):
+                data += end
                 for k, at in enumerate(range(0, len(data), 4 * length)):
                     part = data[at : at + 4 * length]
                     ids.append(doc_id)
