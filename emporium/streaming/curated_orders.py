@@ -1,275 +1,56 @@
-"""A keyed curated orders table kept current batch by batch (merge on read).
+"""The curated orders table, one current row per order, kept current batch by batch.
 
-The table lives in a folder with two parts, both written per batch id:
-
-* ``snapshots/batch=<id>``: the raw order rows of that batch, bucketed by
-  ``order_id`` so that lookups of a few orders read few files;
-* ``changes/batch=<id>``: for every order the batch touched, its current row
-  chosen by :func:`~emporium.operators.curation.clean_orders` over all raw
-  rows seen up to that batch, ``n_rows`` included, bucketed like the
-  snapshots.
-
-The current table is the latest change of each order.  Writing a batch
-replaces exactly that batch's folders, so re-applying a batch (after a crash
-or on purpose) changes nothing, and the result does not depend on how rows
-were split into batches or in which order the batches came.  A small commit
-log records finished batch ids, so a restarted run resumes with the next.
-
-Batch folders pile up, and the current table is a latest-per-key pass over
-all of them.  :func:`compact_orders` folds every batch up to an id into one
-base, ``compacted/upto=<id>`` (distinct raw rows and one current row per
-order, bucketed the same way), and records it in a second log.  Readers then
-take the newest recorded base and only the batches after it; partition
-pruning skips the older batch folders.  A base is recorded only after it is
-fully written, so a crash mid-compaction leaves readers on the previous
-state.  Removing the batch folders a base covers is left to the owner's
-retention policy.
+Raw rows are stored once each (see :mod:`~emporium.streaming.order_rows`).
+The current rows of the buckets that a batch touches are chosen anew from them
+by :func:`~emporium.operators.curation.clean_orders` and replace those buckets
+of the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from emporium.operators.curation import ORDER_COLUMNS, clean_orders
+from emporium.operators.curation import clean_orders
 from emporium.sources.schemas import SHOP_ORDERS
+from emporium.streaming.order_rows import add_rows, bucket_of, finish_batch, finished_batches, read_buckets, replace_buckets, stored_rows
 
-# Hash buckets of order_id in the stores: lookups of a few orders read only their buckets.
-# More buckets prune better on large tables but mean more folders to list per batch.
-BUCKETS = 16
-ROWS_PER_FILE = 2_000_000
-# A stream folds its batches into a new base after so many of them.
-COMPACT_EVERY = 20
-CURATED_COLUMNS = ORDER_COLUMNS + ["n_rows"]
-_COMMIT_SCHEMA = StructType([StructField("batch", LongType(), False)])
-
-
-def _bucket(col: str = "order_id") -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int")
-
-
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.option("basePath", path).parquet(path)
-    except Exception as err:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def base_batch(spark: SparkSession, table_dir: str, upto: int | None = None) -> int | None:
-    """The newest recorded compaction covering no batch after ``upto`` (one number)."""
-    log = _read(spark, f"{table_dir}/compactions", _COMMIT_SCHEMA)
-    if upto is not None:
-        log = log.where(F.col("batch") <= upto)
-    return log.agg(F.max("batch")).first()[0]
-
-
-def _store(spark: SparkSession, table_dir: str, part: str, schema: StructType, upto: int | None) -> DataFrame:
-    """Rows of one store as of ``upto``: the newest base, then the batches after it."""
-    casts = {"bucket": "int", "batch": "bigint"}
-    typed = [F.col(f.name).cast(casts[f.name]) if f.name in casts else F.col(f.name) for f in schema.fields]
-    df = _read(spark, f"{table_dir}/{part}", schema)
-    if upto is not None:
-        df = df.where(F.col("batch") <= upto)
-    base = base_batch(spark, table_dir, upto)
-    if base is None:
-        return df.select(*typed)
-    folded = _read(spark, f"{table_dir}/compacted/upto={base}/{part}", schema).withColumn("batch", F.lit(base))
-    return folded.select(*typed).unionByName(df.where(F.col("batch") > base).select(*typed))
-
+CURATED = StructType([*SHOP_ORDERS.fields, StructField("n_rows", LongType())])
 
-def snapshots(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
-    schema = StructType(SHOP_ORDERS.fields + [StructField("bucket", LongType()), StructField("batch", LongType())])
-    return _store(spark, table_dir, "snapshots", schema, upto)
 
+def current_orders(spark: SparkSession, table_dir: str, buckets: Iterable[int] | None = None) -> DataFrame:
+    """The curated table, or the given buckets of it."""
+    return read_buckets(spark, f"{table_dir}/current", CURATED, buckets).select(CURATED.fieldNames())
 
-def changes(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
-    schema = StructType(
-        SHOP_ORDERS.fields
-        + [StructField("n_rows", LongType()), StructField("bucket", LongType()), StructField("batch", LongType())]
-    )
-    return _store(spark, table_dir, "changes", schema, upto)
-
-
-def committed_batches(spark: SparkSession, table_dir: str) -> set[int]:
-    """Ids of batches fully merged (a handful of numbers)."""
-    log = _read(spark, f"{table_dir}/commits", _COMMIT_SCHEMA)
-    return {r.batch for r in log.select("batch").distinct().collect()}
-
-
-def with_bucket(keys: DataFrame) -> DataFrame:
-    """Order ids with their storage bucket, for lookups that read only matching buckets."""
-    return keys.select("order_id").where(F.col("order_id").isNotNull()).distinct().withColumn("bucket", _bucket())
-
-
-def rows_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows of the given orders (see :func:`with_bucket`).
 
-    The buckets these orders fall in, at most ``BUCKETS`` numbers, go into the
-    filter as values, so the scan opens no other bucket's files.
-    """
-    buckets = [r.bucket for r in keys.select("bucket").distinct().collect()]
-    return rows.where(F.col("bucket").isin(buckets)).join(keys, ["bucket", "order_id"], "left_semi")
-
-
-def current_orders(
-    spark: SparkSession, table_dir: str, upto: int | None = None, only: DataFrame | None = None
-) -> DataFrame:
-    """The curated table: one row per order, its latest change.
-
-    ``only`` (order ids with buckets, see :func:`with_bucket`) restricts the
-    read to those orders' buckets.
-    """
-    latest = Window.partitionBy("order_id").orderBy(F.col("batch").desc())
-    rows = changes(spark, table_dir, upto)
-    if only is not None:
-        rows = rows_of(rows, only)
-    return (
-        rows.withColumn("_r", F.row_number().over(latest))
-        .where(F.col("_r") == 1)
-        .select(*ORDER_COLUMNS, F.col("n_rows").cast("bigint"))
-    )
+def merge_orders(spark: SparkSession, table_dir: str, rows: DataFrame, batch_id: int) -> list[int]:
+    """Merge one batch of raw order rows; returns the buckets it touched.  Merging a batch again changes nothing."""
+    buckets = add_rows(spark, table_dir, SHOP_ORDERS, rows, batch_id)
+    if buckets:
+        current = clean_orders(stored_rows(spark, table_dir, SHOP_ORDERS, buckets))
+        replace_buckets(current.withColumn("bucket", bucket_of()), f"{table_dir}/current")
+    return buckets
 
 
-def _spread(files_per_bucket: int) -> F.Column:
-    """A second hash of ``order_id``, independent of the bucket, to split a bucket over tasks."""
-    return F.pmod(F.xxhash64(F.lit("spread"), "order_id"), F.lit(files_per_bucket))
-
-
-def _by_bucket(df: DataFrame, files_per_bucket: int) -> DataFrame:
-    """Rows laid out so each task writes one bucket's share: ``files_per_bucket`` files per bucket."""
-    return df.repartition(BUCKETS * files_per_bucket, "bucket", _spread(files_per_bucket))
-
-
-def files_for(rows: DataFrame) -> int:
-    """Files per bucket that keep each at about ``ROWS_PER_FILE`` rows."""
-    return 1 + rows.count() // (BUCKETS * ROWS_PER_FILE)
-
-
-def merge_orders(
-    spark: SparkSession, table_dir: str, rows: DataFrame, batch_id: int, files_per_bucket: int | None = None
-) -> DataFrame:
-    """Merge one batch of raw order rows; returns the batch's changed current rows.
-
-    The batch's snapshot and change folders are replaced, so the merge is
-    idempotent.  Only orders present in the batch are recomputed, reading
-    their earlier snapshots through the ``order_id`` buckets.  By default the
-    number of files, and of tasks that write them, grows with the batch.
-    """
-    raw = rows.select(ORDER_COLUMNS).where(F.col("order_id").isNotNull())
-    files_per_bucket = files_per_bucket or files_for(raw)
-    (
-        _by_bucket(raw.withColumn("bucket", _bucket()), files_per_bucket)
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(f"{table_dir}/snapshots/batch={batch_id}")
-    )
-    touched = with_bucket(_read(spark, f"{table_dir}/snapshots/batch={batch_id}", SHOP_ORDERS))
-    history = rows_of(snapshots(spark, table_dir, upto=batch_id), touched)
-    current = clean_orders(history.select(ORDER_COLUMNS))
-    (
-        _by_bucket(current.withColumn("bucket", _bucket()), files_per_bucket)
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(f"{table_dir}/changes/batch={batch_id}")
-    )
-    spark.createDataFrame([(batch_id,)], _COMMIT_SCHEMA).write.mode("append").parquet(f"{table_dir}/commits")
-    changed = StructType(SHOP_ORDERS.fields + [StructField("n_rows", LongType())])
-    return _read(spark, f"{table_dir}/changes/batch={batch_id}", changed).drop("bucket")
-
-
-def fold_rows(rows: DataFrame, folder: str, files_per_bucket: int) -> None:
-    """Write stored rows once each, in their buckets, with one shuffle."""
-    (
-        rows.withColumn("_spread", _spread(files_per_bucket))
-        .repartition(BUCKETS * files_per_bucket, "bucket", "_spread")
-        .dropDuplicates()
-        .drop("_spread")
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(folder)
-    )
-
-
-def compact_orders(
-    spark: SparkSession, table_dir: str, upto: int | None = None, files_per_bucket: int = 1
-) -> int | None:
-    """Fold batches ``0..upto`` (default: all committed) into one recorded base; returns ``upto``.
-
-    Every batch up to ``upto`` must be committed.  Raw rows are kept once
-    each (later merges recompute an order from them) and the current row of
-    each order is kept with its ``n_rows``.  Each store is written with one
-    shuffle, on ``(bucket, spread)``: ``files_per_bucket`` spreads a bucket
-    over that many tasks and files, to be sized so files stay a few hundred
-    megabytes.  Re-running a compaction rewrites the same base.
-    """
-    done = committed_batches(spark, table_dir)
-    if upto is None:
-        if not done:
-            return None
-        upto = max(done)
-    missing = set(range(upto + 1)) - done
-    if missing:
-        raise ValueError(f"cannot compact up to batch {upto}: batches {sorted(missing)[:5]} are not committed")
-    parts = BUCKETS * files_per_bucket
-    spread = _spread(files_per_bucket)
-    target = f"{table_dir}/compacted/upto={upto}"
-
-    fold_rows(snapshots(spark, table_dir, upto).drop("batch"), f"{target}/snapshots", files_per_bucket)
-    latest = Window.partitionBy("bucket", "_spread", "order_id").orderBy(F.col("batch").desc())
-    rows = changes(spark, table_dir, upto).withColumn("_spread", spread)
-    (
-        rows.repartition(parts, "bucket", "_spread")
-        .withColumn("_r", F.row_number().over(latest))
-        .where(F.col("_r") == 1)
-        .select(*ORDER_COLUMNS, F.col("n_rows").cast("bigint"), "bucket")
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(f"{target}/changes")
-    )
-    spark.createDataFrame([(upto,)], _COMMIT_SCHEMA).write.mode("append").parquet(f"{table_dir}/compactions")
-    return upto
-
-
-def upsert_batches(
-    spark: SparkSession, table_dir: str, batches: list[DataFrame], compact_every: int | None = None
-) -> DataFrame:
-    """Merge batches in order, skipping those already committed; returns the curated table.
-
-    With ``compact_every = k``, the store is compacted after every ``k``-th batch.
-    """
-    done = committed_batches(spark, table_dir)
+def upsert_batches(spark: SparkSession, table_dir: str, batches: list[DataFrame]) -> DataFrame:
+    """Merge batches in order, going on after those already finished; returns the curated table."""
+    done = finished_batches(spark, table_dir)
     for batch_id, rows in enumerate(batches):
         if batch_id not in done:
             merge_orders(spark, table_dir, rows, batch_id)
-            if compact_every and (batch_id + 1) % compact_every == 0:
-                compact_orders(spark, table_dir, batch_id, files_for(snapshots(spark, table_dir, batch_id)))
+            finish_batch(spark, table_dir, batch_id)
     return current_orders(spark, table_dir)
 
 
-def stream_orders(
-    spark: SparkSession,
-    order_stream: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
-    compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
+def stream_orders(spark: SparkSession, order_stream: DataFrame, table_dir: str, checkpoint_dir: str) -> DataFrame:
     """Keep the curated table current from a stream of raw order rows, until the input is drained.
 
-    The stream's checkpoint keeps the progress; its batch ids are the merge
-    batch ids, and a replayed batch overwrites its own folders.  The store is
-    compacted after every ``compact_every``-th batch.
+    The stream's checkpoint keeps the progress; a batch that was cut short is merged again.
     """
-
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        merge_orders(spark, table_dir, rows, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            compact_orders(spark, table_dir, batch_id, files_for(snapshots(spark, table_dir, batch_id)))
-
     query = (
-        order_stream.writeStream.foreachBatch(apply)
+        order_stream.writeStream.foreachBatch(lambda rows, batch_id: merge_orders(spark, table_dir, rows, batch_id) and None)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

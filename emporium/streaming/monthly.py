@@ -1,173 +1,90 @@
-"""The monthly delivered revenue table, maintained incrementally from batches of rows.
-
-Orders and payments arrive together in numbered batches (from a stream or a
-batch loop).  Every order contributes to at most one month: one order and
-its payment total when it is currently delivered and has payment rows.  For
-each batch only the orders it touches (new order rows or new payment rows)
-are looked up, through the ``order_id`` buckets of the stores: their
-contribution before the batch is subtracted and their contribution after it
-added.  The resulting per-month deltas are applied to the small monthly
-state, whose new version for each touched month is written under the batch
-id.  Sums are exact decimals, so the state after any sequence of batches
-equals the monthly report over all rows seen, whatever the split, and
-re-applying a batch writes the same version again.
+"""The monthly delivered revenue table, kept current from batches of orders and payments.
+
+Every order belongs to one bucket, so each bucket has its own monthly sums.  A
+batch computes the sums of the buckets it touches anew from the stored rows,
+adds up the months over all buckets (a few rows each) and replaces the months
+that changed.  Nothing depends on the split or order of the batches, and
+applying one again changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from emporium.functions.measures import MONEY, month_of
+from emporium.operators.curation import delivered_orders
 from emporium.sources.schemas import ORDER_PAYMENTS, SHOP_ORDERS
-from emporium.streaming.curated_orders import (
-    _bucket,
-    _by_bucket,
-    _COMMIT_SCHEMA,
-    _read,
-    _store,
-    COMPACT_EVERY,
-    committed_batches,
-    compact_orders,
-    current_orders,
-    files_for,
-    fold_rows,
-    merge_orders,
-    rows_of,
-    snapshots,
-    with_bucket,
-)
+from emporium.streaming.curated_orders import current_orders, merge_orders
+from emporium.streaming.order_rows import add_rows, bucket_of, finish_batch, finished_batches, read_buckets, read_rows, replace_buckets, stored_rows
 
-_STATE_SCHEMA = StructType(
-    [
-        StructField("order_month", StringType()),
-        StructField("orders", LongType()),
-        StructField("revenue", DecimalType(38, 2)),
-        StructField("values", LongType()),
-        StructField("batch", LongType()),
-    ]
+# ``values`` counts the payments whose value is known.
+SUMS = StructType(
+    [StructField("order_month", StringType()), StructField("orders", LongType()), StructField("revenue", DecimalType(38, 2)), StructField("values", LongType())]
 )
 
 
-_PAYMENT_STORE = StructType(ORDER_PAYMENTS.fields + [StructField("bucket", LongType()), StructField("batch", LongType())])
-
-
-def stored_payments(spark: SparkSession, base: str, upto: int, only: DataFrame) -> DataFrame:
-    """Payment rows of the given orders stored up to a batch, copies counted once."""
-    rows = rows_of(_store(spark, base, "payments", _PAYMENT_STORE, upto), only)
-    return rows.select([f.name for f in ORDER_PAYMENTS.fields]).dropDuplicates()
-
-
-def compact_months(spark: SparkSession, base: str, upto: int) -> None:
-    """Fold the order and payment stores up to a batch into one recorded base each."""
-    orders_dir = f"{base}/orders"
-    compact_orders(spark, orders_dir, upto, files_for(snapshots(spark, orders_dir, upto)))
-    payments = _store(spark, base, "payments", _PAYMENT_STORE, upto).drop("batch")
-    fold_rows(payments, f"{base}/compacted/upto={upto}/payments", files_for(payments))
-    spark.createDataFrame([(upto,)], _COMMIT_SCHEMA).write.mode("append").parquet(f"{base}/compactions")
-
-
-def contributions(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per month: what the given orders add (delivered orders with payment rows)."""
-    paid = payments.groupBy("order_id").agg(
-        F.sum("payment_value").alias("paid"), F.count("payment_value").alias("values")
-    )
+def bucket_sums(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Delivered orders with payment rows and their money, per bucket and month."""
+    paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"), F.count("payment_value").alias("values"))
     return (
-        orders.where(F.col("order_status") == "delivered")
+        delivered_orders(orders)
         .join(paid, "order_id")
-        .groupBy(month_of("order_purchase_timestamp").alias("order_month"))
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY).alias("revenue"),
-            F.sum("values").alias("values"),
-        )
+        .groupBy(bucket_of().alias("bucket"), month_of("order_purchase_timestamp").alias("order_month"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("paid").cast(MONEY).alias("revenue"), F.sum("values").alias("values"))
     )
 
 
-def monthly_state(spark: SparkSession, base: str, upto: int | None = None) -> DataFrame:
-    """Latest stored version of each month (a few rows per month and batch)."""
-    versions = _read(spark, f"{base}/monthly", _STATE_SCHEMA)
-    if upto is not None:
-        versions = versions.where(F.col("batch") <= upto)
-    latest = Window.partitionBy("order_month").orderBy(F.col("batch").desc())
-    return versions.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r", "batch")
+def _stored_months(spark: SparkSession, base: str) -> DataFrame:
+    return read_rows(spark, f"{base}/months", SUMS)
+
+
+def _replace_changed_months(spark: SparkSession, base: str) -> None:
+    """Add up all buckets and replace the months whose sums differ from the stored ones."""
+    names = SUMS.fieldNames()[1:]
+    sums = read_buckets(spark, f"{base}/sums", SUMS).groupBy("order_month").agg(*[F.sum(n).alias(n) for n in names])
+    same_month = F.col("new.order_month").eqNullSafe(F.col("old.order_month"))
+    both = sums.alias("new").join(_stored_months(spark, base).alias("old"), same_month, "full_outer")
+    changed = both.where(~(F.struct(*[f"new.{n}" for n in names]).eqNullSafe(F.struct(*[f"old.{n}" for n in names]))))
+    # A month that lost all its orders stays, with none.
+    rows = changed.select(F.coalesce("new.order_month", "old.order_month"), F.coalesce("new.orders", F.lit(0)), "new.revenue", F.coalesce("new.values", F.lit(0)))
+    months = spark.createDataFrame(rows.collect(), SUMS)  # one row a month at most
+    months.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(f"{base}/months")
 
 
 def monthly_table(spark: SparkSession, base: str) -> DataFrame:
     """The monthly report: months with delivered paid orders, revenue NULL when no value is known."""
     return (
-        monthly_state(spark, base)
+        _stored_months(spark, base)
         .where(F.col("orders") > 0)
         .select(
             "order_month",
-            F.col("orders").cast("bigint").alias("total_orders"),
+            F.col("orders").alias("total_orders"),
             F.when(F.col("values") > 0, F.col("revenue")).cast(MONEY).alias("monthly_revenue"),
         )
         .orderBy("order_month")
     )
 
 
-def merge_month_batch(
-    spark: SparkSession, base: str, order_rows: DataFrame, payment_rows: DataFrame, batch_id: int
-) -> None:
-    """Apply one batch of raw order and payment rows to the stores and the monthly state."""
-    orders_dir = f"{base}/orders"
-    payment_cols = [f.name for f in ORDER_PAYMENTS.fields]
-    touched = with_bucket(order_rows.select("order_id").unionByName(payment_rows.select("order_id")))
-    touched_dir = f"{base}/touched/batch={batch_id}"
-    touched.write.mode("overwrite").parquet(touched_dir)
-    touched = spark.read.parquet(touched_dir)
-
-    before = contributions(
-        current_orders(spark, orders_dir, batch_id - 1, touched),
-        stored_payments(spark, base, batch_id - 1, touched),
-    )
-    # Materialised before the stores change, so a lazy plan cannot see the new rows.
-    before_dir = f"{base}/before/batch={batch_id}"
-    before.write.mode("overwrite").parquet(before_dir)
-
-    merge_orders(spark, orders_dir, order_rows, batch_id)
-    (
-        _by_bucket(payment_rows.select(payment_cols).withColumn("bucket", _bucket()), files_for(payment_rows))
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(f"{base}/payments/batch={batch_id}")
-    )
-    after = contributions(
-        current_orders(spark, orders_dir, batch_id, touched),
-        stored_payments(spark, base, batch_id, touched),
-    )
-    negated = spark.read.parquet(before_dir).select(
-        "order_month", -F.col("orders"), -F.col("revenue"), -F.col("values")
-    ).toDF("order_month", "orders", "revenue", "values")
-    delta = after.unionByName(negated).groupBy("order_month").agg(
-        F.sum("orders").alias("d_orders"), F.sum("revenue").alias("d_revenue"), F.sum("values").alias("d_values")
-    )
-    old = monthly_state(spark, base, batch_id - 1)
-    new = delta.join(old, "order_month", "left").select(
-        "order_month",
-        (F.coalesce(F.col("orders"), F.lit(0)) + F.col("d_orders")).cast("bigint").alias("orders"),
-        (F.coalesce(F.col("revenue"), F.lit(0)) + F.col("d_revenue")).cast(MONEY).alias("revenue"),
-        (F.coalesce(F.col("values"), F.lit(0)) + F.col("d_values")).cast("bigint").alias("values"),
-    )
-    new.write.mode("overwrite").parquet(f"{base}/monthly/batch={batch_id}")
-    spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").parquet(f"{base}/commits")
+def merge_month_batch(spark: SparkSession, base: str, order_rows: DataFrame, payment_rows: DataFrame, batch_id: int) -> None:
+    """Apply one batch of raw order and payment rows to the stored rows and the monthly table."""
+    orders_dir, payments_dir = f"{base}/orders", f"{base}/payments"
+    buckets = {*merge_orders(spark, orders_dir, order_rows, batch_id), *add_rows(spark, payments_dir, ORDER_PAYMENTS, payment_rows, batch_id)}
+    if not buckets:
+        return
+    sums = bucket_sums(current_orders(spark, orders_dir, buckets), stored_rows(spark, payments_dir, ORDER_PAYMENTS, buckets))
+    replace_buckets(sums, f"{base}/sums")
+    _replace_changed_months(spark, base)
 
 
-def refresh_batches(
-    spark: SparkSession, base: str, batches: list[tuple[DataFrame, DataFrame]], compact_every: int = COMPACT_EVERY
-) -> DataFrame:
-    """Apply (orders, payments) batches in order, resuming after the last committed one.
-
-    The stores are compacted after every ``compact_every``-th batch.
-    """
-    done = committed_batches(spark, base)
-    for batch_id, (orders_rows, payment_rows) in enumerate(batches):
+def refresh_batches(spark: SparkSession, base: str, batches: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Apply (orders, payments) batches in order, going on after those already finished; returns the monthly table."""
+    done = finished_batches(spark, base)
+    for batch_id, (order_rows, payment_rows) in enumerate(batches):
         if batch_id not in done:
-            merge_month_batch(spark, base, orders_rows, payment_rows, batch_id)
-            if (batch_id + 1) % compact_every == 0:
-                compact_months(spark, base, batch_id)
+            merge_month_batch(spark, base, order_rows, payment_rows, batch_id)
+            finish_batch(spark, base, batch_id)
     return monthly_table(spark, base)
 
 
@@ -178,25 +95,13 @@ def tagged_stream(order_stream: DataFrame, payment_stream: DataFrame) -> DataFra
     return o.unionByName(p, allowMissingColumns=True)
 
 
-def stream_monthly(
-    spark: SparkSession,
-    order_stream: DataFrame,
-    payment_stream: DataFrame,
-    base: str,
-    checkpoint_dir: str,
-    compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
-    """Keep the monthly table current from order and payment streams, until both are drained.
-
-    The stores are compacted after every ``compact_every``-th batch.
-    """
+def stream_monthly(spark: SparkSession, order_stream: DataFrame, payment_stream: DataFrame, base: str, checkpoint_dir: str) -> DataFrame:
+    """Keep the monthly table current from order and payment streams, until both are drained."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        orders = batch.where(F.col("kind") == "order").select([f.name for f in SHOP_ORDERS.fields])
-        payments = batch.where(F.col("kind") == "payment").select([f.name for f in ORDER_PAYMENTS.fields])
+        orders = batch.where(F.col("kind") == "order").select(SHOP_ORDERS.fieldNames())
+        payments = batch.where(F.col("kind") == "payment").select(ORDER_PAYMENTS.fieldNames())
         merge_month_batch(spark, base, orders, payments, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            compact_months(spark, base, batch_id)
 
     query = (
         tagged_stream(order_stream, payment_stream)

@@ -1,4 +1,4 @@
-"""Cases at the edges of what the jobs promise: odd text, long histories, large orders and batches."""
+"""Cases at the edges of what the jobs promise: odd text, long histories and large orders."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from emporium.operators.baskets import frequent_category_sets
 from emporium.plans import approx, models
 from emporium.sources.tables import read_table
 from emporium.sources.writer import read_report, write_report
-from emporium.streaming import curated_orders
 
 ORDERS = (
     "order_id bigint, customer_id bigint, order_status string, order_purchase_timestamp timestamp_ntz, "
@@ -64,11 +63,3 @@ def test_large_orders_make_few_sets(spark):
 def test_approximate_top_sellers_reads_once_without_python(spark, data_root):
     plan = approx.approx_top_sellers(spark.read.parquet(f"{data_root}/sf0.001/order_items.parquet"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and "Python" not in plan and "Pandas" not in plan
-
-
-def test_write_tasks_grow_with_the_batch(spark, scratch, monkeypatch):
-    monkeypatch.setattr(curated_orders, "ROWS_PER_FILE", 20)
-    when = datetime(2022, 1, 1)
-    rows = spark.createDataFrame([(i, i, "created", when, None, None) for i in range(2000)], ORDERS)
-    curated_orders.merge_orders(spark, scratch, rows, 0)
-    assert len(spark.read.parquet(f"{scratch}/snapshots/batch=0").inputFiles()) > 32

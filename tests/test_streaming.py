@@ -1,13 +1,17 @@
 """Laws of the stream-maintained tables: splits, order and replays of batches change nothing."""
 
 import os
+from datetime import datetime
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from emporium.operators.curation import clean_orders
 from emporium.plans import jobs
+from emporium.sources.schemas import ORDER_PAYMENTS, SHOP_ORDERS
 from emporium.sources.tables import load_tables
-from emporium.streaming import curated_orders, ingest, monthly
+from emporium.streaming import curated_orders, ingest, monthly, order_rows
 
 from sql_compare import spark_rows
 
@@ -33,42 +37,25 @@ def test_upsert_resumes_after_a_stop(spark, data_root, scratch):
     orders = load_tables(spark, f"{data_root}/sf0.001").shop_orders
     batches = _split(orders, 3)
     curated_orders.upsert_batches(spark, scratch, batches[:2])
-    assert curated_orders.committed_batches(spark, scratch) == {0, 1}
+    assert curated_orders.finished_batches(spark, scratch) == {0, 1}
     done = curated_orders.upsert_batches(spark, scratch, batches)
     assert spark_rows(done) == spark_rows(clean_orders(orders))
 
 
-def test_compaction_keeps_the_table_and_later_merges(spark, data_root, scratch):
-    orders = load_tables(spark, f"{data_root}/odd").shop_orders
-    want = spark_rows(clean_orders(orders))
-    batches = _split(orders, 5)
-    got = curated_orders.upsert_batches(spark, scratch, batches, compact_every=2)
-    assert spark_rows(got) == want
-    assert curated_orders.base_batch(spark, scratch) == 3
-    assert curated_orders.base_batch(spark, scratch, upto=2) == 1
-    # an earlier state is still readable, and a replayed old batch changes nothing
-    first_two = spark_rows(clean_orders(batches[0].unionByName(batches[1])))
-    assert spark_rows(curated_orders.current_orders(spark, scratch, upto=1)) == first_two
-    curated_orders.merge_orders(spark, scratch, batches[2], 2, files_per_bucket=2)
-    assert spark_rows(curated_orders.current_orders(spark, scratch)) == want
-    assert curated_orders.compact_orders(spark, scratch, files_per_bucket=3) == 4
-    assert spark_rows(curated_orders.current_orders(spark, scratch)) == want
-    raw = curated_orders.snapshots(spark, scratch)
-    assert raw.count() == orders.where(F.col("order_id").isNotNull()).distinct().count()
-
-
-def test_compaction_needs_every_batch_committed(spark, data_root, scratch):
+def test_a_merge_that_died_while_replacing_buckets_loses_nothing(spark, data_root, scratch, monkeypatch):
     orders = load_tables(spark, f"{data_root}/sf0.001").shop_orders
-    batches = _split(orders, 3)
-    curated_orders.merge_orders(spark, scratch, batches[0], 0)
-    curated_orders.merge_orders(spark, scratch, batches[2], 2, files_per_bucket=2)
-    try:
-        curated_orders.compact_orders(spark, scratch)
-    except ValueError as err:
-        assert "[1]" in str(err)
-    else:
-        raise AssertionError("compaction over a missing batch must fail")
-    assert curated_orders.base_batch(spark, scratch) is None
+    batches, replace = _split(orders, 3), order_rows.replace_buckets
+    curated_orders.upsert_batches(spark, scratch, batches[:1])
+
+    def die(rows, folder):
+        replace(rows.dropDuplicates(["bucket"]), folder)  # all but one row of each bucket are gone
+        raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(order_rows, "replace_buckets", die)
+    with pytest.raises(RuntimeError):
+        curated_orders.upsert_batches(spark, scratch, batches)
+    monkeypatch.setattr(order_rows, "replace_buckets", replace)
+    assert spark_rows(curated_orders.upsert_batches(spark, scratch, batches)) == spark_rows(clean_orders(orders))
 
 
 def test_monthly_refresh_matches_the_batch_report(spark, data_root, scratch):
@@ -96,26 +83,39 @@ def test_bronze_ingest_survives_a_restart(spark, data_root, scratch):
     assert os.path.isdir(f"{scratch}/ckpt/order_items")
 
 
-def test_a_small_batch_reads_only_its_buckets(spark, data_root, scratch):
+def _files(spark, folder):
+    return set(spark.read.parquet(folder).inputFiles())
+
+
+def test_a_small_batch_rewrites_only_its_buckets(spark, data_root, scratch):
     orders = load_tables(spark, f"{data_root}/sf0.001").shop_orders
-    curated_orders.upsert_batches(spark, scratch, _split(orders, 2), compact_every=2)
-    two = orders.where(F.col("order_id").isNotNull()).select("order_id").distinct().orderBy("order_id").limit(2)
-    keys = spark.createDataFrame(curated_orders.with_bucket(two).collect())
-    buckets = {r.bucket for r in keys.collect()}
-    read = curated_orders.rows_of(curated_orders.snapshots(spark, scratch), keys)
-    plan = read._jdf.queryExecution().executedPlan().toString()
-    assert 1 <= len(buckets) <= 2
-    filters = [line for line in plan.splitlines() if "PartitionFilters" in line and "bucket" in line]
-    assert filters and all(f"{b}" in line.split("PartitionFilters")[1] for line in filters for b in buckets)
-
-
-def test_monthly_refresh_with_compaction_and_one_sided_batches(spark, data_root, scratch):
+    curated_orders.merge_orders(spark, scratch, orders, 0)
+    before = _files(spark, f"{scratch}/rows"), _files(spark, f"{scratch}/current")
+    one = orders.where(F.col("order_id").isNotNull()).orderBy("order_id").limit(1)
+    (bucket,) = curated_orders.merge_orders(spark, scratch, one, 1)
+    for old, new in zip(before, (_files(spark, f"{scratch}/rows"), _files(spark, f"{scratch}/current"))):
+        assert {f for f in old ^ new if f"/bucket={bucket}/" not in f} == set() and old != new
+    assert spark_rows(curated_orders.current_orders(spark, scratch)) == spark_rows(clean_orders(orders))
+
+
+def test_an_order_that_changes_its_month_leaves_the_old_one(spark, scratch):
+    day = [datetime(2022, m, 3) for m in (1, 2, 3)]
+    early = spark.createDataFrame([(1, 7, "delivered", day[0], day[1], None)], SHOP_ORDERS)
+    late = spark.createDataFrame([(1, 7, "delivered", day[1], day[2], None)], SHOP_ORDERS)
+    paid = spark.createDataFrame([(1, 1, "card", 1, Decimal("5.00"))], ORDER_PAYMENTS)
+    monthly.merge_month_batch(spark, scratch, early, paid, 0)
+    assert [r.order_month for r in monthly.monthly_table(spark, scratch).collect()] == ["2022-01"]
+    monthly.merge_month_batch(spark, scratch, late, paid.limit(0), 1)
+    assert [tuple(r) for r in monthly.monthly_table(spark, scratch).collect()] == [("2022-02", 1, Decimal("5.00"))]
+
+
+def test_monthly_refresh_with_one_sided_batches(spark, data_root, scratch):
     source = f"{data_root}/odd"
     t = load_tables(spark, source)
     orders, payments = _split(t.shop_orders, 2), _split(t.order_payments, 2)
     none, unpaid = t.shop_orders.limit(0), t.order_payments.limit(0)
     batches = [(orders[0], unpaid), (none, payments[0]), (orders[1], payments[1]), (none, unpaid)]
     want = spark_rows(jobs.monthly_revenue(spark, source))
-    assert spark_rows(monthly.refresh_batches(spark, scratch, batches, compact_every=2)) == want
+    assert spark_rows(monthly.refresh_batches(spark, scratch, batches)) == want
     monthly.merge_month_batch(spark, scratch, none, payments[0], 3)
     assert spark_rows(monthly.monthly_table(spark, scratch)) == want
