@@ -14,6 +14,8 @@ aggregated per pattern.  Everything is made of built-in functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,26 +45,37 @@ ROUNDS = 3
 SUPPORT = 3
 THRESHOLD = 0.7
 _BLOCK = 128
+_CHUNK = 1024
+
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
-def _running(lengths: Column) -> Column:
-    """Sums of an array of integers up to and including each place.
+
+def _running(values: Column, add: Callable[[Column, Column], Column] = lambda a, b: a + b) -> Column:
+    """Sums of an array of integers from 0 up to and including each place; ``add`` may be another such operation.
 
     Works in blocks, as appending one by one would copy long arrays each time.
     """
 
-    def sums(values: Column, first: Column) -> Column:
+    def sums(part: Column, first: Column) -> Column:
         return F.aggregate(
-            values,
+            part,
             F.struct(first.cast("int").alias("now"), F.array().cast("array<int>").alias("all")),
-            lambda a, v: F.struct((a["now"] + v).cast("int").alias("now"), F.concat(a["all"], F.array((a["now"] + v).cast("int"))).alias("all")),
+            lambda a, v: _let(add(a["now"], v).cast("int"), lambda now: F.struct(now.alias("now"), F.concat(a["all"], F.array(now)).alias("all"))),
             lambda a: a["all"],
         )
 
-    blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(lengths), F.lit(1)), F.lit(_BLOCK)), lambda s: F.slice(lengths, s, _BLOCK))
-    totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda a, v: (a + v).cast("int")))
-    before = F.concat(F.array(F.lit(0)), sums(totals, F.lit(0)))
-    return F.flatten(F.transform(blocks, lambda b, i: sums(b, F.get(before, i))))
+    def cut(whole: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(_BLOCK)), lambda s: F.slice(whole, s, _BLOCK))
+
+    def join(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda a, v: add(a, v).cast("int")))
+        before = F.concat(F.array(F.lit(0)), sums(totals, F.lit(0)))
+        return _let(before, lambda firsts: F.flatten(F.transform(blocks, lambda b, i: sums(b, F.get(firsts, i)))))
+
+    return _let(values, lambda whole: _let(cut(whole), join))
 
 
 def _finds(df: DataFrame, name: str, pattern: str, hint: str) -> DataFrame:
@@ -125,6 +138,28 @@ def _of_kind(kind: int):
     return lambda s: s["kind"] == kind
 
 
+def _free(base: str, rest: str) -> Column:
+    """The spans of ``rest`` that overlap none of ``base``.
+
+    In order of start, a span is free if no base span before it reaches into
+    it and the next one begins after it; spans of ``rest`` never overlap.
+    """
+    other = F.lit(len(KINDS))
+
+    def select(items: Column, reach: Column) -> Column:
+        def free(s: Column, i: Column) -> Column:
+            after = F.get(items, i + 1)
+            return (s["kind"] == other) & (F.get(reach, i) <= s["start"]) & ~F.coalesce((after["kind"] < other) & (after["start"] < s["end"]), F.lit(False))
+
+        return F.filter(items, free)
+
+    def ends(items: Column) -> Column:
+        return _running(F.transform(items, lambda s: F.when(s["kind"] < other, s["end"]).otherwise(0)), F.greatest)
+
+    every = F.array_sort(F.concat(base, F.transform(rest, _tagged(len(KINDS)))))
+    return F.when(F.size(rest) > 0, _let(every, lambda items: _let(ends(items), lambda reach: select(items, reach)))).otherwise(F.slice(base, 1, 0))
+
+
 def _base(documents: DataFrame) -> DataFrame:
     """One stored row per document: its number, the base spans and the other candidates."""
     df = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -134,8 +169,7 @@ def _base(documents: DataFrame) -> DataFrame:
     df = _finds(df, "rest", CANDIDATE, CANDIDATE_HINT)
     tagged = [F.transform(kind, _tagged(k)) for k, kind in enumerate(KINDS)]
     df = df.withColumn("base", F.array_sort(F.concat(*tagged)))
-    free = F.filter("rest", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-    return df.select(F.monotonically_increasing_id().alias("row"), "doc_id", "base", free.alias("rest"))
+    return df.select(F.monotonically_increasing_id().alias("row"), "doc_id", "base", _free("base", "rest").alias("rest"))
 
 
 def _candidates(found: DataFrame) -> DataFrame:
@@ -204,36 +238,46 @@ def as_text(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _without(text: str, spans: str) -> Column:
+    """``text`` with each run of overlapping spans replaced by the kind of its first.
+
+    The text is cut into chunks first: finding a place in a long one means reading all before it.
+    """
+    names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
+
+    def replaced(chunks: Column, reach: Column) -> Column:
+        def part(start: Column, end: Column | None = None) -> Column:
+            first = F.floor(start / _CHUNK).cast("int")
+            size = F.size(chunks) if end is None else F.floor(end / _CHUNK).cast("int") - first + 1
+            whole = F.array_join(F.slice(chunks, first + 1, size), "")
+            return F.substring(whole, start % _CHUNK + 1, F.length(whole) if end is None else end - start)
+
+        def piece(s: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.get(reach, i - 1)).otherwise(0)
+            return F.when(s["start"] >= before, F.concat(part(before, s["start"]), F.get(names, s["kind"]))).otherwise("")
+
+        return F.concat(F.array_join(F.transform(spans, piece), ""), part(F.element_at(reach, -1)))
+
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), F.lit(0))
+    reach = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    return _let(chunks, lambda c: _let(reach, lambda r: replaced(c, r)))
+
+
 def redact(documents: DataFrame) -> DataFrame:
     """Replace personal data in ``text`` by its kind in angle brackets.
 
-    All columns stay; ``n_chars``, if there, is counted anew.  Texts are cut
-    and joined at the spans; where spans overlap, the first one wins.
-    Documents are matched to their spans by id and a hash of the text.
+    All columns stay; ``n_chars``, if there, is counted anew.  Spans that
+    overlap are replaced as one, named by the first.  Documents are matched to
+    their spans by id and a hash of the text.
     """
     keyed = documents.withColumn("_key", F.xxhash64("text"))
     found = personal_data(documents.select(F.struct("doc_id", F.xxhash64("text").alias("key")).alias("doc_id"), "text"))
     found = found.where(F.size("spans") > 0).select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.key").alias("_same"), F.col("spans").alias("_spans")).dropDuplicates(["_id", "_same"])
     found = broadcast_if_small(stored(found, "redactions"), 300)
-    names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
-    free = F.aggregate(
-        "_spans",
-        F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,kind:int,end:int>>").alias("kept")),
-        lambda a, s: F.when(s["start"] >= a["end"], F.struct(s["end"].alias("end"), F.concat(a["kept"], F.array(s)).alias("kept"))).otherwise(a),
-        lambda a: a["kept"],
-    )
-    pieces = F.transform(
-        "_free",
-        lambda s, i: F.concat(
-            F.substring("text", F.when(i > 0, F.get("_free", i - 1)["end"]).otherwise(0) + 1, s["start"] - F.when(i > 0, F.get("_free", i - 1)["end"]).otherwise(0)),
-            F.get(names, s["kind"]),
-        ),
-    )
-    tail = F.expr("substring(text, element_at(_free, -1).end + 1)")
-    joined = keyed.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_same")), "left").withColumn("_free", free)
-    clean = joined.withColumn("text", F.when(F.size("_free") > 0, F.concat(F.array_join(pieces, ""), tail)).otherwise(F.col("text")))
+    joined = keyed.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_same")), "left")
+    clean = joined.withColumn("text", F.when(F.size("_spans") > 0, _without("text", "_spans")).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("_free") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+        clean = clean.withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return clean.select(*documents.columns)
 
 

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
-from emporium.llm.personal_data import KINDS, _running, as_text, personal_data, redact
+from emporium.llm.personal_data import KINDS, _running, _without, as_text, personal_data, redact
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -81,3 +82,18 @@ def test_running_sums_of_a_long_array(spark):
 
 def test_empty_table(spark):
     assert personal_data(frame(spark, [])).collect() == []
+
+
+def test_overlapping_spans_go_as_one(spark):
+    rows = spark.createDataFrame([("x" * 1020 + "12345" + "é" * 2000 + "67" + "z", [(1020, 2, 1023), (1021, 3, 1025), (1025, 0, 1026), (3025, 1, 3027)])], "text string, spans array<struct<start:int,kind:int,end:int>>")
+    assert rows.select(_without("text", "spans")).first()[0] == "x" * 1020 + "<card><email>" + "é" * 1999 + "<ip>z"
+
+
+def test_a_long_text_full_of_addresses(spark):
+    n = 50_000
+    text = "".join(f"mail to u{i}@b.org, " for i in range(n))
+    began = time.monotonic()
+    row = personal_data(frame(spark, [text])).select(F.size("base").alias("n"), F.size("spans").alias("m")).first()
+    assert (row["n"], row["m"]) == (n, n)
+    assert redact(frame(spark, [text])).first()["text"] == "mail to <email>, " * n
+    assert time.monotonic() - began < 60  # hours, if the work grew with the square
