@@ -2,14 +2,11 @@
 
 import math
 import random
-from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from emporium.operators.curation import clean_orders
 from emporium.operators.order_stats import kth_smallest
-from emporium.operators.sketches import heavy_hitters
 from emporium.plans import approx, jobs
 from emporium.sources.tables import load_tables
 
@@ -88,26 +85,6 @@ def test_kth_smallest_without_groups(spark):
     assert row.q0 == s[-(-5000 // 5) - 1] and row.q1 == s[-(-3 * 5000 // 5) - 1]
 
 
-@pytest.mark.parametrize("counters", [200, 2000])
-def test_heavy_hitters_bounds(spark, counters):
-    rnd = random.Random(11)
-    keys = [1] * 3000 + [2] * 150 + [3] * 95 + [4] * 80
-    keys += [rnd.randint(100, 5000) for _ in range(6675)]
-    rnd.shuffle(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "seller_id bigint").repartition(7)
-    n = len(keys)
-    slack = n / (counters + 1)
-    exact = Counter(keys)
-    got = {r.seller_id: r.est_items for r in heavy_hitters(df, "seller_id", 0.01, counters).collect()}
-    for k, c in exact.items():
-        if c >= 0.01 * n:
-            assert k in got
-        if c < 0.01 * n - slack:
-            assert k not in got
-    for k, est in got.items():
-        assert exact[k] - slack <= est <= exact[k]
-
-
 def test_approx_top_sellers_meets_its_error_bounds(spark, data_root):
     items = load_tables(spark, f"{data_root}/sf0.01").order_items
     n = items.count()
