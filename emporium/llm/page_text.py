@@ -31,6 +31,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # Open elements that a new one ends, and the elements beyond which that does not reach.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPE = {"ul", "ol", "dl", "table", "article", "section", "aside", "main", "nav", "div", "body"}
+LISTS = {"ul", "ol", "dl"}
 MARK = "data-main"
 COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
 
@@ -45,6 +46,7 @@ class PageTree(HTMLParser):
         self.skipping = 0
         self.run: list[str] = []
         self.linked = 0
+        self.lists: set[int] = set()  # those with an item so far
         self.feed(re.sub(r"<[/!?a-zA-Z][^<>]*$", "", html))
         self.close()
         self._end_run()
@@ -59,7 +61,12 @@ class PageTree(HTMLParser):
         if text:
             share = self.linked / len(text)
             size = min(6, int(math.log2(len(text) + 1) / 1.5))
-            self._add([f"size={size}", f"links={min(3, math.ceil(share * 3))}", f"stop={text[-1] in '.!?:;'}"], "text", text)
+            features = [f"size={size}", f"links={min(3, math.ceil(share * 3))}", f"stop={text[-1] in '.!?:;'}"]
+            # Items of a list are alike, so only the first one's looks count.
+            of_list = next((block for tag, block in reversed(self.open) if tag in LISTS), None)
+            self._add([] if of_list in self.lists else features, "text", text)
+            if of_list is not None:
+                self.lists.add(of_list)
         self.run, self.linked = [], 0
 
     def _add(self, features: list[str], kind: str, text: str | None = None, mark: str | None = None) -> int:

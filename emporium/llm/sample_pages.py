@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterator
 
-PAGES = 600
+PAGES = 1200
 # Wrappers of an article, and the parts around and within it, as sites commonly name them.
 ARTICLES = [
     "article", "main", 'div class="content"', 'div id="content"', 'div class="post-content"', 'div class="entry-content"', 'div class="article-body"',
@@ -56,6 +56,24 @@ def _boilerplate(rng: random.Random, kinds: list[str], linked: float) -> str:
     return _element(rng.choice(kinds), inner, 0)
 
 
+def _sources(rng: random.Random) -> str:
+    """What an article refers to: links that belong to it."""
+    kind = rng.choice(["ul", "ol"])
+    items = "".join(f'<li><a href="#">{_words(rng, 2, 12)}</a></li>' for _ in range(rng.randint(1, 8)))
+    return f"<h2>{_words(rng, 1, 3)}</h2><{kind}>{items}</{kind}>"
+
+
+def _bare_article(rng: random.Random) -> str:
+    """An article without an element of its own: its blocks stand beside the other parts of the page."""
+    parts = [_element("h1", _words(rng, 2, 10), 1)]
+    for _ in range(rng.randint(2, 12)):
+        text = " ".join(_words(rng, 3, 40) + "." for _ in range(rng.choice([1, 2, 5])))
+        parts.append(_element("p", text, 1) if rng.random() < 0.85 else _element("h2", _words(rng, 1, 6), 1))
+        if rng.random() < 0.08:
+            parts.append(_boilerplate(rng, rng.choice([ADVERTS, SIDES, SHARES, FORMS, NOTICES]), 0.4))
+    return "".join(parts)
+
+
 def _article(rng: random.Random) -> str:
     parts = [f"<h1>{_words(rng, 2, 10)}</h1>"] if rng.random() < 0.85 else []
     for _ in range(rng.randint(1, 5)):
@@ -64,7 +82,7 @@ def _article(rng: random.Random) -> str:
         if extra < 0.12:
             parts.append(f"<h2>{_words(rng, 1, 6)}</h2>")
         elif extra < 0.2:
-            parts.append("<ul>" + "".join(f"<li>{_words(rng, 1, 15)}</li>" for _ in range(rng.randint(2, 6))) + "</ul>")
+            parts.append(_element(rng.choice(["ul", "ol"]), "".join(f"<li>{_words(rng, 1, 15)}</li>" for _ in range(rng.randint(2, 6)))))
         elif extra < 0.26:
             parts.append(f"<blockquote>{_prose(rng, 1)}</blockquote>")
         elif extra < 0.3:
@@ -79,6 +97,8 @@ def _article(rng: random.Random) -> str:
             parts.append(f"<section>{_prose(rng, 2)}</section>")
         elif extra < 0.6:
             parts.append(_boilerplate(rng, rng.choice([ADVERTS, SIDES, SHARES, FORMS, NOTICES]), 0.4))
+    if rng.random() < 0.15:
+        parts.append(_sources(rng))
     if rng.random() < 0.25:
         parts.append(_boilerplate(rng, COMMENTS, 0.05))
     return _element(rng.choice(ARTICLES), "".join(parts), 1)
@@ -90,7 +110,7 @@ def labelled_pages(n: int = PAGES, seed: int = 11) -> Iterator[str]:
     for _ in range(n):
         before = [_boilerplate(rng, kinds, linked) for kinds, linked in ((HEADERS, 0.4), (MENUS, 0.95), (NOTICES, 0.1), (ADVERTS, 0.2), (SIDES, 0.6)) if rng.random() < 0.5]
         after = [_boilerplate(rng, kinds, linked) for kinds, linked in ((COMMENTS, 0.05), (SIDES, 0.6), (FORMS, 0.1), (ADVERTS, 0.2), (NOTICES, 0.1), (FOOTERS, 0.4)) if rng.random() < 0.5]
-        body = "".join([*before, _article(rng), *after])
+        body = "".join([*before, _bare_article(rng) if rng.random() < 0.15 else _article(rng), *after])
         if rng.random() < 0.4:
             body = _element(rng.choice(["div", 'div class="wrapper"', 'div id="page"', 'div class="container"']), body)
         yield f"<html><head><title>{_words(rng, 2, 8)}</title></head><body>{body}</body></html>"

@@ -23,6 +23,16 @@ PAGES = {
     ),
     "cut off in a tag": ("<body><nav><a href='#'>x</a></nav><article><h1>Title</h1><p>Some text here.</p><p cla", "Title\nSome text here."),
     "cut off in a comment": ("<body><article><p>Some text here.</p><!-- ad <b>x</b>", "Some text here."),
+    "article directly in the body": (
+        "<body><nav><ul><li><a href='/a'>Home</a></li></ul></nav><h1>A title of it</h1><p>The first paragraph of it.</p><div class='ad'>Buy now.</div>"
+        "<p>The second paragraph.</p><footer>All rights reserved</footer></body>",
+        "A title of it\nThe first paragraph of it.\nThe second paragraph.",
+    ),
+    "linked sources in the article": (
+        "<body><div class='menu'><a href='/a'>Home</a> <a href='/b'>News</a></div><article><h1>Title</h1><p>Some text here.</p><h2>Sources</h2>"
+        "<ul><li><a href='#'>A report on rivers</a></li><li><a href='#'>The year in numbers</a></li></ul></article></body>",
+        "Title\nSome text here.\nSources\nA report on rivers\nThe year in numbers",
+    ),
     "comment mark in a script": ("<head><script>var t = '<!--';</script></head><body><article><h1>Title</h1><p>Some text here.</p></article></body>", "Title\nSome text here."),
     "comment mark in an attribute": ("<body><article><h1 title='<!--'>Title</h1><p>Some text here.</p></article></body>", "Title\nSome text here."),
     "comment with another end": ("<body><article><h1>Title</h1><!-- ad --!><p>Some text here.</p></article></body>", "Title\nSome text here."),
