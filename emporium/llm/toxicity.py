@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from math import log
 
 import numpy as np
@@ -52,6 +52,10 @@ _WORD = re.compile(r"[^\W\d_]+")
 _MEMO = 200_000
 
 
+# Places of terms, how often each occurs, and the measure of the unknown words.
+Counts = tuple[np.ndarray, np.ndarray, float]
+
+
 def _terms_of(word: str) -> list[str]:
     return [word, *(word[:k] + "*" for k in STEMS if len(word) >= k)]
 
@@ -77,45 +81,60 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
-class Vocabulary:
-    """Counts the known terms of a text, and measures its unknown words."""
+class Vocabulary(dict):
+    """Counts the known terms of a text, and measures its unknown words.
+
+    The dictionary remembers for every word its place; -1 if neither it nor a
+    beginning is known; else, if it has known beginnings, -2 and less, naming an
+    entry of ``stemmed`` (place or -1, places of the beginnings).
+    """
 
     def __init__(self, terms: list[str]):
+        super().__init__()
         self.place = {t: i for i, t in enumerate(terms)}
         self.heads = {t[: STEMS[0]] for t in terms if t.endswith("*")}
-        self.memo: dict[str, tuple[int, list[int]]] = {}
-
-    def _places(self, word: str) -> tuple[int, list[int]]:
-        """Places of a word (-1: not known) and of its known beginnings."""
-        stems = _terms_of(word)[1:] if word[: STEMS[0]] in self.heads else []
-        self.memo[word] = found = self.place.get(word, -1), [self.place[t] for t in stems if t in self.place]
-        return found
-
-    def _memo(self) -> dict[str, tuple[int, list[int]]]:
-        if len(self.memo) > _MEMO:
-            self.memo.clear()
-        return self.memo
-
-    def distinct(self, text: str | None) -> list[int]:
+        self.stemmed: list[tuple[int, list[int]]] = []
+
+    def __missing__(self, word: str) -> int:
+        code = self.place.get(word, -1)
+        if word[: STEMS[0]] in self.heads:
+            stems = [self.place[t] for t in _terms_of(word)[1:] if t in self.place]
+            if stems:
+                self.stemmed.append((code, stems))
+                code = -1 - len(self.stemmed)
+        self[word] = code
+        return code
+
+    def _codes(self, words: Collection[str]) -> np.ndarray:
+        if len(self) > _MEMO:
+            self.clear()
+            self.stemmed.clear()
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+    def distinct(self, text: str | None) -> np.ndarray:
         """Places of the known terms of a text."""
-        memo = self._memo()
-        found = [memo.get(word) or self._places(word) for word in set(_WORD.findall((text or "").lower()))]
-        return [place for place, _ in found if place >= 0] + list({stem for _, stems in found for stem in stems})
-
-    def __call__(self, text: str | None) -> tuple[dict[int, int], float]:
-        """Counts by place of the term, and the summed squares of the unknown words' term frequencies."""
-        found: dict[int, int] = {}
-        unknown = 0.0
-        memo = self._memo()
-        for word, n in Counter(_WORD.findall((text or "").lower())).items():
-            place, stems = memo.get(word) or self._places(word)
+        codes = self._codes(set(_WORD.findall((text or "").lower())))
+        found = [self.stemmed[-2 - code] for code in codes[codes < -1].tolist()]
+        return np.array([*codes[codes >= 0], *(place for place, _ in found if place >= 0), *{stem for _, stems in found for stem in stems}], np.int64)
+
+    def __call__(self, text: str | None) -> Counts:
+        """Places and counts of the known terms, and the summed squares of the unknown words' term frequencies."""
+        words = Counter(_WORD.findall((text or "").lower()))
+        codes, counts = self._codes(words), np.fromiter(words.values(), np.int64, len(words))
+        more: dict[int, int] = {}
+        unknown = counts[codes == -1]
+        alone = 0.0
+        for code, n in zip(codes[codes < -1].tolist(), counts[codes < -1].tolist(), strict=True):
+            place, stems = self.stemmed[-2 - code]
             if place >= 0:
-                found[place] = n
+                more[place] = n
             else:
-                unknown += 1.0 if n == 1 else (1 + log(n)) ** 2
+                alone += (1 + log(n)) ** 2
             for stem in stems:
-                found[stem] = found.get(stem, 0) + n
-        return found, unknown
+                more[stem] = more.get(stem, 0) + n
+        known = codes >= 0
+        places = np.concatenate([codes[known], np.fromiter(more, np.int64, len(more))])
+        return places, np.concatenate([counts[known], np.fromiter(more.values(), np.int64, len(more))]), alone + float(((1 + np.log(unknown)) ** 2).sum())
 
 
 def _similar_together(vectors: np.ndarray, size: int) -> np.ndarray:
@@ -234,19 +253,18 @@ class Scorer:
         vectors = list(zip(np.split(places, cuts), np.split(weights, cuts), strict=True)) if len(places) else []
         self.index = BlockMaxIndex(vectors, labels[sizes > 0], ids[sizes > 0], len(terms))
 
-    def vector(self, counts: dict[int, int], unknown: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    def vector(self, terms: np.ndarray, counts: np.ndarray, unknown: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """Terms and weights of a text, scaled by the length that its unknown words add to."""
-        terms = np.fromiter(counts, np.int64, len(counts))
-        weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.idf[terms]
+        weights = (1 + np.log(counts)) * self.idf[terms]
         return terms, weights / np.sqrt((weights**2).sum() + unknown * self.rarest**2)
 
-    def votes(self, texts: list[tuple[dict[int, int], float]], own: list[int] | None = None) -> list[tuple[float | None, list[int]]]:
+    def votes(self, texts: list[Counts], own: list[int] | None = None) -> list[tuple[float | None, list[int]]]:
         """The vote on each text, by its counts, and the ids of its nearest examples; no vote without a known term.
 
         ``own`` names the example that each text is, which then has no say.
         """
         voted: list[tuple[float | None, list[int]]] = [(None, [])] * len(texts)
-        known = [i for i, (counts, _) in enumerate(texts) if counts]
+        known = [i for i, (terms, _, _) in enumerate(texts) if len(terms)]
         ids, labels = self.index.ids, self.index.labels
         for at in range(0, len(known), BATCH):
             part = known[at : at + BATCH]
@@ -325,8 +343,9 @@ def toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id") ->
     def known(batches):
         find = Vocabulary(words.value)
         for batch in batches:
-            counts = [sorted(find(t.as_py())[0].items()) for t in batch.column(2)]
-            columns = [pa.array([[c[k] for c in row] for row in counts], pa.list_(pa.int32())) for k in (0, 1)]
+            counts = [find(t.as_py()) for t in batch.column(2)]
+            orders = [np.argsort(terms) for terms, _, _ in counts]
+            columns = [pa.array([row[k][order].astype(np.int32) for row, order in zip(counts, orders, strict=True)], pa.list_(pa.int32())) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), batch.column(1), *columns], ["doc_id", "toxic", "terms", "counts"])
 
     # Bounded by MAX_EXAMPLES, like the votes on them below.
@@ -338,7 +357,7 @@ def toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id") ->
     def vote(batches):
         find = Vocabulary(shared.value.terms)
         for batch in batches:
-            counts = [(find(t.as_py())[0], 0.0) for t in batch.column(2)]
+            counts = [(*find(t.as_py())[:2], 0.0) for t in batch.column(2)]
             votes = [v for v, _ in shared.value.votes(counts, batch.column(0).to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(votes, pa.float64()), batch.column(1)], ["vote", "toxic"])
 
