@@ -284,12 +284,12 @@ def customer_clusters(
     )
     cats = (
         items.join(products.select("product_id", norm_category().alias("c")), "product_id")
-        .select("order_id", "c")
-        .dropDuplicates()
+        .groupBy("order_id")
+        .agg(F.collect_set("c").alias("bought"))
     )
-    ref = delivered.agg(F.max("order_purchase_timestamp")).scalar()
     per_person = (
         delivered.join(pay, "order_id", "left")
+        .join(cats, "order_id", "left")
         .groupBy("customer_unique_id")
         .agg(
             F.count(F.lit(1)).cast("double").alias("frequency"),
@@ -297,17 +297,13 @@ def customer_clusters(
             F.max("order_purchase_timestamp").alias("_last"),
             (F.coalesce(F.sum("vouchers"), F.lit(0)) / F.greatest(F.coalesce(F.sum("rows"), F.lit(0)), F.lit(1))).alias("voucher_share"),
             (F.coalesce(F.sum("installments"), F.lit(0)) / F.greatest(F.coalesce(F.sum("rows"), F.lit(0)), F.lit(1))).alias("mean_installments"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("bought")))).cast("double").alias("categories"),
         )
-        .withColumn("recency_days", days_between("_last", ref))
-    )
-    breadth = (
-        delivered.select("customer_unique_id", "order_id")
-        .join(cats, "order_id")
-        .groupBy("customer_unique_id")
-        .agg(F.count_distinct("c").cast("double").alias("categories"))
+        .checkpoint()  # scaling, clustering and labelling all read it
     )
+    ref = per_person.agg(F.max("_last")).scalar()
     cols = ["recency_days", "frequency", "monetary", "categories", "voucher_share", "mean_installments"]
-    data = per_person.join(breadth, "customer_unique_id", "left").fillna(0.0, subset=cols)
+    data = per_person.withColumn("recency_days", days_between("_last", ref)).fillna(0.0, subset=cols)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=cols, outputCol="raw"),

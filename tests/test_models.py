@@ -45,3 +45,19 @@ def test_every_person_gets_one_cluster(spark, data_root, k):
     rows = out.select("customer_unique_id", "cluster").collect()
     assert len({r.customer_unique_id for r in rows}) == len(rows)
     assert {r.cluster for r in rows} <= set(range(k))
+
+
+@pytest.mark.parametrize("model", [models.customer_clusters])
+def test_models_of_persons_read_the_orders_once(spark, data_root, model):
+    c = jobs.curated(spark, f"{data_root}/sf0.001")
+    orders = c.orders.checkpoint()
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    found = model(orders.mapInArrow(count, orders.schema), c.items, c.payments, c.products, c.customers)
+    scores = found[0] if isinstance(found, tuple) else found
+    assert scores.count() > 0 and read.value == orders.count()
