@@ -9,12 +9,14 @@ Spark ML pipelines, so both run distributed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.measures import days_between, norm_category, norm_lower
@@ -31,8 +33,8 @@ FEATURES = [
 ]
 
 
-def order_features(orders: DataFrame, items: DataFrame, payments: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per curated order with purchase-time features (NULLs as 0)."""
+def order_features(orders: DataFrame, items: DataFrame, payments: DataFrame, products: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per curated order with purchase-time features (NULLs as 0) and the columns to ``keep``."""
     prod = products.select(
         "product_id", "product_weight_g", "product_photos_qty", norm_category().alias("product_category")
     )
@@ -60,6 +62,7 @@ def order_features(orders: DataFrame, items: DataFrame, payments: DataFrame, pro
     )
     base = orders.select(
         "order_id",
+        *keep,
         "order_purchase_timestamp",
         DELIVERED_AT,
         PROMISED_AT,
@@ -146,44 +149,35 @@ def repeat_buyer_model(
     repeat_probability, label`` (label NULL without full follow-up).
     """
     delivered = delivered_orders(orders).join(customers.select("customer_id", "customer_unique_id"), "customer_id")
-    feats = order_features(delivered, items, payments, products).join(
-        delivered.select("order_id", "customer_unique_id"), "order_id"
-    )
-    firsts = feats.groupBy("customer_unique_id").agg(
-        F.min_by(F.struct(*FEATURES, "order_id", "order_purchase_timestamp"), "order_purchase_timestamp").alias("f")
+    person = Window.partitionBy("customer_unique_id")
+    in_turn = person.orderBy(F.col("order_purchase_timestamp").asc_nulls_last(), "order_id")
+    firsts = (
+        delivered.withColumn("next_at", F.lead("order_purchase_timestamp").over(in_turn))
+        .withColumn("last_at", F.max("order_purchase_timestamp").over(person))
+        .withColumn("_turn", F.row_number().over(in_turn))
+        .where(F.col("_turn") == 1)
     )
-    first = firsts.select(
+    first = order_features(firsts, items, payments, products, ["customer_unique_id", "next_at", "last_at"]).select(
         "customer_unique_id",
-        F.col("f.order_purchase_timestamp").alias("t1"),
-        F.col("f.order_id").alias("first_order_id"),
-        F.col("f.paid").alias("first_value"),
-        F.col("f.item_rows").alias("first_items"),
-        F.col("f.freight_sum").alias("first_freight"),
-        F.col("f.categories").alias("first_categories"),
-        F.col("f.max_installments").alias("first_installments"),
-        F.col("f.uses_voucher").alias("first_uses_voucher"),
-        F.col("f.uses_boleto").alias("first_uses_boleto"),
-        F.col("f.promised_days").alias("first_promised_days"),
-        F.col("f.purchase_month").alias("first_month"),
-        F.col("f.purchase_dow").alias("first_dow"),
+        "next_at",
+        "last_at",
+        F.col("order_purchase_timestamp").alias("t1"),
+        F.col("paid").alias("first_value"),
+        F.col("item_rows").alias("first_items"),
+        F.col("freight_sum").alias("first_freight"),
+        F.col("categories").alias("first_categories"),
+        F.col("max_installments").alias("first_installments"),
+        F.col("uses_voucher").alias("first_uses_voucher"),
+        F.col("uses_boleto").alias("first_uses_boleto"),
+        F.col("promised_days").alias("first_promised_days"),
+        F.col("purchase_month").alias("first_month"),
+        F.col("purchase_dow").alias("first_dow"),
     )
-    later = (
-        delivered.select("customer_unique_id", "order_id", "order_purchase_timestamp")
-        .join(first.select("customer_unique_id", "t1", "first_order_id"), "customer_unique_id")
-        .where(F.col("order_id") != F.col("first_order_id"))
-        .where(days_between("t1", "order_purchase_timestamp") <= REPEAT_WINDOW_DAYS)
-        .select("customer_unique_id")
-        .distinct()
-        .withColumn("_again", F.lit(1.0))
-    )
-    horizon = delivered.agg(F.max("order_purchase_timestamp")).scalar()
+    first = first.fillna(0, subset=REPEAT_FEATURES).checkpoint()  # fitting, measuring and scoring all read it
+    horizon = first.agg(F.max("last_at")).scalar()
     observed = days_between("t1", horizon) >= REPEAT_WINDOW_DAYS
-    data = (
-        first.join(later, "customer_unique_id", "left")
-        .withColumn("label", F.when(observed, F.coalesce(F.col("_again"), F.lit(0.0))))
-        .fillna(0, subset=REPEAT_FEATURES)
-        .checkpoint()
-    )
+    again = F.coalesce(days_between("t1", "next_at") <= REPEAT_WINDOW_DAYS, F.lit(False))
+    data = first.withColumn("label", F.when(observed, again.cast("double")))
     split = F.lit(split_at).cast("timestamp_ntz")
     train = data.where(F.col("label").isNotNull() & (F.col("t1") < split))
     pipeline = Pipeline(

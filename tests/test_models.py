@@ -47,7 +47,7 @@ def test_every_person_gets_one_cluster(spark, data_root, k):
     assert {r.cluster for r in rows} <= set(range(k))
 
 
-@pytest.mark.parametrize("model", [models.customer_clusters])
+@pytest.mark.parametrize("model", [models.customer_clusters, models.repeat_buyer_model])
 def test_models_of_persons_read_the_orders_once(spark, data_root, model):
     c = jobs.curated(spark, f"{data_root}/sf0.001")
     orders = c.orders.checkpoint()
