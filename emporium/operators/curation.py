@@ -56,13 +56,14 @@ def clean_orders(shop_orders: DataFrame) -> DataFrame:
     nothing.  One shuffle on ``order_id`` serves the copy removal, the count
     and the choice of row.
     """
+    return choose_current(shop_orders.select(ORDER_COLUMNS).where(F.col("order_id").isNotNull()).repartition("order_id").dropDuplicates())
+
+
+def choose_current(distinct_rows: DataFrame) -> DataFrame:
+    """The choice and count of :func:`clean_orders` for rows without copies; keeps a partitioning by ``order_id``."""
     by_order = Window.partitionBy("order_id")
     ranked = (
-        shop_orders.select(ORDER_COLUMNS)
-        .where(F.col("order_id").isNotNull())
-        .repartition("order_id")
-        .dropDuplicates()
-        .withColumn("order_status", norm_lower("order_status"))
+        distinct_rows.withColumn("order_status", norm_lower("order_status"))
         .withColumn("n_rows", F.count(F.lit(1)).over(by_order))
         .withColumn("_pick", F.row_number().over(by_order.orderBy(*current_row_order())))
     )

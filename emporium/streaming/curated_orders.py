@@ -1,8 +1,8 @@
 """The curated orders table, one current row per order, kept current batch by batch.
 
-Raw rows are stored once each (see :mod:`~emporium.streaming.order_rows`).
+Raw rows are appended as they come (see :mod:`~emporium.streaming.order_rows`).
 The current rows of the buckets that a batch touches are chosen anew from them
-by :func:`~emporium.operators.curation.clean_orders` and replace those buckets
+by :func:`~emporium.operators.curation.choose_current` and replace those buckets
 of the table.
 """
 
@@ -13,9 +13,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from emporium.operators.curation import clean_orders
+from emporium.operators.curation import choose_current
 from emporium.sources.schemas import SHOP_ORDERS
-from emporium.streaming.order_rows import add_rows, bucket_of, finish_batch, finished_batches, read_buckets, replace_buckets, stored_rows
+from emporium.streaming import order_rows
+from emporium.streaming.order_rows import add_rows, bucket_of, finish_batch, finished_batches, read_buckets, stored_rows
 
 CURATED = StructType([*SHOP_ORDERS.fields, StructField("n_rows", LongType())])
 
@@ -27,10 +28,10 @@ def current_orders(spark: SparkSession, table_dir: str, buckets: Iterable[int] |
 
 def merge_orders(spark: SparkSession, table_dir: str, rows: DataFrame, batch_id: int) -> list[int]:
     """Merge one batch of raw order rows; returns the buckets it touched.  Merging a batch again changes nothing."""
-    buckets = add_rows(spark, table_dir, SHOP_ORDERS, rows, batch_id)
+    buckets = add_rows(spark, table_dir, SHOP_ORDERS, rows)
     if buckets:
-        current = clean_orders(stored_rows(spark, table_dir, SHOP_ORDERS, buckets))
-        replace_buckets(current.withColumn("bucket", bucket_of()), f"{table_dir}/current")
+        current = choose_current(stored_rows(spark, table_dir, SHOP_ORDERS, buckets))
+        order_rows.replace_buckets(current.withColumn("bucket", bucket_of()), f"{table_dir}/current")
     return buckets
 
 

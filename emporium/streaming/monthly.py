@@ -70,11 +70,11 @@ def monthly_table(spark: SparkSession, base: str) -> DataFrame:
 def merge_month_batch(spark: SparkSession, base: str, order_rows: DataFrame, payment_rows: DataFrame, batch_id: int) -> None:
     """Apply one batch of raw order and payment rows to the stored rows and the monthly table."""
     orders_dir, payments_dir = f"{base}/orders", f"{base}/payments"
-    buckets = {*merge_orders(spark, orders_dir, order_rows, batch_id), *add_rows(spark, payments_dir, ORDER_PAYMENTS, payment_rows, batch_id)}
+    buckets = {*merge_orders(spark, orders_dir, order_rows, batch_id), *add_rows(spark, payments_dir, ORDER_PAYMENTS, payment_rows)}
     if not buckets:
         return
     sums = bucket_sums(current_orders(spark, orders_dir, buckets), stored_rows(spark, payments_dir, ORDER_PAYMENTS, buckets))
-    replace_buckets(sums, f"{base}/sums")
+    replace_buckets(sums.hint("rebalance", "bucket"), f"{base}/sums")
     _replace_changed_months(spark, base)
 
 

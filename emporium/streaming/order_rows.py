@@ -1,41 +1,45 @@
 """Parquet tables of raw rows that grow batch by batch, partitioned by a hash of ``order_id``.
 
-A batch is joined with the stored rows of the buckets its orders fall in, and
-those partitions are replaced.  Equal rows are kept once, so applying a batch
-again changes nothing, and neither split nor order of the batches matters.
+A batch is appended to the buckets its orders fall in.  Equal rows count once when
+they are read, so applying a batch again changes nothing, whether it was cut short
+or not, and neither split nor order of the batches matters.
 
-The joined rows are written beside the table before any partition is replaced.
-If a run dies while it replaces them, applying the same batch again finds them
-there.  A table has one writer at a time.
+Tables derived from the rows are replaced bucket by bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-# A table keeps its number of buckets for life: a batch rewrites the buckets it touches.
+# A table keeps its number of buckets for life.
 BUCKETS = 16
 _FINISHED = StructType([StructField("batch", LongType())])
 
 
 def bucket_of() -> Column:
-    return F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)).cast("int")
+    """The bucket of a row; a partition of :func:`by_order` holds rows of one bucket."""
+    return F.pmod(F.hash("order_id"), F.lit(BUCKETS)).cast("int")
+
+
+def by_order(rows: DataFrame) -> DataFrame:
+    """Rows partitioned by ``order_id`` into a multiple of ``BUCKETS``, so that buckets can be written without another shuffle."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(-(-partitions // BUCKETS) * BUCKETS, "order_id")
 
 
 def _typed(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField("bucket", IntegerType())])
 
 
-def read_rows(spark: SparkSession, folder: str, schema: StructType, nested: bool = False) -> DataFrame:
-    """Rows of a folder, none if nothing was written yet; ``nested``: it holds plain folders, not partitions."""
+def read_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Rows of a folder, none if nothing was written yet."""
     try:
-        return spark.read.schema(schema).option("recursiveFileLookup", nested).parquet(folder).select(schema.fieldNames())
+        return spark.read.schema(schema).parquet(folder).select(schema.fieldNames())
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -49,36 +53,30 @@ def read_buckets(spark: SparkSession, folder: str, schema: StructType, buckets:
 
 
 def replace_buckets(rows: DataFrame, folder: str) -> None:
-    """Replace the buckets that occur in ``rows``; the others stay as they are."""
+    """Replace the buckets that occur in ``rows``, best partitioned by them; the others stay as they are."""
     (
-        rows.hint("rebalance", "bucket")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(folder)
     )
 
 
-def add_rows(spark: SparkSession, folder: str, schema: StructType, rows: DataFrame, batch_id: int) -> list[int]:
+def add_rows(spark: SparkSession, folder: str, schema: StructType, rows: DataFrame) -> list[int]:
     """Add a batch of rows to the table in ``folder``; returns the buckets it touched, at most ``BUCKETS``.
 
     Rows without ``order_id`` belong to no order and are left out.
     """
-    staged = f"{folder}/staged/batch-{batch_id}"
-    new = rows.select(schema.fieldNames()).where(F.col("order_id").isNotNull()).withColumn("bucket", bucket_of())
-    new = new.unionByName(read_rows(spark, staged, _typed(schema), nested=True))  # what an attempt that died has left
-    buckets = sorted(r.bucket for r in new.select("bucket").distinct().collect())
+    new = rows.select(schema.fieldNames()).where(F.col("order_id").isNotNull())
+    buckets = sorted(r.bucket for r in new.select(bucket_of().alias("bucket")).distinct().collect())
     if buckets:
-        attempt = f"{staged}/{uuid4().hex}"
-        read_buckets(spark, f"{folder}/rows", schema, buckets).unionByName(new).dropDuplicates().write.parquet(attempt)
-        replace_buckets(read_rows(spark, attempt, _typed(schema)), f"{folder}/rows")
-        spark.createDataFrame([], _typed(schema)).write.mode("overwrite").parquet(attempt)
+        by_order(new).dropDuplicates().withColumn("bucket", bucket_of()).write.mode("append").partitionBy("bucket").parquet(f"{folder}/rows")
     return buckets
 
 
 def stored_rows(spark: SparkSession, folder: str, schema: StructType, buckets: Iterable[int] | None = None) -> DataFrame:
-    """The distinct rows added so far."""
-    return read_buckets(spark, f"{folder}/rows", schema, buckets).select(schema.fieldNames())
+    """The distinct rows added so far, partitioned by :func:`by_order`."""
+    return by_order(read_buckets(spark, f"{folder}/rows", schema, buckets).select(schema.fieldNames())).dropDuplicates()
 
 
 def finished_batches(spark: SparkSession, folder: str) -> set[int]:

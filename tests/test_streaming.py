@@ -119,3 +119,13 @@ def test_monthly_refresh_with_one_sided_batches(spark, data_root, scratch):
     assert spark_rows(monthly.refresh_batches(spark, scratch, batches)) == want
     monthly.merge_month_batch(spark, scratch, none, payments[0], 3)
     assert spark_rows(monthly.monthly_table(spark, scratch)) == want
+
+
+def test_a_batch_adds_rows_without_writing_stored_ones_again(spark, scratch):
+    rows = [(i, i, "created", datetime(2022, 3, 1), None, None) for i in range(100)]
+    curated_orders.merge_orders(spark, scratch, spark.createDataFrame(rows, SHOP_ORDERS), 0)
+    before = _files(spark, f"{scratch}/rows")
+    later = [(i, i, "shipped", *rest) for i, _, _, *rest in rows]
+    curated_orders.merge_orders(spark, scratch, spark.createDataFrame(later, SHOP_ORDERS), 1)
+    assert before < _files(spark, f"{scratch}/rows")
+    assert {r.n_rows for r in curated_orders.current_orders(spark, scratch).collect()} == {2}
