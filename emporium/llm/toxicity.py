@@ -163,11 +163,11 @@ class BlockMaxIndex:
         self.labels, self.ids = labels, ids
         self.blocks = -(-len(vectors) // BLOCK)
         self.read = self.seen = 0  # blocks read, and blocks there were to read
-        owner = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors]).astype(np.int32)
+        owner = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(t) for t, _ in vectors])
         terms = np.concatenate([t for t, _ in vectors] or [np.zeros(0, np.int64)])
         weights = np.concatenate([w for _, w in vectors] or [np.zeros(0)])
         often = np.argsort(-np.bincount(terms, minlength=n_terms), kind="stable")[:common]
-        self.column = np.full(n_terms, -1)
+        self.column = np.full(n_terms, -1, np.int32)
         self.column[often] = np.arange(len(often))
         column = self.column[terms]
         table = np.zeros((len(vectors), len(often)))
@@ -181,9 +181,13 @@ class BlockMaxIndex:
         self.common = self.common.reshape(self.blocks, BLOCK, len(often))
         self.most = self.common.max(1).T
         rare = column < 0
+        del table, column  # arrays of all terms of all examples are large, so each goes when it is used up
         terms, owner, weights = terms[rare], self.at[owner[rare]], weights[rare]
         order = np.lexsort((owner, terms))
-        self.owner, self.weight = owner[order], weights[order]
+        self.owner = owner[order]
+        del owner
+        self.weight = weights[order]
+        del weights
         self.first = np.searchsorted(terms[order], np.arange(n_terms + 1))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -243,10 +247,14 @@ class Scorer:
         self.terms, self.idf, self.rarest = terms, idf, rarest
         labels, ids = examples["toxic"].to_numpy().astype(np.float64), examples["doc_id"].to_numpy()
         sizes = pc.list_value_length(examples["terms"]).to_numpy()
-        places, counts = (pc.list_flatten(examples[c]).to_numpy() for c in ("terms", "counts"))
-        weights = (1 + np.log(counts)) * idf[places]
-        owner = np.repeat(np.arange(len(sizes)), sizes)
+        places = pc.list_flatten(examples["terms"]).to_numpy()
+        weights = np.log(pc.list_flatten(examples["counts"]).to_numpy())
+        weights += 1
+        weights *= idf[places]
+        del examples
+        owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         weights /= np.sqrt(np.bincount(owner, weights**2, len(sizes)))[owner]
+        del owner
         self.prior = (labels.sum() + 0.5) / (len(labels) + 1)
         self.silent = (labels[sizes == 0].sum() + 0.5 * self.prior) / ((sizes == 0).sum() + 0.5)
         cuts = np.cumsum(sizes[sizes > 0])[:-1]
@@ -350,9 +358,12 @@ def toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id") ->
 
     # Bounded by MAX_EXAMPLES, like the votes on them below.
     table = examples.select("doc_id", "toxic", "text").mapInArrow(known, "doc_id long, toxic int, terms array<int>, counts array<int>").toArrow()
+    table = table.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
     idf, rarest = _frequencies(documents, words)
-    shared = spark.sparkContext.broadcast(Scorer(terms, np.where(telling, EMPHASIS, 1.0) * idf, rarest, table.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])))
-    silent = float(shared.value.silent)
+    scorer = Scorer(terms, np.where(telling, EMPHASIS, 1.0) * idf, rarest, table)
+    silent = float(scorer.silent)
+    shared = spark.sparkContext.broadcast(scorer)  # asking it for its value here would load a second copy
+    del scorer, table
 
     def vote(batches):
         find = Vocabulary(shared.value.terms)

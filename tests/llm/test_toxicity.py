@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
-from emporium.llm.toxicity import BlockMaxIndex, toxicity
+from emporium.llm.toxicity import BlockMaxIndex, Scorer, toxicity
 
 
 def test_index_finds_the_exact_nearest():
@@ -84,3 +86,16 @@ def test_no_labels_and_no_documents(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r["score"] for r in toxicity(docs, labels).collect()] == [0.5]
     assert toxicity(docs.limit(0), labels).collect() == []
+
+
+def test_the_index_is_built_in_little_memory():
+    rng = np.random.default_rng(9)
+    rows = [np.unique((50_000 * rng.random(500) ** 4).astype(np.int32)) for _ in range(2000)]
+    columns = {"terms": rows, "counts": [np.ones(len(r), np.int32) for r in rows]}
+    examples = pa.table({"doc_id": range(2000), "toxic": [0, 1] * 1000} | {n: pa.array(c, pa.list_(pa.int32())) for n, c in columns.items()})
+    tracemalloc.start()
+    scorer = Scorer([""] * 50_000, np.ones(50_000), 1.0, examples)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert scorer.votes([(rows[7], columns["counts"][7], 0.0)])[0][1][0] == 7
+    assert peak < 60 * sum(map(len, rows))
