@@ -87,14 +87,21 @@ class Vocabulary(dict):
     The dictionary remembers for every word its place; -1 if neither it nor a
     beginning is known; else, if it has known beginnings, -2 and less, naming an
     entry of ``stemmed`` (place or -1, places of the beginnings).
+
+    Sent to tasks, it is built once by each Python process, which then goes on
+    using what it remembers.
     """
 
     def __init__(self, terms: list[str]):
         super().__init__()
+        self.terms = terms
         self.place = {t: i for i, t in enumerate(terms)}
         self.heads = {t[: STEMS[0]] for t in terms if t.endswith("*")}
         self.stemmed: list[tuple[int, list[int]]] = []
 
+    def __reduce__(self) -> tuple:
+        return Vocabulary, (self.terms,)
+
     def __missing__(self, word: str) -> int:
         code = self.place.get(word, -1)
         if word[: STEMS[0]] in self.heads:
@@ -115,7 +122,9 @@ class Vocabulary(dict):
         """Places of the known terms of a text."""
         codes = self._codes(set(_WORD.findall((text or "").lower())))
         found = [self.stemmed[-2 - code] for code in codes[codes < -1].tolist()]
-        return np.array([*codes[codes >= 0], *(place for place, _ in found if place >= 0), *{stem for _, stems in found for stem in stems}], np.int64)
+        more = {stem for _, stems in found for stem in stems}
+        more.update(place for place, _ in found if place >= 0)
+        return np.concatenate([codes[codes >= 0], np.fromiter(more, np.int64, len(more))])
 
     def __call__(self, text: str | None) -> Counts:
         """Places and counts of the known terms, and the summed squares of the unknown words' term frequencies."""
@@ -199,17 +208,18 @@ class BlockMaxIndex:
         if not self.blocks:
             return [(np.zeros(0, np.int64), np.zeros(0))] * len(vectors)
         size, width = len(vectors), self.blocks * BLOCK
-        row = np.repeat(np.arange(size), [len(t) for t, _ in vectors])
-        terms, weights = (np.concatenate(part) for part in zip(*vectors, strict=True))
-        column = self.column[terms]
-        often, rare = column >= 0, column < 0
-        wanted = np.zeros((size, self.common.shape[2]))
-        wanted[row[often], column[often]] = weights[often]
-        start = self.first[terms[rare]]
-        n = self.first[terms[rare] + 1] - start
-        at = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
-        sums = np.bincount(np.repeat(row[rare] * width, n) + self.owner[at], np.repeat(weights[rare], n) * self.weight[at], size * width)
-        sums = sums.astype(np.float64, copy=False).reshape(size, width)  # without any rarer term they are integers
+        wanted, sums = np.zeros((size, self.common.shape[2])), np.empty((size, width))
+        for i, (terms, weights) in enumerate(vectors):  # one text at a time, as the lists of its rarer terms are long
+            column = self.column[terms]
+            often, rare = column >= 0, column < 0
+            wanted[i, column[often]] = weights[often]
+            start = self.first[terms[rare]]
+            n = self.first[terms[rare] + 1] - start
+            at = np.repeat(start - np.cumsum(n) + n, n)
+            at += np.arange(len(at))
+            products = np.repeat(weights[rare], n)
+            products *= self.weight[at]
+            sums[i] = np.bincount(self.owner[at], products, width)
         for i, places in enumerate(skip or []):
             sums[i, self.at[places]] = -np.inf
         sums = sums.reshape(size, self.blocks, BLOCK)
@@ -244,7 +254,7 @@ class Scorer:
 
     def __init__(self, terms: list[str], idf: np.ndarray, rarest: float, examples: pa.Table):
         """``examples``: doc_id, toxic, and the places and counts of its terms, by doc_id."""
-        self.terms, self.idf, self.rarest = terms, idf, rarest
+        self.idf, self.rarest = idf, rarest
         labels, ids = examples["toxic"].to_numpy().astype(np.float64), examples["doc_id"].to_numpy()
         sizes = pc.list_value_length(examples["terms"]).to_numpy()
         places = pc.list_flatten(examples["terms"]).to_numpy()
@@ -312,11 +322,12 @@ def _vocabulary(examples: DataFrame) -> tuple[list[str], np.ndarray]:
     return table["term"].to_pylist(), table["telling"].to_numpy().astype(bool)
 
 
-def _frequencies(documents: DataFrame, shared: Broadcast) -> tuple[np.ndarray, float]:
-    """IDF of the shared terms over all documents, and that of a word found in one; each task sends one row per term at most."""
+def _frequencies(documents: DataFrame, shared: Broadcast, size: int) -> tuple[np.ndarray, float]:
+    """IDF of the ``size`` terms of a shared vocabulary over all documents, and that of a word found in one; each task sends one row per term at most."""
 
     def count(batches):
-        find, seen, n = Vocabulary(shared.value), np.zeros(len(shared.value) + 1, np.int64), 0
+        find, n = shared.value, 0
+        seen = np.zeros(len(find.terms) + 1, np.int64)
         for batch in batches:
             for text in batch.column(0):
                 seen[find.distinct(text.as_py())] += 1
@@ -325,7 +336,7 @@ def _frequencies(documents: DataFrame, shared: Broadcast) -> tuple[np.ndarray, f
         places = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(seen[places])], ["term", "n"])
 
-    found = np.zeros(len(shared.value) + 1)
+    found = np.zeros(size + 1)
     table = documents.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     found[table["term"].to_numpy()] = table["n"].to_numpy()
     return np.log((found[-1] + 1) / (found[:-1] + 0.5)) + 1e-3, float(np.log((found[-1] + 1) / 1.5)) + 1e-3
@@ -346,10 +357,10 @@ def toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id") ->
     examples = _examples(documents, labels)
     terms, telling = _vocabulary(examples)
     spark = documents.sparkSession
-    words = spark.sparkContext.broadcast(terms)
+    words = spark.sparkContext.broadcast(Vocabulary(terms))
 
     def known(batches):
-        find = Vocabulary(words.value)
+        find = words.value
         for batch in batches:
             counts = [find(t.as_py()) for t in batch.column(2)]
             orders = [np.argsort(terms) for terms, _, _ in counts]
@@ -359,14 +370,14 @@ def toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id") ->
     # Bounded by MAX_EXAMPLES, like the votes on them below.
     table = examples.select("doc_id", "toxic", "text").mapInArrow(known, "doc_id long, toxic int, terms array<int>, counts array<int>").toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
-    idf, rarest = _frequencies(documents, words)
+    idf, rarest = _frequencies(documents, words, len(terms))
     scorer = Scorer(terms, np.where(telling, EMPHASIS, 1.0) * idf, rarest, table)
     silent = float(scorer.silent)
     shared = spark.sparkContext.broadcast(scorer)  # asking it for its value here would load a second copy
     del scorer, table
 
     def vote(batches):
-        find = Vocabulary(shared.value.terms)
+        find = words.value
         for batch in batches:
             counts = [(*find(t.as_py())[:2], 0.0) for t in batch.column(2)]
             votes = [v for v, _ in shared.value.votes(counts, batch.column(0).to_pylist())]
@@ -376,7 +387,7 @@ def toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id") ->
     steps, values = _rising_means(votes["vote"].to_numpy(), votes["toxic"].to_numpy().astype(np.float64))
 
     def score(batches):
-        find = Vocabulary(shared.value.terms)
+        find = words.value
         for batch in batches:
             voted = [v for at in range(0, batch.num_rows, BATCH) for v in shared.value.votes([find(t.as_py()) for t in batch.column(1).slice(at, BATCH)])]
             scores = [silent if v is None else float(np.interp(v, steps, values)) if len(steps) else v for v, _ in voted]

@@ -99,3 +99,15 @@ def test_the_index_is_built_in_little_memory():
     tracemalloc.stop()
     assert scorer.votes([(rows[7], columns["counts"][7], 0.0)])[0][1][0] == 7
     assert peak < 60 * sum(map(len, rows))
+
+
+def test_a_search_takes_little_more_memory_than_its_cosines():
+    rng = np.random.default_rng(10)
+    vectors = [(rng.choice(2000, 200, replace=False), np.full(200, 200**-0.5)) for _ in range(2000)]
+    index = BlockMaxIndex(vectors, np.zeros(2000), np.arange(2000), 2000, common=10)
+    tracemalloc.start()
+    found = index.nearest_of_each(vectors[:128], 5)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [places[0] for places, _ in found] == list(range(128))
+    assert peak < 6 * 128 * 2000 * 8
