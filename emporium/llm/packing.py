@@ -12,10 +12,10 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,10 +99,11 @@ class WordTokens:
             self.memo.update((w, ids[a:b]) for w, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
 
 
-@cache
-def word_tokens(path: str) -> WordTokens:
-    """One tokenizer per Python worker, so that its memo serves all of a worker's tasks."""
-    return WordTokens(path)
+def word_tokens(path: str, kept: dict[str, WordTokens]) -> WordTokens:
+    """The tokenizer in ``kept``, put there on first use."""
+    if path not in kept:
+        kept[path] = WordTokens(path)
+    return kept[path]
 
 
 def _together(texts: pa.Array) -> Iterator[list[str]]:
@@ -118,9 +119,9 @@ def _together(texts: pa.Array) -> Iterator[list[str]]:
         yield held
 
 
-def _pieces(path: str, length: int, end_id: int):
+def _pieces(path: str, length: int, end_id: int, kept: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = word_tokens(path), np.array([end_id], "<u4").tobytes()
+        tokens, end = word_tokens(path, kept.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             ids, piece, start, size, crc = [], [], [], [], []
             found = (data for texts in _together(batch.column(1)) for data in tokens.each(texts))
@@ -191,7 +192,9 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, length: i
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    pieces = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pieces(path, length, end_id), schema), "pieces")
+    # One tokenizer per Python worker: its memo serves all tasks of this job there, and goes when the worker turns to another.
+    kept = documents.sparkSession.sparkContext.broadcast({})
+    pieces = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pieces(path, length, end_id, kept), schema), "pieces")
     groups = -(-pieces.count() // GROUP_PIECES)
     dealt = pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(max(1, groups))))
     return dealt.groupBy("pack").applyInArrow(_pack(length), schema + ", sequence_id long, offset long")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from emporium.llm.packing import WordTokens, pack_documents, place
@@ -56,3 +58,13 @@ def test_word_memo_gives_the_ids_of_the_whole_text():
     texts = ["".join(pick.choices(signs, k=pick.randint(0, 40))) for _ in range(3000)]
     for text in texts + ["It's. It'S? DON'T!", "...", "A.B.", "", "<|EndOfText|> A<|ENDOFTEXT|>b <|endoftext|>."]:
         assert np.frombuffer(tokens(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_workers_forget_a_jobs_words_when_they_turn_to_another(spark):
+    def held(batches):
+        gc.collect()
+        for batch in batches:
+            yield batch.slice(0, 1).set_column(0, "id", pa.array([sum(isinstance(x, WordTokens) for x in gc.get_objects())], pa.int64()))
+
+    pack_documents(spark.range(1000).selectExpr("id as doc_id", "concat('word', id) as text")).collect()
+    assert {r["id"] for r in spark.range(1000).mapInArrow(held, "id long").collect()} == {0}
