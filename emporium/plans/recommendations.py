@@ -22,6 +22,8 @@ from emporium.functions.measures import norm_lower
 RELATED = 8
 # Weight of the ranking over all categories; too small to pass any related product.
 _OVERALL = 1e-9
+# Rankings of up to this many places in all are sent to every task.
+_BROADCAST_ROWS = 500_000
 
 
 def looked_at(site_events: DataFrame, products: DataFrame, before: datetime) -> DataFrame:
@@ -75,9 +77,15 @@ def product_recommendations(site_events: DataFrame, products: DataFrame, before:
     likely = interests.join(following_categories(interests), "category").groupBy("customer_id", F.col("next").alias("category")).agg(F.sum(F.col("seen") * F.col("chance")).alias("weight"))
     wanted = likely.join(interests, ["customer_id", "category"], "left").fillna(0, ["seen"])
     wanted = wanted.unionByName(totals.select("customer_id", F.lit(None).cast("string").alias("category"), F.lit(_OVERALL).alias("weight"), "seen"))
-    wanted = wanted.withColumn("place", F.explode(F.sequence(F.lit(1), (F.col("seen") + n).cast("int"))))
+    # Accounts are brought together while their rows are few: what they want, and what they have seen.
+    mine = wanted.withColumn("product_id", F.lit(None).cast("long")).unionByName(seen.select("customer_id", "product_id"), allowMissingColumns=True).repartition("customer_id")
+    mine = mine.withColumn("place", F.explode_outer(F.when(F.col("product_id").isNull(), F.sequence(F.lit(1), (F.col("seen") + n).cast("int")))))
+    if (known.select("category").distinct().count() + 1) * deepest <= _BROADCAST_ROWS:
+        lists = F.broadcast(lists)
     same = F.col("w.category").eqNullSafe(F.col("l.category")) & (F.col("w.place") == F.col("l.place"))
-    offers = wanted.alias("w").join(lists.alias("l"), same).select("customer_id", "product_id", (F.col("weight") * F.col("share")).alias("score"))
-    new = offers.groupBy("customer_id", "product_id").agg(F.max("score").alias("score")).join(seen, ["customer_id", "product_id"], "left_anti")
+    offers = mine.alias("w").join(lists.alias("l"), same, "left").select(
+        "customer_id", F.coalesce("w.product_id", "l.product_id").alias("product_id"), (F.col("weight") * F.col("share")).alias("score"), F.col("w.product_id").isNotNull().alias("old")
+    )
+    new = offers.where("product_id is not null").groupBy("customer_id", "product_id").agg(F.max("score").alias("score"), F.max("old").alias("old")).where(~F.col("old"))
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     return new.withColumn("rank", rank).where(F.col("rank") <= n).select("customer_id", "rank", "product_id")

@@ -33,6 +33,13 @@ def test_lists_are_full_new_and_follow_interests(spark):
     assert product_recommendations(frame.limit(0), catalogue, START).collect() == []
 
 
+def test_offers_are_made_and_ranked_where_an_account_lies(spark, data_root, capsys):
+    events, products = (read_table(spark, f"{data_root}/sf0.001", name) for name in ("site_events", "products"))
+    product_recommendations(events, products, datetime(2023, 7, 1)).explain()
+    after, found, _ = capsys.readouterr().out.partition("Generate explode")
+    assert found and "Window" in after and "Exchange" not in after
+
+
 def test_hits_more_than_the_most_popular_products(spark, data_root):
     cut = datetime(2023, 7, 1)
     events, products = (read_table(spark, f"{data_root}/sf0.01", name) for name in ("site_events", "products"))
