@@ -158,12 +158,13 @@ def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
 
     ``issue`` is ``no_payment`` (items, no payment rows), ``no_items``
     (payments, no items) or ``mismatch``.  Both sides are aggregated per order
-    within their ``order_id`` partitioning, so the full outer join needs no
-    further shuffle.
+    within their ``order_id`` partitioning; their totals are then put together by
+    another aggregation, which needs no sorting as a join would.
     """
     due = items_per_order(items).where(F.col("order_id").isNotNull())
     paid = payments_per_order(payments).where(F.col("order_id").isNotNull())
-    both = due.join(paid, "order_id", "full_outer")
+    totals = due.unionByName(paid, allowMissingColumns=True)
+    both = totals.groupBy("order_id").agg(*[F.max(c).alias(c) for c in totals.columns if c != "order_id"])
     issue = (
         F.when(F.col("payment_rows").isNull(), "no_payment")
         .when(F.col("item_rows").isNull(), "no_items")

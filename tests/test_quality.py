@@ -7,6 +7,7 @@ from decimal import Decimal as D
 import pytest
 
 from emporium.operators import quality
+from emporium.operators.curation import curated_items, curated_payments
 from emporium.sources.schemas import RAW_SCHEMAS
 from emporium.sources.tables import Tables
 
@@ -106,6 +107,12 @@ def test_orphan_references(t):
     }
 
 
+def test_payment_reconciliation_sorts_no_side(t, capsys):
+    quality.payment_reconciliation(curated_items(t.order_items), curated_payments(t.order_payments)).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Sort" not in plan
+
+
 def test_payment_reconciliation(t):
     got = quality.payment_reconciliation(t.order_items, t.order_payments).collect()
     assert {tuple(r) for r in got} == {

@@ -33,9 +33,10 @@ def test_lists_are_full_new_and_follow_interests(spark):
     assert product_recommendations(frame.limit(0), catalogue, START).collect() == []
 
 
-def test_offers_are_made_and_ranked_where_an_account_lies(spark, data_root, capsys):
-    events, products = (read_table(spark, f"{data_root}/sf0.001", name) for name in ("site_events", "products"))
-    product_recommendations(events, products, datetime(2023, 7, 1)).explain()
+def test_offers_are_made_and_ranked_where_an_account_lies(spark, capsys):
+    events = spark.createDataFrame([(i, i % 3, START, "view", i % 4, None) for i in range(9)], SITE_EVENTS)
+    products = spark.createDataFrame([(p, "ab"[p % 2]) for p in range(6)], "product_id long, product_category_name string")
+    product_recommendations(events, products, START + timedelta(days=1)).explain()
     after, found, _ = capsys.readouterr().out.partition("Generate explode")
     assert found and "Window" in after and "Exchange" not in after
 
