@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.graph import components
@@ -200,23 +200,27 @@ def _keys(width: int):
 
 
 def _low_hashes(width: int, percent: int):
-    """Texts to rows (hash, key, spare): each set's smallest hashes, and how many may be left out."""
+    """Texts to rows (hash, key, spare): each set's smallest hashes, and how many may be left out.
+
+    Sets that a task meets again are left out.
+    """
+
+    def rows(hashes, keys, spares):
+        lengths = [len(h) for h in hashes]
+        columns = [np.concatenate(hashes), np.repeat(keys, lengths), np.repeat(spares, lengths)]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["hash", "key", "spare"])
 
     def run(batches):
+        met = set()
         for batch in batches:
             hashes, keys, spares, total = [], [], [], 0
-
-            def rows(hashes, keys, spares):
-                lengths = [len(h) for h in hashes]
-                columns = [np.concatenate(hashes), np.repeat(keys, lengths), np.repeat(spares, lengths)]
-                return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["hash", "key", "spare"])
-
             for found in shingle_sets(batch.column(0), width):
-                if not len(found):
+                if not len(found) or (key := set_key(found)) in met:
                     continue
+                met.add(key)
                 kept, spare = _cuts(len(found), percent)
                 hashes.append(found[:kept])
-                keys.append(set_key(found))
+                keys.append(key)
                 spares.append(spare)
                 total += kept
                 if total > 100_000:
@@ -229,21 +233,26 @@ def _low_hashes(width: int, percent: int):
 
 
 def _postings(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Rows (hash, key): the rare shingles by which similar sets must meet."""
+    """Rows (hash, key): the rare shingles by which similar sets must meet.
+
+    Most shingles occur in one set only.  They are told apart where the rows of
+    a shingle come together, so no list of the shared ones has to be sent around.
+    """
     low = texts.mapInArrow(_low_hashes(width, percent), "hash long, key long, spare long")
-    side = (F.col("key") % F.lit((1 << 31) - 1)).cast("int")
+    by_key = Window.partitionBy("hash").orderBy("key")
+    whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shared = (
-        low.select("hash", side.alias("side"))
-        .groupBy("hash")
-        .agg(F.count(F.lit(1)).alias("df"), F.min("side").alias("a"), F.max("side").alias("b"))
-        .where("a <> b")
-        .select("hash", "df")
+        low.withColumn("df", F.count(F.lit(1)).over(whole))
+        .withColumn("least", F.first("key").over(whole))
+        .withColumn("most", F.last("key").over(whole))
+        .withColumn("before", F.lag("key").over(by_key))
+        .where("least <> most and (before is null or before <> key)")
     )
-    shared = broadcast_if_small(stored(shared, "shared-shingles"), 16)
     held = (
-        low.join(shared, "hash")
+        shared.select("key", "spare", "df", "hash")
+        .repartition("key")
         .groupBy("key", "spare")
-        .agg(F.array_sort(F.collect_set(F.struct("df", "hash"))).alias("held"))
+        .agg(F.array_sort(F.collect_list(F.struct("df", "hash"))).alias("held"))
         .withColumn("n", (F.size("held") - F.col("spare")).cast("int"))
     )
     rare = held.where("n > 0").select("key", F.explode(F.slice("held", F.lit(1), F.col("n"))).alias("h"))
@@ -328,7 +337,7 @@ def near_duplicates(
         .select("id", "text")
         .mapInArrow(_sets(words), "id long, key long, n long, hashes array<long>")
     )
-    tasks = broadcast_if_small(stored(_tasks(members), "tasks"), 64)
+    tasks = broadcast_if_small(stored(_tasks(members), "tasks"), 160)
     links = stored(
         sets.select("key", "hashes").join(tasks, "key").groupBy("bin", "one", "two").applyInArrow(_link(percent), "key long, root long, links long"),
         "links",

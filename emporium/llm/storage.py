@@ -26,10 +26,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, row_bytes: int = 32) -> DataFrame:
+def broadcast_if_small(df: DataFrame, row_bytes: int = 96) -> DataFrame:
     """Hint a broadcast when ``df`` (best already stored) is counted to be small.
 
-    ``row_bytes`` estimates one row in memory.  Beyond ``BROADCAST_BYTES`` the
+    ``row_bytes`` estimates one row in memory; a few numbers take about 100 bytes in
+    the hash table that is sent out.  Beyond ``BROADCAST_BYTES`` the
     frame is returned as it is and Spark joins it by shuffling.
     """
     return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
