@@ -88,3 +88,16 @@ def test_prefix_tree_finds_every_similar_set():
     for i, a in enumerate(sets):
         want = [j for j, b in enumerate(sets) if j != i and 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))]
         assert partners[i].tolist() == want
+
+
+def test_lists_sent_to_all_tasks_are_no_longer_than_the_table(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(sd, "broadcast_if_small", lambda df, *size: sent.append(df.count()) or df)
+    rows = list(enumerate(texts(3)))
+    assert found(spark, rows) == brute_force(rows)
+    assert max(sent) <= len(rows)
+
+
+def test_a_million_rows_are_not_sent_to_all_tasks(spark):
+    many = spark.range(1_000_000)
+    assert sd.broadcast_if_small(many) is many
