@@ -12,11 +12,12 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.storage import stored
@@ -25,8 +26,10 @@ LENGTH = 4096
 END_ID = 1
 # Pieces packed by one task.  Each task leaves a few sequences partly filled.
 GROUP_PIECES = 50_000
-# Words remembered, twice over.
-_MEMO = 800_000
+# Words remembered before those that did not recur are forgotten.
+_MEMO = 600_000
+# Most documents that go to Python at once; Spark's usual 10,000 take over 100 MB on the way.
+_ROWS = 1000
 # Characters of text whose new words are tokenised together.
 _TOGETHER = 1 << 20
 # Marks that end a word, and letters whose case can be dropped one by one.
@@ -48,7 +51,7 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.memo: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}  # what the memo held before it was last full
+        self.recurred: set[bytes] = set()  # words of the memo that were looked up again since it was last full
         given, plain = " ".join(c + m for c in _LETTERS for m in _MARKS), " ".join(f"{c.lower()} {m}" for c in _LETTERS for m in _MARKS)
         self.ignores_case_and_marks = self._ids(given) == self._ids(plain)
 
@@ -58,12 +61,12 @@ class WordTokens:
     def each(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of several texts, whose new words are learnt together."""
         if len(self.memo) > _MEMO:
-            self.memo, self.older = {}, self.memo
+            self.memo, self.recurred = {w: self.memo[w] for w in self.recurred}, set()
         split, memo = [text.encode().split() for text in texts], self.memo
-        new = self._recall(set().union(*split))
+        new = self._unknown(set().union(*split))
         if new and self.ignores_case_and_marks:
             parts = {w: self._parts(w.decode()) for w in new}
-            self._learn(self._recall({p for both in parts.values() for p in both if p}))
+            self._learn(self._unknown({p for both in parts.values() for p in both if p}))
             memo.update((w, memo[stem] + memo[marks] if marks else memo[stem]) for w, (stem, marks) in parts.items())
         else:
             self._learn(new)
@@ -78,15 +81,15 @@ class WordTokens:
         """A word's plain form and the marks after it."""
         stem = word.rstrip(_MARKS)
         plain = stem.lower()
-        if stem.isalpha() and plain.isalpha() and max(stem) <= _LETTERS[-1]:
+        if stem.isalpha() and (stem.isascii() or plain.isalpha() and max(stem) <= _LETTERS[-1]):
             return plain.encode(), word[len(stem) :].encode()
         return word.encode(), b""  # may hold a special token, which has its case
 
-    def _recall(self, words: set[bytes]) -> list[bytes]:
-        """Bring words back from the older memo; returns those that neither memo holds."""
+    def _unknown(self, words: set[bytes]) -> list[bytes]:
+        """The words that the memo does not hold; the others have recurred."""
         missing = words.difference(self.memo)
-        self.memo.update((w, self.older[w]) for w in missing if w in self.older)
-        return [w for w in missing if w not in self.memo]
+        self.recurred |= words.difference(missing)
+        return list(missing)
 
     def _learn(self, words: list[bytes]) -> None:
         """Tokenise new words in one call, as each call is dear; offsets tell whose a token is."""
@@ -94,7 +97,8 @@ class WordTokens:
             texts = [w.decode() for w in words]
             found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
             ends = np.cumsum([0] + [len(t) + 1 for t in texts])
-            cuts = (4 * np.searchsorted(np.array(found.offsets).reshape(-1, 2)[:, 0], ends)).tolist()
+            starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+            cuts = (4 * np.searchsorted(starts, ends)).tolist()
             ids = np.array(found.ids, "<u4").tobytes()
             self.memo.update((w, ids[a:b]) for w, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
 
@@ -106,6 +110,18 @@ def word_tokens(path: str, kept: dict[str, WordTokens]) -> WordTokens:
     return kept[path]
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = _ROWS) -> Iterator[None]:
+    """Jobs that run meanwhile hand at most ``rows`` rows at a time to Python."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(usual), rows) if int(usual) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def _together(texts: pa.Array) -> Iterator[list[str]]:
     """Cut a column into lists of about a million characters; NULLs are empty."""
     held, size = [], 0
@@ -194,7 +210,8 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, length: i
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
     # One tokenizer per Python worker: its memo serves all tasks of this job there, and goes when the worker turns to another.
     kept = documents.sparkSession.sparkContext.broadcast({})
-    pieces = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pieces(path, length, end_id, kept), schema), "pieces")
+    with small_batches(documents.sparkSession):
+        pieces = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pieces(path, length, end_id, kept), schema), "pieces")
     groups = -(-pieces.count() // GROUP_PIECES)
     dealt = pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(max(1, groups))))
     return dealt.groupBy("pack").applyInArrow(_pack(length), schema + ", sequence_id long, offset long")

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from emporium.llm import packing
 from emporium.llm.packing import WordTokens, pack_documents, place
 
 
@@ -68,3 +69,29 @@ def test_workers_forget_a_jobs_words_when_they_turn_to_another(spark):
 
     pack_documents(spark.range(1000).selectExpr("id as doc_id", "concat('word', id) as text")).collect()
     assert {r["id"] for r in spark.range(1000).mapInArrow(held, "id long").collect()} == {0}
+
+
+def test_a_full_memo_keeps_only_words_that_recur(monkeypatch):
+    monkeypatch.setattr(packing, "_MEMO", 100)
+    tokens = WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for i in range(60):
+        tokens("again " + " ".join(f"w{i}x{k}" for k in range(10)))
+        held = [d for d in vars(tokens).values() if isinstance(d, dict)]
+        assert sum(map(len, held)) <= 100 + 11 and b"again" in tokens.memo
+
+
+def test_documents_reach_python_in_small_batches(spark, monkeypatch):
+    pieces = packing._pieces
+
+    def checked(*args):
+        def small(batches):
+            for batch in batches:
+                assert batch.num_rows <= 1000
+                yield batch
+
+        return lambda batches: pieces(*args)(small(batches))
+
+    monkeypatch.setattr(packing, "_pieces", checked)
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert pack_documents(spark.range(0, 3000, 1, 1).selectExpr("id as doc_id", "'word' as text")).count() == 3000
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == usual
