@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from emporium.functions.measures import MONEY, month_of
-from emporium.operators.curation import delivered_orders
+from emporium.operators.curation import choose_current, delivered_orders
 from emporium.sources.schemas import ORDER_PAYMENTS, SHOP_ORDERS
-from emporium.streaming.curated_orders import current_orders, merge_orders
 from emporium.streaming.order_rows import add_rows, bucket_of, finish_batch, finished_batches, read_buckets, read_rows, replace_buckets, stored_rows
 
 # ``values`` counts the payments whose value is known.
@@ -70,10 +69,12 @@ def monthly_table(spark: SparkSession, base: str) -> DataFrame:
 def merge_month_batch(spark: SparkSession, base: str, order_rows: DataFrame, payment_rows: DataFrame, batch_id: int) -> None:
     """Apply one batch of raw order and payment rows to the stored rows and the monthly table."""
     orders_dir, payments_dir = f"{base}/orders", f"{base}/payments"
-    buckets = {*merge_orders(spark, orders_dir, order_rows, batch_id), *add_rows(spark, payments_dir, ORDER_PAYMENTS, payment_rows)}
+    buckets = {*add_rows(spark, orders_dir, SHOP_ORDERS, order_rows), *add_rows(spark, payments_dir, ORDER_PAYMENTS, payment_rows)}
     if not buckets:
         return
-    sums = bucket_sums(current_orders(spark, orders_dir, buckets), stored_rows(spark, payments_dir, ORDER_PAYMENTS, buckets))
+    # Both sides lie by order_id already, so the join moves no row again.
+    current = choose_current(stored_rows(spark, orders_dir, SHOP_ORDERS, buckets))
+    sums = bucket_sums(current, stored_rows(spark, payments_dir, ORDER_PAYMENTS, buckets))
     replace_buckets(sums.hint("rebalance", "bucket"), f"{base}/sums")
     _replace_changed_months(spark, base)
 

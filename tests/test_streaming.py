@@ -129,3 +129,11 @@ def test_a_batch_adds_rows_without_writing_stored_ones_again(spark, scratch):
     curated_orders.merge_orders(spark, scratch, spark.createDataFrame(later, SHOP_ORDERS), 1)
     assert before < _files(spark, f"{scratch}/rows")
     assert {r.n_rows for r in curated_orders.current_orders(spark, scratch).collect()} == {2}
+
+
+def test_a_monthly_batch_writes_each_order_once(spark, scratch):
+    rows = [(i, i, "delivered", datetime(2022, 3, 1), datetime(2022, 3, 4), None) for i in range(100)]
+    paid = [(i, 1, "card", 1, Decimal("2.00")) for i in range(100)]
+    monthly.merge_month_batch(spark, scratch, spark.createDataFrame(rows, SHOP_ORDERS), spark.createDataFrame(paid, ORDER_PAYMENTS), 0)
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/orders").count() == 100
+    assert [tuple(r) for r in monthly.monthly_table(spark, scratch).collect()] == [("2022-03", 100, Decimal("200.00"))]
